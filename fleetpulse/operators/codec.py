@@ -106,7 +106,11 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 def split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded events and quarantined records of one log, from one parse."""
-    parsed = parse(log)
+    return split_parsed(parse(log))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded events and quarantined records of an already parsed log."""
     good = decoded_columns(parsed.where(F.col("reason").isNull()))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "record_ts", "value", "reason"

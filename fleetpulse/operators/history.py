@@ -29,21 +29,29 @@ def _unpack(df: DataFrame, struct_col: str, columns: Sequence[str] = HISTORY_COL
     return df.select(*[F.col(f"{struct_col}.d_{c}").alias(c) for c in columns])
 
 
-def one_per_key(normalized: DataFrame, keep: str = "last", keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+def one_per_key(
+    normalized: DataFrame,
+    keep: str = "last",
+    keys: Sequence[str] = HISTORY_KEY,
+    with_order: bool = False,
+) -> DataFrame:
     """History documents of normalized events, one per business key.
 
     ``keep="last"`` keeps the latest delivery in arrival order (what a
     replace-on-key sink stores); ``keep="first"`` keeps the earliest.
-    Keys compare null-safely and as exact text.
+    Keys compare null-safely and as exact text.  ``with_order`` also returns
+    the arrival position of the kept delivery, so that results of separate
+    batches can be merged later.
     """
-    ranked = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(_ORDER)], *_document())
+    columns = (*_ORDER, *HISTORY_COLUMNS) if with_order else HISTORY_COLUMNS
+    ranked = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(_ORDER)], *_document(columns))
     if keep == "last":
         agg = F.max(ranked)
     elif keep == "first":
         agg = F.min(ranked)
     else:
         raise ValueError(f"keep must be 'last' or 'first', not {keep!r}")
-    return _unpack(normalized.groupBy(*keys).agg(agg.alias("doc")), "doc")
+    return _unpack(normalized.groupBy(*keys).agg(agg.alias("doc")), "doc", columns)
 
 
 def merge_into(

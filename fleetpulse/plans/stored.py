@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import new_output_dir
 from fleetpulse.operators import codec
+from fleetpulse.operators.compaction import compact
 from fleetpulse.operators.history import with_document_id
 from fleetpulse.plans.inputs import state_changelog, state_store
 from fleetpulse.sinks.tables import clustered, current_version, overwrite, write_version
@@ -69,24 +70,6 @@ def cluster_state_by_device(spark: SparkSession, tables_dir: str, base: str | No
     return spark.read.parquet(current_version(spark, base))
 
 
-def compact(records: DataFrame) -> DataFrame:
-    """Newest whole state row per key: the record with the greatest
-    (offset, partition) wins, and a null value deletes the key."""
-    newest = records.groupBy("key").agg(
-        F.max(F.struct("offset", "partition", "value")).alias("n")
-    )
-    alive = newest.where(F.col("n.value").isNotNull()).select(
-        "key", F.col("n.partition").alias("partition"), F.col("n.offset").alias("offset"), F.col("n.value").alias("value")
-    )
-    doc = F.try_parse_json(F.col("value"))
-    return alive.select(
-        "key",
-        "partition",
-        "offset",
-        *[F.try_variant_get(doc, f"$.{name}", typ).alias(name) for name, typ in codec.STATE_DOCUMENT_FIELDS],
-    )
-
-
 def compact_state_changelog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Compact the exported state topic into a new table holding the newest
     row per device, honouring deletion markers."""

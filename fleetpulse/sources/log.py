@@ -8,8 +8,6 @@ transform.  Schemas are always declared, never inferred.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,8 +90,10 @@ def read_log_stream(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not path.endswith("/"):
-        reader = reader.option("basePath", posixpath.dirname(path.rstrip("/")))
+    if path.endswith(".parquet"):
+        # The file source watches folders; a one-file glob makes it read a
+        # single exported file as its only input.
+        path = path[:-1] + "[t]"
     return envelope(reader.parquet(path))
 
 
