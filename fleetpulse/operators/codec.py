@@ -46,17 +46,20 @@ DECODED_COLUMNS = (
 def parse(log: DataFrame) -> DataFrame:
     """Parse each envelope's value once and attach the decode verdict.
 
-    Adds ``j`` (the payload with every field as text) and ``reason`` (null
-    for a decodable record, else a short description of the failure).
+    Adds one text column per payload field plus ``_corrupt_record``, and
+    ``reason``: null for a decodable record, else a short description of the
+    failure.  The parsed struct is expanded by a generator, which filters on
+    its fields cannot be pushed beneath; otherwise the optimizer would copy
+    the JSON parse into every condition that reads a field.
     """
-    j = F.from_json(F.col("value"), _TEXT_SCHEMA, _PARSE_OPTIONS)
-    parsed = log.withColumn("j", j)
-    ts_text = F.col("j.timestamp")
-    fv_text = F.col("j.float_value")
+    payload = F.from_json(F.col("value"), _TEXT_SCHEMA, _PARSE_OPTIONS)
+    parsed = log.select("*", F.inline_outer(F.array(payload)))
+    ts_text = F.col("timestamp")
+    fv_text = F.col("float_value")
     reason = (
         F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty record"))
         .when(
-            F.col(f"j.{_CORRUPT}").isNotNull(),
+            F.col(_CORRUPT).isNotNull(),
             F.when(F.ltrim(F.col("value")).startswith("{"), F.lit("malformed JSON")).otherwise(
                 F.lit("not a JSON object")
             ),
@@ -73,15 +76,15 @@ def decoded_columns(parsed: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "record_ts",
-        F.col("j.did").alias("did"),
-        as_long(F.col("j.timestamp")).alias("timestamp"),
-        F.col("j.name").alias("name"),
-        F.col("j.value_type").alias("value_type"),
-        as_double(F.col("j.float_value")).alias("float_value"),
-        F.col("j.string_value").alias("string_value"),
-        F.col("j.int_value").alias("int_value"),
-        F.col("j.eventTime").alias("eventTime"),
-        F.col("j.receivedTime").alias("receivedTime"),
+        "did",
+        as_long(F.col("timestamp")).alias("timestamp"),
+        "name",
+        "value_type",
+        as_double(F.col("float_value")).alias("float_value"),
+        "string_value",
+        "int_value",
+        "eventTime",
+        "receivedTime",
     )
 
 

@@ -25,5 +25,5 @@ def device_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices spread over several log partitions or with keyless or
     mismatched records."""
     parsed = codec.parse(signal_log(spark, tables_dir)).where(F.col("reason").isNull())
-    events = parsed.select("key", "partition", "offset", F.col("j.did").alias("did"))
+    events = parsed.select("key", "partition", "offset", "did")
     return audits.partition_spread(events)
