@@ -168,23 +168,28 @@ def running_max(
     keys that come before it in ``order`` (and the row itself when
     ``include_current``).
 
-    ``chunk_col`` must be monotone in ``order`` within a key.  Rows are
-    expected to be hash-partitioned by ``keys + [chunk_col]`` already (the
-    scan keeps that partitioning), so only the small per-chunk maxima move
-    again.  Keys must not be null.
+    ``chunk_col`` must be monotone in ``order`` within a key.  Rows should be
+    hash-partitioned by ``keys + [chunk_col]`` already.  A window inside each
+    chunk gives the running maximum there; the chunk totals, taken from the
+    same windowed rows so that the input is scanned and shuffled once, feed
+    a window over chunks that gives the carry into each chunk.  Keys must
+    not be null.
     """
     part = [*keys, chunk_col]
-    summaries = rows.groupBy(*part).agg(*[F.max(m).alias(n) for n, m in measures.items()])
-    before = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summaries.select(
-        *part, *[F.max(F.col(n)).over(before).alias(f"{n}__carry") for n in measures]
-    )
-    end = Window.currentRow if include_current else -1
-    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    scanned = rows.select("*", *[F.max(m).over(inside).alias(f"{n}__in") for n, m in measures.items()])
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = [F.max(m).over(upto).alias(f"{n}__upto") for n, m in measures.items()]
+    if not include_current:
+        inside += [F.max(m).over(before).alias(f"{n}__in") for n, m in measures.items()]
+    scanned = rows.select("*", *inside)
+    if include_current:
+        scanned = scanned.select("*", *[F.col(f"{n}__upto").alias(f"{n}__in") for n in measures])
+    totals = scanned.groupBy(*part).agg(*[F.max(f"{n}__upto").alias(n) for n in measures])
+    earlier = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, *[F.max(F.col(n)).over(earlier).alias(f"{n}__carry") for n in measures])
     joined = scanned.join(carry, on=part, how="left")
     return joined.select(
-        *[c for c in scanned.columns if not c.endswith("__in")],
+        *[c for c in rows.columns],
         *[F.greatest(F.col(f"{n}__in"), F.col(f"{n}__carry")).alias(n) for n in measures],
     )
 
