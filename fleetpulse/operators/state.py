@@ -195,12 +195,14 @@ def running_max(
 
 
 def distinct_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition rows by ``keys`` and keep one copy of each log record.
+    """Keep one copy of each log record, then hash-partition rows by ``keys``.
 
-    Copies of a record share its partition and offset (and so its key), so
-    the de-duplication needs no shuffle beyond the partitioning itself.
+    Copies (same partition and offset) are collapsed by an aggregation that
+    runs partially in every map task before its shuffle, so even a record
+    copied a great many times cannot pile up in one task; only then are the
+    rows laid out by ``keys`` for the windows that follow.
     """
-    return rows.repartition(*keys).dropDuplicates([*keys, "partition", "offset"])
+    return rows.dropDuplicates(["partition", "offset"]).repartition(*keys)
 
 
 def state_changelog(
