@@ -3,6 +3,7 @@ merging it into a stored one, rewriting it for fast key reads, and reads."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,17 @@ def _load(
     """Decode the log once, quarantine what cannot be decoded, build the
     history from the rest and write both beside each other."""
     target = target or new_output_dir(spark, job)
-    good, bad = codec.split(signal_log(spark, tables_dir))
-    overwrite(bad.dropDuplicates(["partition", "offset"]), f"{target}/quarantine")
-    overwrite(build(codec.normalize(good)), f"{target}/history")
+    # Both outputs read one parse of the log; the raw text is kept only for
+    # the few records that are quarantined, so the cached rows stay narrow.
+    parsed = codec.parse(signal_log(spark, tables_dir))
+    parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = codec.split_parsed(parsed)
+        overwrite(bad.dropDuplicates(["partition", "offset"]), f"{target}/quarantine")
+        overwrite(build(codec.normalize(good)), f"{target}/history")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{target}/history")
 
 

@@ -8,9 +8,23 @@ from fleetpulse.config import table_path
 from fleetpulse.sources.log import read_history, read_log, read_readings, read_state
 
 
-def signal_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is the CPU-heavy step of every job; an export written as a
+    few large row groups would otherwise be parsed by a few tasks.  A large
+    input already has a split per core or more and is left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def signal_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """The raw event log export (envelope rows, record time as ``record_ts``)."""
-    return read_log(spark, table_path(tables_dir, "signal_log"))
+    log = read_log(spark, table_path(tables_dir, "signal_log"))
+    return spread_to_cores(log) if spread else log
 
 
 def state_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

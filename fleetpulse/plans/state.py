@@ -79,7 +79,7 @@ def lookup_state_from_log(spark: SparkSession, tables_dir: str, did: str = "7781
     Records whose JSON cannot mention the device are skipped before parsing:
     the did must appear verbatim or behind a \\u escape.
     """
-    log = signal_log(spark, tables_dir)
+    log = signal_log(spark, tables_dir, spread=False)
     maybe = log.where(F.col("value").contains(did) | F.col("value").contains("\\u"))
     events = codec.decode(maybe).where(F.col("did") == F.lit(did))
     return latest_state(events, ARRIVAL)
