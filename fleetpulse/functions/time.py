@@ -13,25 +13,36 @@ ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)$"
 _MIN_EPOCH_MS = -62135596800000
 _MAX_EPOCH_MS = 253402300799999
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_US = 86_400_000_000
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as a TIMESTAMP_NTZ.
+def _pad(value: Column, width: int) -> Column:
+    return F.lpad(value.cast("string"), width, "0")
 
-    date_format renders instants in the session zone; rendering the NTZ
-    value instead always gives UTC text, whatever the session says.
-    """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+def _utc_fields(us: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """UTC date text and hour, minute, second and microsecond of epoch
+    microseconds, computed with integer arithmetic so that no session time
+    zone (and no daylight-saving gap) can shift them."""
+    day = F.floor(us / F.lit(_DAY_US))
+    in_day = us - day * F.lit(_DAY_US)
+    date = F.date_from_unix_date(day.cast("int")).cast("string")
+    hour = (in_day / F.lit(3_600_000_000)).cast("long")
+    minute = (F.pmod(in_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("long")
+    second = (F.pmod(in_day, F.lit(60_000_000)) / F.lit(1_000_000)).cast("long")
+    micro = F.pmod(in_day, F.lit(1_000_000))
+    return date, hour, minute, second, micro
 
 
-def _ntz_from_millis(ms: Column) -> Column:
-    return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ))
+def _clock(date: Column, hour: Column, minute: Column, second: Column) -> list[Column]:
+    return [date, F.lit("T"), _pad(hour, 2), F.lit(":"), _pad(minute, 2), F.lit(":"), _pad(second, 2)]
 
 
 def iso_millis(ts: Column) -> Column:
     """Format an instant as UTC text with milliseconds, e.g. 2025-10-27T10:07:18.363Z."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    date, hour, minute, second, micro = _utc_fields(F.unix_micros(ts))
+    millis = (micro / F.lit(1000)).cast("long")
+    return F.concat(*_clock(date, hour, minute, second), F.lit("."), _pad(millis, 3), F.lit("Z"))
 
 
 def iso_offset_from_millis(ms: Column) -> Column:
@@ -40,12 +51,10 @@ def iso_offset_from_millis(ms: Column) -> Column:
     Whole seconds carry no fraction, matching how the event producer writes
     its eventTime and receivedTime fields.
     """
-    ntz = _ntz_from_millis(ms)
-    return (
-        F.when(ms.isNull(), F.lit(None).cast("string"))
-        .when(F.pmod(ms, F.lit(1000)) == 0, F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))
-        .otherwise(F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"))
-    )
+    date, hour, minute, second, micro = _utc_fields(ms * F.lit(1000))
+    clock = F.concat(*_clock(date, hour, minute, second))
+    fraction = F.when(micro == 0, F.lit("")).otherwise(F.concat(F.lit("."), _pad(micro, 6)))
+    return F.when(ms.isNotNull(), F.concat(clock, fraction, F.lit("+00:00")))
 
 
 def iso_instant(text: Column) -> Column:
