@@ -56,14 +56,18 @@ def parse(log: DataFrame) -> DataFrame:
     parsed = log.select("*", F.inline_outer(F.array(payload)))
     ts_text = F.col("timestamp")
     fv_text = F.col("float_value")
+    value = F.col("value")
     reason = (
-        F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty record"))
+        F.when(value.isNull() | value.rlike(r"^\s*$"), F.lit("empty record"))
         .when(
             F.col(_CORRUPT).isNotNull(),
-            F.when(F.ltrim(F.col("value")).startswith("{"), F.lit("malformed JSON")).otherwise(
+            F.when(F.ltrim(value).startswith("{"), F.lit("malformed JSON")).otherwise(
                 F.lit("not a JSON object")
             ),
         )
+        # The reader stops after the first complete value; text after the
+        # closing brace makes the record invalid JSON all the same.
+        .when(~value.rlike(r"\}\s*$"), F.lit("malformed JSON"))
         .when(ts_text.isNotNull() & as_long(ts_text).isNull(), F.lit("timestamp is not an integer"))
         .when(fv_text.isNotNull() & as_double(fv_text).isNull(), F.lit("float_value is not a number"))
     )
@@ -245,7 +249,7 @@ def read_documents(records: DataFrame, fields=STATE_DOCUMENT_FIELDS) -> DataFram
     """
     v = F.try_parse_json(F.col("value"))
     parsed = records.withColumn("doc", v).where(
-        F.col("doc").isNotNull() & F.ltrim(F.col("value")).startswith("{")
+        F.col("doc").isNotNull() & F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$")
     )
     return parsed.select(
         "key",

@@ -20,7 +20,7 @@ typed AS (
 verdict AS (
     SELECT *,
         CASE
-            WHEN value IS NULL OR value = '' THEN 'empty record'
+            WHEN value IS NULL OR regexp_full_match(value, '\s*') THEN 'empty record'
             WHEN j IS NULL AND ltrim(value) LIKE '{%' THEN 'malformed JSON'
             WHEN j IS NULL THEN 'not a JSON object'
             WHEN ts_type IS NOT NULL AND ts_type <> 'NULL'

@@ -41,6 +41,8 @@ def test_text_fields_keep_their_exact_characters(spark):
 BAD = [
     (None, "empty record"),
     ("", "empty record"),
+    ("  \n", "empty record"),
+    ('{"did":"1","timestamp":1}trailing', "malformed JSON"),
     ('{"did":"1","timestamp":17', "malformed JSON"),
     ("{did: '1', name: 'speed'}", "malformed JSON"),
     ("null", "not a JSON object"),
