@@ -80,12 +80,16 @@ def read_log_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
+    parse_parallelism: int | None = None,
 ) -> DataFrame:
     """Read a folder of envelope files as an unbounded stream.
 
     New files dropped into the folder become new micro-batches; a restarted
     query resumes after the files its checkpoint has already committed.  A
-    single file can also be named, in which case it is read as one batch.
+    single file can also be named, in which case it is read as one batch,
+    spread over the cluster's cores (one file gives few splits) unless
+    ``parse_parallelism`` says otherwise.  With ``parse_parallelism`` every
+    micro-batch is dealt round-robin over that many tasks before decoding.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
@@ -94,7 +98,9 @@ def read_log_stream(
         # The file source watches folders; a one-file glob makes it read a
         # single exported file as its only input.
         path = path[:-1] + "[t]"
-    return envelope(reader.parquet(path))
+        parse_parallelism = parse_parallelism or spark.sparkContext.defaultParallelism
+    stream = envelope(reader.parquet(path))
+    return stream.repartition(parse_parallelism) if parse_parallelism else stream
 
 
 def read_log_from_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
