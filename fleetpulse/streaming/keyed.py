@@ -5,19 +5,19 @@ Parquet has no MERGE, so a streaming sink writes each micro-batch's rows to
 replayed after a failure rewrites the same folder with the same rows, so a
 batch written twice adds nothing.  Readers fold the stored base and all
 deltas by key in one aggregation; write cost follows the batch, not the
-table, and a compaction job folds the deltas into a new base when they pile up.
+table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.config import STATE_COLUMNS
 from fleetpulse.operators import history
 from fleetpulse.sinks.tables import overwrite, path_exists, with_retries
 from fleetpulse.sources.log import HISTORY_SCHEMA, STORED_STATE_SCHEMA, read_history, read_state
-from pyspark.sql import types as T
 
 DELTAS = "deltas"
 QUARANTINE = "quarantine"

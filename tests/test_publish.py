@@ -15,7 +15,6 @@ from fleetpulse.config import HISTORY_COLUMNS
 from fleetpulse.operators import codec
 from fleetpulse.plans import events, readings, state, stored
 from fleetpulse.streaming import events as stream_events
-from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
