@@ -201,44 +201,57 @@ def start_changelog_stream(
     carried = ["eventTime", *[s.column for s in SIGNALS]]
 
     def advance(key, batches, state):
+        import numpy as np
         import pandas as pd
 
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(
-            ["arrival_us", "partition", "offset"], kind="mergesort"
-        )
-        start = dict.fromkeys(carried)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        us = pdf["arrival_us"].to_numpy()
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        order = np.lexsort((off, part, us))
+        us, part, off = us[order], part[order], off[order]
+        # copies share their arrival position, so they sit next to each other
+        keep = np.ones(len(order), dtype=bool)
+        keep[1:] = (us[1:] != us[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+        start = [None] * len(carried)
         if state.exists:
-            last_us, last_p, last_o, *values = state.get
-            start = dict(zip(carried, values))
-            newer = (pdf["arrival_us"] > last_us) | (
-                (pdf["arrival_us"] == last_us)
-                & ((pdf["partition"] > last_p) | ((pdf["partition"] == last_p) & (pdf["offset"] > last_o)))
-            )
-            pdf = pdf[newer]
-        if pdf.empty:
+            last_us, last_p, last_o, *start = state.get
+            keep &= (us > last_us) | ((us == last_us) & ((part > last_p) | ((part == last_p) & (off > last_o))))
+        rows_at = order[keep]
+        if len(rows_at) == 0:
             return
-        out = pdf[["partition", "offset", "did", "ingestion_time"]].copy()
-        for c in carried:
-            col = pdf[c].astype(object).ffill()
-            if start[c] is not None:
-                col = col.where(col.notna(), start[c])
-            out[c] = col
+        position = np.arange(len(rows_at))
+        out = {
+            "partition": part[keep],
+            "offset": off[keep],
+            "did": np.full(len(rows_at), key[0], dtype=object),
+        }
+        latest = []
+        for c, initial in zip(carried, start):
+            values = pdf[c].to_numpy(dtype=object)[rows_at]
+            seen = np.maximum.accumulate(np.where(pd.notna(values), position, -1))
+            filled = np.where(seen >= 0, values[np.maximum(seen, 0)], initial)
+            filled[pd.isna(filled)] = None
+            out[c] = filled
+            latest.append(filled[-1])
+        out["ingestion_time"] = pdf["ingestion_time"].to_numpy(dtype=object)[rows_at]
+        frame = pd.DataFrame(out)
+        frame["odo"] = pd.to_numeric(frame["odo"], errors="coerce").astype("float64")
         for c in ("soc", "speed", "ignition"):
-            out[c] = out[c].astype("Int32")
-        out["odo"] = out["odo"].astype("float64")
-        last = pdf.iloc[-1]
-        final = out.iloc[-1]
+            frame[c] = pd.array(frame[c].tolist(), dtype="Int32")
+        odo, soc, speed, ignition = latest[1:]
         state.update(
             (
-                int(last["arrival_us"]),
-                int(last["partition"]),
-                int(last["offset"]),
-                *[None if pd.isna(final[c]) else (int(final[c]) if c in ("soc", "speed", "ignition")
-                  else (float(final[c]) if c == "odo" else str(final[c]))) for c in carried],
+                int(us[keep][-1]),
+                int(part[keep][-1]),
+                int(off[keep][-1]),
+                latest[0],
+                None if odo is None else float(odo),
+                *[None if v is None else int(v) for v in (soc, speed, ignition)],
             )
         )
-        yield out[["partition", "offset", "did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]]
+        yield frame[["partition", "offset", "did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]]
 
     changes = rows.groupBy("did").applyInPandasWithState(
         advance, _CHANGE_COLUMNS, _CARRY, "append", GroupStateTimeout.NoTimeout
