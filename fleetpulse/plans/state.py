@@ -26,6 +26,7 @@ from fleetpulse.operators.state import (
 )
 from fleetpulse.plans.inputs import history_store, signal_log, state_store
 from fleetpulse.sinks.tables import overwrite, path_exists, with_retries
+from fleetpulse.sinks.topics import write_records
 
 _SIGNAL_COLS = [s.column for s in SIGNALS]
 _WIDE = ["soc", "speed", "ignition"]
@@ -279,5 +280,5 @@ def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str |
     changes = state_changelog(_decoded(spark, tables_dir), ARRIVAL)
     records = codec.publish_state(changes, keep=["ingestion_time"])
     ordered = records.repartition("key").sortWithinPartitions("key", "ingestion_time", "partition", "offset")
-    overwrite(ordered.drop("ingestion_time"), f"{target}/topic")
+    write_records(ordered.drop("ingestion_time"), f"{target}/topic")
     return spark.read.parquet(f"{target}/topic")
