@@ -54,60 +54,66 @@ def one_per_key(
     return _unpack(normalized.groupBy(*keys).agg(agg.alias("doc")), "doc", columns)
 
 
-def merge_into(
+def fold(
     stored: DataFrame,
-    normalized: DataFrame,
+    deliveries: DataFrame,
+    keep: str = "last",
     keys: Sequence[str] = HISTORY_KEY,
+    with_order: bool = False,
 ) -> DataFrame:
-    """Upsert the latest delivery of each key into a stored history.
-
-    A key present in the new events takes the whole new document, nulls
-    included; other stored documents are kept.  Stored rows and new events
-    are folded in one aggregation, so the merge costs a single shuffle.
+    """One document per business key from stored documents and deliveries.
+
+    ``keep="last"``: a key with deliveries takes the whole latest one in
+    arrival order, nulls included; other stored documents are kept.
+    ``keep="first"``: stored documents never change, and a key the store
+    lacks takes its earliest delivery.  Stored rows and deliveries are folded
+    in one aggregation, so the merge costs a single shuffle.  ``with_order``
+    also returns ``stored`` and the arrival position of every kept
+    delivery, so the result can itself be folded with later deliveries.
     """
-    tiered_new = normalized.select(
-        F.lit(1).alias("tier"), *[F.col(c) for c in _ORDER], *[F.col(c) for c in HISTORY_COLUMNS]
-    )
-    tiered_old = stored.select(
-        F.lit(0).alias("tier"),
-        F.lit(None).cast("timestamp").alias("record_ts"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        *[F.col(c) for c in HISTORY_COLUMNS],
-    )
-    both = tiered_old.unionByName(tiered_new)
-    ranked = F.struct(F.col("tier").alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(_ORDER)], *_document())
-    return _unpack(both.groupBy(*keys).agg(F.max(ranked).alias("doc")), "doc")
-
-
-def insert_if_absent(
-    stored: DataFrame,
-    normalized: DataFrame,
-    keys: Sequence[str] = HISTORY_KEY,
-) -> DataFrame:
-    """Add the first delivery of each key the stored history lacks; stored
-    documents are never changed."""
     no_order = [
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
     ]
     old = stored.select(F.lit(True).alias("is_stored"), *no_order, *[F.col(c) for c in HISTORY_COLUMNS])
-    new = normalized.select(
+    new = deliveries.select(
         F.lit(False).alias("is_stored"), *[F.col(c) for c in _ORDER], *[F.col(c) for c in HISTORY_COLUMNS]
     )
     both = old.unionByName(new)
-    stored_doc = F.max(F.when(F.col("is_stored"), F.struct(*_document()))).alias("kept")
-    first_new = F.min(
-        F.when(~F.col("is_stored"), F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(_ORDER)], *_document()))
-    ).alias("first")
-    folded = both.groupBy(*keys).agg(stored_doc, first_new)
-    return folded.select(
-        *[
-            F.when(F.col("kept").isNotNull(), F.col(f"kept.d_{c}")).otherwise(F.col(f"first.d_{c}")).alias(c)
-            for c in HISTORY_COLUMNS
-        ]
-    )
+    ordered = [F.col(c).alias(f"o{i}") for i, c in enumerate(_ORDER)]
+    document = _document((*_ORDER, *HISTORY_COLUMNS))
+    if keep == "last":
+        newest = F.max(F.struct((~F.col("is_stored")).alias("t"), *ordered, *document)).alias("doc")
+        folded = both.groupBy(*keys).agg(newest)
+        pick = {c: F.col(f"doc.d_{c}") for c in (*_ORDER, *HISTORY_COLUMNS)}
+        is_stored = ~F.col("doc.t")
+    elif keep == "first":
+        kept = F.max(F.when(F.col("is_stored"), F.struct(*document))).alias("kept")
+        first = F.min(F.when(~F.col("is_stored"), F.struct(*ordered, *document))).alias("first")
+        folded = both.groupBy(*keys).agg(kept, first)
+        is_stored = F.col("kept").isNotNull()
+        pick = {
+            c: F.when(is_stored, F.col(f"kept.d_{c}")).otherwise(F.col(f"first.d_{c}"))
+            for c in (*_ORDER, *HISTORY_COLUMNS)
+        }
+    else:
+        raise ValueError(f"keep must be 'last' or 'first', not {keep!r}")
+    columns = [pick[c].alias(c) for c in HISTORY_COLUMNS]
+    if with_order:
+        return folded.select(is_stored.alias("stored"), *[pick[c].alias(c) for c in _ORDER], *columns)
+    return folded.select(*columns)
+
+
+def merge_into(stored: DataFrame, normalized: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """Upsert the latest delivery of each key into a stored history."""
+    return fold(stored, normalized, "last", keys)
+
+
+def insert_if_absent(stored: DataFrame, normalized: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """Add the first delivery of each key the stored history lacks; stored
+    documents are never changed."""
+    return fold(stored, normalized, "first", keys)
 
 
 def with_document_id(df: DataFrame, fields: Sequence[str]) -> DataFrame:

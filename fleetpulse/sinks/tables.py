@@ -58,13 +58,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_version(df: DataFrame, base: str) -> str:
+def write_version(df: DataFrame, base: str, tag: str = "") -> str:
     """Write a new complete version of a dataset below ``base``.
 
     Readers keep using the previous version until this write has committed
     (Spark writes ``_SUCCESS`` only at job commit); see ``current_version``.
+    ``tag`` is appended to the version's name for readers to interpret.
     """
-    name = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    name = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{tag}"
     path = f"{base.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -199,3 +199,21 @@ def telemetry_service_run(
         state.select(F.lit("state").alias("target"), F.count(F.lit(1)).alias("row_count"))
     )
     return counts
+
+
+def history_stream_compact(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the raw log into the stored history, then fold the streamed
+    batches into a snapshot clustered by business key; reads of the table
+    are then one scan of the snapshot plus any batches written since."""
+    target, checkpoint = _paths(spark, "history_stream_compact", target, None)
+    source = source or table_path(tables_dir, "signal_log")
+    base = table_path(tables_dir, "history_store")
+    start_history_stream(spark, source, target, checkpoint, "last", max_files_per_trigger).awaitTermination()
+    keyed.compact_history_table(spark, target, base, "last")
+    return keyed.read_history_table(spark, target, base, "last")

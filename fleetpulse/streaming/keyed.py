@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.config import STATE_COLUMNS
+from fleetpulse.config import HISTORY_KEY, STATE_COLUMNS
 from fleetpulse.operators import history
-from fleetpulse.sinks.tables import overwrite, path_exists, with_retries
+from fleetpulse.sinks.tables import clustered, current_version, overwrite, path_exists, with_retries, write_version
 from fleetpulse.sources.log import HISTORY_SCHEMA, STORED_STATE_SCHEMA, read_history, read_state
 
 DELTAS = "deltas"
@@ -58,26 +58,79 @@ def read_deltas(spark: SparkSession, table: str, schema: T.StructType, part: str
     return spark.read.schema(full).parquet(path)
 
 
+SNAPSHOTS = "snapshots"
+_UPTO = "-upto"
+
+
+def _snapshot(spark: SparkSession, table: str) -> tuple[str | None, int]:
+    """The newest committed snapshot of a table and the last batch it holds."""
+    path = current_version(spark, f"{table.rstrip('/')}/{SNAPSHOTS}")
+    if path is None:
+        return None, -1
+    return path, int(path.rsplit(_UPTO, 1)[1])
+
+
+def _history_parts(
+    spark: SparkSession, table: str, base: str | None, until: int | None = None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Stored documents and deliveries to fold: from the newest snapshot and
+    the batches after it, or from the base and every batch (up to batch
+    ``until`` when given)."""
+    deltas = read_deltas(spark, table, HISTORY_DELTA_SCHEMA)
+    if until is not None:
+        deltas = deltas.where(F.col("batch_id") <= until)
+    snapshot, upto = _snapshot(spark, table)
+    if snapshot is None:
+        stored = read_history(spark, base) if base else spark.createDataFrame([], HISTORY_SCHEMA)
+        return stored, deltas.drop("batch_id"), upto
+    snap = spark.read.parquet(snapshot)
+    stored = snap.where(F.col("stored")).select(*HISTORY_SCHEMA.fieldNames())
+    carried = snap.where(~F.col("stored")).select(*HISTORY_DELTA_SCHEMA.fieldNames())
+    later = deltas.where(F.col("batch_id") > upto).drop("batch_id")
+    return stored, carried.unionByName(later), upto
+
+
 def read_history_table(spark: SparkSession, table: str, base: str | None, keep: str = "last") -> DataFrame:
-    """Current content of a streamed history: the base collection with every
-    batch's deliveries folded in by business key.
+    """Current content of a streamed history: the base collection (or the
+    newest snapshot) with every later batch's deliveries folded in by
+    business key.
 
     ``keep="last"`` replaces a stored document with the latest delivery in
     arrival order; ``keep="first"`` inserts only keys the base lacks, taking
     their earliest delivery whatever batch it arrived in.
     """
-    deltas = read_deltas(spark, table, HISTORY_DELTA_SCHEMA).drop("batch_id")
-    stored = read_history(spark, base) if base else spark.createDataFrame([], HISTORY_SCHEMA)
-    if keep == "last":
-        return history.merge_into(stored, deltas)
-    return history.insert_if_absent(stored, deltas)
+    stored, deliveries, _ = _history_parts(spark, table, base)
+    return history.fold(stored, deliveries, keep)
 
 
-def read_state_table(spark: SparkSession, table: str, base: str | None) -> DataFrame:
+def compact_history_table(spark: SparkSession, table: str, base: str | None, keep: str = "last") -> str:
+    """Fold every committed batch into a new snapshot clustered by business
+    key, so that reads stop growing with the number of batches.
+
+    The snapshot keeps each delivery's arrival position, so batches written
+    later (even with older deliveries) still fold in correctly.  Readers
+    switch to it only once it has committed.
+    """
+    last = read_deltas(spark, table, HISTORY_DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
+    upto = -1 if last is None else int(last)
+    stored, deliveries, _ = _history_parts(spark, table, base, until=upto)
+    folded = history.fold(stored, deliveries, keep, with_order=True)
+    snapshot_path = f"{table.rstrip('/')}/{SNAPSHOTS}"
+    return write_version(clustered(folded, list(HISTORY_KEY)), snapshot_path, f"{_UPTO}{upto}")
+
+
+def read_state_table(spark: SparkSession, table: str, base: str | None, until: int | None = None) -> DataFrame:
     """Current content of a streamed state table: for every device the row
-    of the latest batch that updated it, else its stored row."""
+    of the latest batch that updated it, else its row in the newest snapshot
+    or the stored collection.  ``until`` leaves out batches after it."""
     deltas = read_deltas(spark, table, STATE_DELTA_SCHEMA)
-    if base:
+    if until is not None:
+        deltas = deltas.where(F.col("batch_id") <= until)
+    snapshot, upto = _snapshot(spark, table)
+    if snapshot is not None:
+        stored = spark.read.schema(STORED_STATE_SCHEMA).parquet(snapshot).withColumn("batch_id", F.lit(upto).cast("long"))
+        deltas = stored.unionByName(deltas.where(F.col("batch_id") > upto))
+    elif base:
         stored = read_state(spark, base).withColumn("batch_id", F.lit(-1).cast("long"))
         deltas = stored.unionByName(deltas)
     newest = deltas.groupBy("did").agg(
@@ -86,6 +139,15 @@ def read_state_table(spark: SparkSession, table: str, base: str | None) -> DataF
     return newest.select(*[F.col(f"r.c_{c}").alias(c) for c in STATE_COLUMNS])
 
 
+def compact_state_table(spark: SparkSession, table: str, base: str | None) -> str:
+    """Fold every committed batch into a new snapshot clustered by did."""
+    last = read_deltas(spark, table, STATE_DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
+    upto = -1 if last is None else int(last)
+    current = read_state_table(spark, table, base, until=upto)
+    snapshot_path = f"{table.rstrip('/')}/{SNAPSHOTS}"
+    return write_version(clustered(current, ["did"]), snapshot_path, f"{_UPTO}{upto}")
+
+
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """Quarantined records of a streamed table, each record once."""
     rows = read_deltas(spark, table, QUARANTINE_SCHEMA, QUARANTINE).drop("batch_id")

@@ -94,3 +94,28 @@ def test_writing_a_batch_twice_adds_nothing(spark, tables, scratch):
     once = rows_of(keyed.read_history_table(spark, f"{scratch}/t", None))
     keyed.write_delta(rows, f"{scratch}/t", 0)
     assert rows_of(keyed.read_history_table(spark, f"{scratch}/t", None)) == once
+
+
+@pytest.mark.parametrize("keep", ["last", "first"])
+def test_history_snapshot_then_more_batches(spark, tables, scratch, keep):
+    """Compacting midway, then streaming older deliveries, ends as one run."""
+    land(spark, tables, f"{scratch}/in", 4, reverse=True)
+    base = f"{tables}/history_store.parquet"
+    ingest.start_history_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/ck", keep, 2).awaitTermination()
+    before = rows_of(keyed.read_history_table(spark, f"{scratch}/t", base, keep))
+    keyed.compact_history_table(spark, f"{scratch}/t", base, keep)
+    assert rows_of(keyed.read_history_table(spark, f"{scratch}/t", base, keep)) == before
+    # the same log again, in the other order, as later batches
+    land(spark, tables, f"{scratch}/in", 3)
+    ingest.start_history_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/ck", keep, 1).awaitTermination()
+    expected = history_jobs.history_merge_into_store if keep == "last" else history_jobs.history_insert_if_absent
+    assert rows_of(keyed.read_history_table(spark, f"{scratch}/t", base, keep)) == rows_of(expected(spark, tables))
+
+
+def test_state_snapshot_then_more_batches(spark, tables, scratch):
+    land(spark, tables, f"{scratch}/in", 2)
+    base = f"{tables}/state_store.parquet"
+    ingest.start_state_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/ck", ARRIVAL, 1).awaitTermination()
+    before = rows_of(keyed.read_state_table(spark, f"{scratch}/t", base))
+    keyed.compact_state_table(spark, f"{scratch}/t", base)
+    assert rows_of(keyed.read_state_table(spark, f"{scratch}/t", base)) == before
