@@ -29,7 +29,7 @@ def _expand(text: str) -> str:
     return _INCLUDE.sub(sub, text)
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job that has a statement."""
     out = {}
     for folder in _STATEMENT_DIRS:
