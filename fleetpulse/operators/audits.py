@@ -10,20 +10,22 @@ from fleetpulse.operators.state import (
     DEFAULT_CHUNK_SECONDS,
     distinct_records,
     running_max,
-    time_chunk,
+    with_chunks,
     with_event_ts,
 )
 
 _PAYLOAD = ("did", "timestamp", "name", "value_type", "float_value", "string_value", "int_value", "eventTime", "receivedTime")
 
 
-def late_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def late_events(
+    events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, widths: DataFrame | None = None
+) -> DataFrame:
     """Events that arrived after an event of the same device and signal name
     with a strictly greater event instant.
 
     The newest earlier instant is a running maximum over arrival order,
     computed per time chunk of the record time so that a busy device is
-    spread over many tasks.
+    spread over many tasks; ``widths`` narrows the chunks of busy devices.
     """
     rows = with_event_ts(events.where(F.col("did").isNotNull())).select(
         "partition",
@@ -34,8 +36,8 @@ def late_events(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -
         "event_ts",
         F.coalesce(F.col("name"), F.lit("")).alias("_name"),
         F.col("name").isNull().alias("_name_null"),
-        time_chunk(F.col("record_ts"), chunk_seconds).alias("_chunk"),
     )
+    rows = with_chunks(rows, chunk_seconds, widths)
     keys = ["did", "_name", "_name_null"]
     rows = distinct_records(rows, [*keys, "_chunk"])
     scanned = running_max(

@@ -151,9 +151,49 @@ def latest_by_signal(
     )
 
 
-def time_chunk(ts: Column, chunk_seconds: int) -> Column:
-    """Index of the fixed-width slice of time an instant falls in."""
-    return F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * 1_000_000)).cast("long")
+# Busy devices get chunks holding about this many records each.
+DEFAULT_CHUNK_ROWS = 1_000_000
+
+
+def time_chunk(ts: Column, chunk_seconds: int, width_us: Column | None = None) -> Column:
+    """Index of the slice of time an instant falls in: ``width_us``
+    microseconds wide where given, else ``chunk_seconds``."""
+    width = F.lit(chunk_seconds * 1_000_000)
+    if width_us is not None:
+        width = F.coalesce(width_us, width)
+    return F.floor(F.unix_micros(ts) / width).cast("long")
+
+
+def chunk_widths(log: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Chunk widths for busy devices: about ``chunk_rows`` records per chunk.
+
+    Devices are counted by the envelope key, which needs no JSON parse and
+    is normally the device id.  Only keys with more than ``chunk_rows``
+    records are returned, so the result has at most (log rows / chunk_rows)
+    rows and can be broadcast.  A device whose records lack keys keeps the
+    default width: results stay exact, only the balance differs.
+    """
+    per_key = log.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_micros("record_ts")).alias("first_us"),
+        F.max(F.unix_micros("record_ts")).alias("last_us"),
+    )
+    busy = per_key.where(F.col("n") > chunk_rows)
+    span = F.col("last_us") - F.col("first_us") + F.lit(1)
+    width = F.greatest(F.lit(1_000_000), F.floor(span * F.lit(chunk_rows) / F.col("n")).cast("long"))
+    return busy.select(F.col("key").alias("did"), width.alias("width_us"))
+
+
+def with_chunks(rows: DataFrame, chunk_seconds: int, widths: DataFrame | None) -> DataFrame:
+    """Add ``_chunk``, the time slice of each row's record time; devices
+    listed in ``widths`` (a bounded table, see ``chunk_widths``) get their
+    own width."""
+    if widths is None:
+        return rows.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds))
+    joined = rows.join(F.broadcast(widths), "did", "left")
+    return joined.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds, F.col("width_us"))).drop(
+        "width_us"
+    )
 
 
 def running_max(
@@ -211,16 +251,18 @@ def state_changelog(
     name_col: str = "name",
     signals: Sequence[Signal] = SIGNALS,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """The device's state after each of its events, in arrival order.
 
     Arrival order always decides which events are included; ``order``
     decides which of them supplies each reading.  With arrival order a row's
     ingestion_time is its own record time; with event time it is that of the
-    included event with the greatest event instant.
+    included event with the greatest event instant.  ``widths`` gives busy
+    devices narrower chunks (see ``chunk_widths``).
     """
     rows = with_readings(events.where(F.col("did").isNotNull()), name_col, signals)
-    rows = rows.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds))
+    rows = with_chunks(rows, chunk_seconds, widths)
     if order == EVENT_TIME:
         rows = with_event_ts(rows)
     rows = distinct_records(rows, ["did", "_chunk"])

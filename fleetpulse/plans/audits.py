@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import audits, codec
-from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS
+from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS, chunk_widths
 from fleetpulse.plans.inputs import signal_log
 
 
 def late_event_audit(spark: SparkSession, tables_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Events that arrived after a newer event (by event time) of the same
     device and signal, with how far behind they were."""
-    return audits.late_events(codec.decode(signal_log(spark, tables_dir)), chunk_seconds)
+    log = signal_log(spark, tables_dir)
+    return audits.late_events(codec.decode(log), chunk_seconds, chunk_widths(log))
 
 
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

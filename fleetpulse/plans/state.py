@@ -15,6 +15,7 @@ from fleetpulse.operators.state import (
     ARRIVAL,
     EVENT_TIME,
     DEFAULT_CHUNK_SECONDS,
+    chunk_widths,
     fold_latest,
     latest_by_signal,
     ranked,
@@ -262,7 +263,8 @@ def state_rebuild_from_history(spark: SparkSession, tables_dir: str, target: str
 def state_changelog_batch(spark: SparkSession, tables_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """The device's state after each of its events in arrival order, other
     signals carried forward: the change stream of the state table."""
-    return state_changelog(_decoded(spark, tables_dir), ARRIVAL, chunk_seconds=chunk_seconds)
+    log = signal_log(spark, tables_dir)
+    return state_changelog(codec.decode(log), ARRIVAL, chunk_seconds=chunk_seconds, widths=chunk_widths(log))
 
 
 def state_changelog_event_time(
@@ -270,14 +272,16 @@ def state_changelog_event_time(
 ) -> DataFrame:
     """The device's state after each event, where arrival decides which
     events are included and event time decides which reading wins."""
-    return state_changelog(_decoded(spark, tables_dir), EVENT_TIME, chunk_seconds=chunk_seconds)
+    log = signal_log(spark, tables_dir)
+    return state_changelog(codec.decode(log), EVENT_TIME, chunk_seconds=chunk_seconds, widths=chunk_widths(log))
 
 
 def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the state change stream as keyed JSON records: device id as
     key, the whole state row as value, grouped by device in arrival order."""
     target = target or new_output_dir(spark, "state_topic")
-    changes = state_changelog(_decoded(spark, tables_dir), ARRIVAL)
+    log = signal_log(spark, tables_dir)
+    changes = state_changelog(codec.decode(log), ARRIVAL, widths=chunk_widths(log))
     records = codec.publish_state(changes, keep=["ingestion_time"])
     ordered = records.repartition("key").sortWithinPartitions("key", "ingestion_time", "partition", "offset")
     write_records(ordered.drop("ingestion_time"), f"{target}/topic")

@@ -127,3 +127,16 @@ def test_last_change_of_each_device_is_its_state(spark, data_dir, order):
     last = ranked.withColumn("r", F.row_number().over(w)).where("r = 1")
     cols = ["did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]
     assert rows_of(last, *cols) == rows_of(latest_state(decoded, order), *cols)
+
+
+@pytest.mark.parametrize("order", [ARRIVAL, EVENT_TIME])
+def test_busy_devices_get_narrow_chunks_without_changing_results(spark, data_dir, order):
+    from fleetpulse.operators.state import chunk_widths
+
+    log = read_log(spark, f"{data_dir}/odd/signal_log.parquet")
+    decoded = codec.decode(log)
+    widths = chunk_widths(log, chunk_rows=40)
+    assert widths.count() > 0
+    plain = rows_of(state_changelog(decoded, order))
+    adaptive = rows_of(state_changelog(decoded, order, widths=widths))
+    assert plain == adaptive
