@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.config import SIGNALS
 from fleetpulse.operators.state import (
     DEFAULT_CHUNK_SECONDS,
     distinct_records,
     running_max,
     with_chunks,
     with_event_ts,
+    with_readings,
 )
 
 _PAYLOAD = ("did", "timestamp", "name", "value_type", "float_value", "string_value", "int_value", "eventTime", "receivedTime")
@@ -100,3 +102,39 @@ def partition_spread(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     )
     return per_device.where((F.col("partitions") > 1) | (F.col("keyless") > 0) | (F.col("mismatched") > 0))
+
+
+def silent_signals(events: DataFrame, threshold_ms: int, signals=None) -> DataFrame:
+    """Signals a device stopped reporting: the last valid reading of the
+    signal is more than ``threshold_ms`` older (by event time) than the
+    device's latest event of any name.
+
+    One aggregation by device collects both instants for every signal, so
+    the audit shuffles once, with partial aggregation before the shuffle.
+    """
+    signals = signals or SIGNALS
+    rows = with_event_ts(with_readings(events.where(F.col("did").isNotNull())))
+    per_device = rows.groupBy("did").agg(
+        F.max("event_ts").alias("device_last_ts"),
+        *[F.max(F.when(F.col(s.column).isNotNull(), F.col("event_ts"))).alias(s.column) for s in signals],
+    )
+    long_form = per_device.select(
+        "did",
+        "device_last_ts",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(s.name).alias("sensor_name"), F.col(s.column).alias("last_reading_ts"))
+                    for s in signals
+                ]
+            )
+        ),
+    )
+    silent_us = F.unix_micros("device_last_ts") - F.unix_micros("last_reading_ts")
+    return long_form.where(F.col("last_reading_ts").isNotNull()).select(
+        "did",
+        "sensor_name",
+        "last_reading_ts",
+        "device_last_ts",
+        F.floor(silent_us / F.lit(1000)).cast("bigint").alias("silent_ms"),
+    ).where(F.col("silent_ms") > F.lit(threshold_ms))

@@ -28,3 +28,13 @@ def device_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = codec.parse(signal_log(spark, tables_dir)).where(F.col("reason").isNull())
     events = parsed.select("key", "partition", "offset", "did")
     return audits.partition_spread(events)
+
+
+# Default silence that flags a signal: one day.
+DEFAULT_SILENCE_MS = 86_400_000
+
+
+def signal_silence_audit(spark: SparkSession, tables_dir: str, threshold_ms: int = DEFAULT_SILENCE_MS) -> DataFrame:
+    """Signals each device stopped reporting: last valid reading more than
+    ``threshold_ms`` before the device's latest event (event time)."""
+    return audits.silent_signals(codec.decode(signal_log(spark, tables_dir)), threshold_ms)
