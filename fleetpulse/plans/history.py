@@ -29,7 +29,7 @@ def _load(
     # the few records that are quarantined, so the cached rows stay narrow.
     parsed = codec.parse(signal_log(spark, tables_dir))
     parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.drop("key", "_corrupt_record").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = codec.split_parsed(parsed)
         overwrite(bad.dropDuplicates(["partition", "offset"]), f"{target}/quarantine")
