@@ -66,9 +66,6 @@ HISTORY_KEY = ("did", "sensor_name", "timestamp")
 # Columns of a device's latest-state row, keyed by did.
 STATE_COLUMNS = ("did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time")
 
-# Order in which records arrived on the log: record time, then position.
-ARRIVAL_ORDER = ("record_ts", "partition", "offset")
-
 # Retry policy of the state sink: attempts and pause between them.
 STATE_WRITE_RETRIES = 5
 STATE_WRITE_DELAY_MS = 750

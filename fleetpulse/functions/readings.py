@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.config import SIGNALS, Signal
+from fleetpulse.config import Signal
 
 # An integer reading: optional sign and decimal digits, white space around it.
 _INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
@@ -42,21 +40,6 @@ def reading(signal: Signal, name: Column, float_value: Column, int_value: Column
     return F.when(name == F.lit(signal.name), value)
 
 
-def route(
-    df,
-    name_col: str = "sensor_name",
-    signals: Sequence[Signal] = SIGNALS,
-):
-    """Add one column per signal holding the event's reading, null elsewhere."""
-    return df.select(
-        "*",
-        *[
-            reading(s, F.col(name_col), F.col("float_value"), F.col("int_value")).alias(s.column)
-            for s in signals
-        ],
-    )
-
-
 def quantize(value: Column, kind: str) -> Column:
     """Round a simulator reading as the producer publishes it: odometers to
     two decimals, other signals truncated toward zero and sent as text."""

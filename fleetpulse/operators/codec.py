@@ -27,21 +27,6 @@ _TEXT_SCHEMA = T.StructType(
 )
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
-DECODED_COLUMNS = (
-    "partition",
-    "offset",
-    "record_ts",
-    "did",
-    "timestamp",
-    "name",
-    "value_type",
-    "float_value",
-    "string_value",
-    "int_value",
-    "eventTime",
-    "receivedTime",
-)
-
 
 def parse(log: DataFrame) -> DataFrame:
     """Parse each envelope's value once and attach the decode verdict.
