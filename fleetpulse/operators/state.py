@@ -184,13 +184,22 @@ def chunk_widths(log: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFr
     return busy.select(F.col("key").alias("did"), width.alias("width_us"))
 
 
+# Widths tables up to this many devices are shipped to every task.
+BROADCAST_WIDTHS_LIMIT = 200_000
+
+
 def with_chunks(rows: DataFrame, chunk_seconds: int, widths: DataFrame | None) -> DataFrame:
     """Add ``_chunk``, the time slice of each row's record time; devices
-    listed in ``widths`` (a bounded table, see ``chunk_widths``) get their
-    own width."""
+    listed in ``widths`` (see ``chunk_widths``) get their own width.
+
+    The widths table is counted first: up to ``BROADCAST_WIDTHS_LIMIT``
+    rows it is broadcast, beyond that it is joined by a shuffle, where
+    adaptive execution splits the partitions of busy devices.
+    """
     if widths is None:
         return rows.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds))
-    joined = rows.join(F.broadcast(widths), "did", "left")
+    small = widths.count() <= BROADCAST_WIDTHS_LIMIT
+    joined = rows.join(F.broadcast(widths) if small else widths, "did", "left")
     return joined.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds, F.col("width_us"))).drop(
         "width_us"
     )
