@@ -103,20 +103,29 @@ def read_log_stream(
     return stream.repartition(parse_parallelism) if parse_parallelism else stream
 
 
-def read_log_from_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True) -> DataFrame:
+def read_log_from_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    stream: bool = True,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Read a live topic into the same envelope, from its earliest offsets.
 
-    Needs the Kafka connector on the classpath; the file readers above are
-    the tested path.
+    ``min_partitions`` splits large topic partitions into more tasks, so a
+    topic with few partitions is still decoded by many cores.  Needs the
+    Kafka connector on the classpath; the file readers above are the tested
+    path.
     """
-    reader = spark.readStream if stream else spark.read
-    raw = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
+    reader = (spark.readStream if stream else spark.read).format("kafka")
+    reader = (
+        reader.option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return envelope(
         raw.select(
             F.col("key").cast("string").alias("key"),
