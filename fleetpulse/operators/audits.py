@@ -20,14 +20,18 @@ _PAYLOAD = ("did", "timestamp", "name", "value_type", "float_value", "string_val
 
 
 def late_events(
-    events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, widths: DataFrame | None = None
+    events: DataFrame,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    widths: DataFrame | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Events that arrived after an event of the same device and signal name
     with a strictly greater event instant.
 
     The newest earlier instant is a running maximum over arrival order,
     computed per time chunk of the record time so that a busy device is
-    spread over many tasks; ``widths`` narrows the chunks of busy devices.
+    spread over many tasks; ``widths`` narrows the chunks of busy devices,
+    and ``has_copies=False`` declares record ids unique (saving a shuffle).
     """
     rows = with_event_ts(events.where(F.col("did").isNotNull())).select(
         "partition",
@@ -41,7 +45,7 @@ def late_events(
     )
     rows = with_chunks(rows, chunk_seconds, widths)
     keys = ["did", "_name", "_name_null"]
-    rows = distinct_records(rows, [*keys, "_chunk"])
+    rows = distinct_records(rows, [*keys, "_chunk"], has_copies)
     scanned = running_max(
         rows,
         keys,

@@ -243,15 +243,18 @@ def running_max(
     )
 
 
-def distinct_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_records(rows: DataFrame, keys: Sequence[str], has_copies: bool = True) -> DataFrame:
     """Keep one copy of each log record, then hash-partition rows by ``keys``.
 
     Copies (same partition and offset) are collapsed by an aggregation that
     runs partially in every map task before its shuffle, so even a record
     copied a great many times cannot pile up in one task; only then are the
-    rows laid out by ``keys`` for the windows that follow.
+    rows laid out by ``keys`` for the windows that follow.  A log read
+    straight from a topic has unique ids: ``has_copies=False`` skips the
+    collapse and its shuffle.
     """
-    return rows.dropDuplicates(["partition", "offset"]).repartition(*keys)
+    unique = rows.dropDuplicates(["partition", "offset"]) if has_copies else rows
+    return unique.repartition(*keys)
 
 
 def state_changelog(
@@ -261,6 +264,7 @@ def state_changelog(
     signals: Sequence[Signal] = SIGNALS,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     widths: DataFrame | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """The device's state after each of its events, in arrival order.
 
@@ -268,13 +272,14 @@ def state_changelog(
     decides which of them supplies each reading.  With arrival order a row's
     ingestion_time is its own record time; with event time it is that of the
     included event with the greatest event instant.  ``widths`` gives busy
-    devices narrower chunks (see ``chunk_widths``).
+    devices narrower chunks (see ``chunk_widths``); ``has_copies=False``
+    declares record ids unique (a topic, not an export) and saves a shuffle.
     """
     rows = with_readings(events.where(F.col("did").isNotNull()), name_col, signals)
     rows = with_chunks(rows, chunk_seconds, widths)
     if order == EVENT_TIME:
         rows = with_event_ts(rows)
-    rows = distinct_records(rows, ["did", "_chunk"])
+    rows = distinct_records(rows, ["did", "_chunk"], has_copies)
     ranking = order_columns(order)
     measures = {f"m_{s.column}": ranked(F.col(s.column), ranking) for s in signals}
     measures["m_eventTime"] = ranked(F.col("eventTime"), ranking)

@@ -140,3 +140,9 @@ def test_busy_devices_get_narrow_chunks_without_changing_results(spark, data_dir
     plain = rows_of(state_changelog(decoded, order))
     adaptive = rows_of(state_changelog(decoded, order, widths=widths))
     assert plain == adaptive
+
+
+def test_unique_ids_may_skip_the_copy_collapse(spark, data_dir):
+    log = read_log(spark, f"{data_dir}/sf0.001/signal_log.parquet").dropDuplicates(["partition", "offset"])
+    decoded = codec.decode(log)
+    assert rows_of(state_changelog(decoded, ARRIVAL, has_copies=False)) == rows_of(state_changelog(decoded, ARRIVAL))
