@@ -26,11 +26,15 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session already chose a
-    state store; must run before a stateful query first starts."""
+    state store; must run before a stateful query first starts.  Changelog
+    checkpointing then uploads only each batch's changes, not whole files."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+        changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+        if spark.conf.get(changelog, None) in (None, "false"):
+            spark.conf.set(changelog, "true")
 
 
 def _trigger(writer, available_now: bool, interval: str):
