@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import audits, codec
-from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS, chunk_widths
-from fleetpulse.plans.inputs import signal_log
+from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS
+from fleetpulse.plans.inputs import busy_device_widths, signal_log
 
 
 def late_event_audit(spark: SparkSession, tables_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Events that arrived after a newer event (by event time) of the same
     device and signal, with how far behind they were."""
     log = signal_log(spark, tables_dir)
-    return audits.late_events(codec.decode(log), chunk_seconds, chunk_widths(log))
+    return audits.late_events(codec.decode(log), chunk_seconds, busy_device_widths(spark, tables_dir))
 
 
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +38,4 @@ def signal_silence_audit(spark: SparkSession, tables_dir: str, threshold_ms: int
     """Signals each device stopped reporting: last valid reading more than
     ``threshold_ms`` before the device's latest event (event time)."""
     return audits.silent_signals(codec.decode(signal_log(spark, tables_dir)), threshold_ms)
+

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import table_path
+from fleetpulse.operators.state import chunk_widths
 from fleetpulse.sources.log import read_history, read_log, read_readings, read_state
 
 
@@ -45,3 +46,9 @@ def state_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simulator readings waiting to be published as events."""
     return read_readings(spark, table_path(tables_dir, "device_readings"))
+
+
+def busy_device_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-log chunk widths of busy devices, counted from the key and
+    record time columns of the plain scan: no JSON parse, no shuffle."""
+    return chunk_widths(signal_log(spark, tables_dir, spread=False))

@@ -15,7 +15,6 @@ from fleetpulse.operators.state import (
     ARRIVAL,
     EVENT_TIME,
     DEFAULT_CHUNK_SECONDS,
-    chunk_widths,
     fold_latest,
     latest_by_signal,
     ranked,
@@ -25,7 +24,7 @@ from fleetpulse.operators.state import (
     with_event_ts,
     with_readings,
 )
-from fleetpulse.plans.inputs import history_store, signal_log, state_store
+from fleetpulse.plans.inputs import busy_device_widths, history_store, signal_log, state_store
 from fleetpulse.sinks.tables import overwrite, path_exists, with_retries
 from fleetpulse.sinks.topics import write_records
 
@@ -264,7 +263,8 @@ def state_changelog_batch(spark: SparkSession, tables_dir: str, chunk_seconds: i
     """The device's state after each of its events in arrival order, other
     signals carried forward: the change stream of the state table."""
     log = signal_log(spark, tables_dir)
-    return state_changelog(codec.decode(log), ARRIVAL, chunk_seconds=chunk_seconds, widths=chunk_widths(log))
+    widths = busy_device_widths(spark, tables_dir)
+    return state_changelog(codec.decode(log), ARRIVAL, chunk_seconds=chunk_seconds, widths=widths)
 
 
 def state_changelog_event_time(
@@ -273,7 +273,8 @@ def state_changelog_event_time(
     """The device's state after each event, where arrival decides which
     events are included and event time decides which reading wins."""
     log = signal_log(spark, tables_dir)
-    return state_changelog(codec.decode(log), EVENT_TIME, chunk_seconds=chunk_seconds, widths=chunk_widths(log))
+    widths = busy_device_widths(spark, tables_dir)
+    return state_changelog(codec.decode(log), EVENT_TIME, chunk_seconds=chunk_seconds, widths=widths)
 
 
 def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -281,8 +282,9 @@ def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str |
     key, the whole state row as value, grouped by device in arrival order."""
     target = target or new_output_dir(spark, "state_topic")
     log = signal_log(spark, tables_dir)
-    changes = state_changelog(codec.decode(log), ARRIVAL, widths=chunk_widths(log))
+    changes = state_changelog(codec.decode(log), ARRIVAL, widths=busy_device_widths(spark, tables_dir))
     records = codec.publish_state(changes, keep=["ingestion_time"])
     ordered = records.repartition("key").sortWithinPartitions("key", "ingestion_time", "partition", "offset")
     write_records(ordered.drop("ingestion_time"), f"{target}/topic")
     return spark.read.parquet(f"{target}/topic")
+
