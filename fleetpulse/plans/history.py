@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import HISTORY_COLUMNS, HISTORY_KEY, new_output_dir
 from fleetpulse.operators import codec, history
 from fleetpulse.plans.inputs import history_store, signal_log
-from fleetpulse.sinks.tables import clustered, current_version, overwrite, write_version
+from fleetpulse.sinks.tables import clustered, current_version, write_version
 
 # Default window of a range read: the device, the signal and [from_ms, to_ms).
 DEFAULT_DID = "7781"
@@ -32,11 +32,11 @@ def _load(
     parsed = parsed.drop("key", "_corrupt_record").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = codec.split_parsed(parsed)
-        overwrite(bad.dropDuplicates(["partition", "offset"]), f"{target}/quarantine")
-        overwrite(build(codec.normalize(good)), f"{target}/history")
+        write_version(bad.dropDuplicates(["partition", "offset"]), f"{target}/quarantine")
+        written = write_version(build(codec.normalize(good)), f"{target}/history")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{target}/history")
+    return spark.read.parquet(written)
 
 
 def history_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from fleetpulse.operators.state import (
     with_readings,
 )
 from fleetpulse.plans.inputs import busy_device_widths, history_store, signal_log, state_store
-from fleetpulse.sinks.tables import overwrite, path_exists, with_retries
+from fleetpulse.sinks.tables import current_version, with_retries, write_table, write_version
 from fleetpulse.sinks.topics import write_records
 
 _SIGNAL_COLS = [s.column for s in SIGNALS]
@@ -47,8 +47,7 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_state(spark: SparkSession, states: DataFrame, target: str | None, job: str) -> DataFrame:
     target = target or new_output_dir(spark, job)
-    overwrite(states, f"{target}/state")
-    return spark.read.parquet(f"{target}/state")
+    return write_table(states, f"{target}/state")
 
 
 def state_batch_build(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -67,11 +66,9 @@ def state_replay_backfill(spark: SparkSession, tables_dir: str, target: str | No
     """Rebuild the state from the earliest retained record of every log
     partition into a new target; an existing target is never touched."""
     target = target or new_output_dir(spark, "state_backfill")
-    if path_exists(spark, f"{target}/state"):
-        raise FileExistsError(f"{target}/state exists; a backfill writes a new target")
-    states = latest_state(_decoded(spark, tables_dir), ARRIVAL)
-    states.write.mode("errorifexists").parquet(f"{target}/state")
-    return spark.read.parquet(f"{target}/state")
+    if current_version(spark, f"{target}/state") is not None:
+        raise FileExistsError(f"{target}/state holds a table; a backfill writes a new target")
+    return write_table(latest_state(_decoded(spark, tables_dir), ARRIVAL), f"{target}/state")
 
 
 def lookup_state_from_log(spark: SparkSession, tables_dir: str, did: str = "7781") -> DataFrame:
@@ -221,8 +218,8 @@ def state_sink_replace(spark: SparkSession, tables_dir: str, target: str | None
         .alias("ingestion_time"),
     )
     target = target or new_output_dir(spark, "state_replace")
-    with_retries(lambda: overwrite(merged, f"{target}/state"))
-    return spark.read.parquet(f"{target}/state")
+    path = with_retries(lambda: write_version(merged, f"{target}/state"))
+    return spark.read.parquet(path)
 
 
 def state_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +282,5 @@ def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str |
     changes = state_changelog(codec.decode(log), ARRIVAL, widths=busy_device_widths(spark, tables_dir))
     records = codec.publish_state(changes, keep=["ingestion_time"])
     ordered = records.repartition("key").sortWithinPartitions("key", "ingestion_time", "partition", "offset")
-    write_records(ordered.drop("ingestion_time"), f"{target}/topic")
-    return spark.read.parquet(f"{target}/topic")
+    return spark.read.parquet(write_records(ordered.drop("ingestion_time"), f"{target}/topic"))
 

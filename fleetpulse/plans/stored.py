@@ -13,7 +13,7 @@ from fleetpulse.operators import codec
 from fleetpulse.operators.compaction import compact
 from fleetpulse.operators.history import with_document_id
 from fleetpulse.plans.inputs import state_changelog, state_store
-from fleetpulse.sinks.tables import clustered, current_version, overwrite, write_version
+from fleetpulse.sinks.tables import clustered, current_version, write_table, write_version
 
 # Lists of ids up to this size are shipped to every task instead of shuffled.
 BROADCAST_LIST_LIMIT = 100_000
@@ -74,8 +74,7 @@ def compact_state_changelog(spark: SparkSession, tables_dir: str, target: str |
     """Compact the exported state topic into a new table holding the newest
     row per device, honouring deletion markers."""
     target = target or new_output_dir(spark, "state_compacted")
-    overwrite(compact(state_changelog(spark, tables_dir)), f"{target}/state")
-    return spark.read.parquet(f"{target}/state")
+    return write_table(compact(state_changelog(spark, tables_dir)), f"{target}/state")
 
 
 def read_state_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Writing tables: plain overwrites, versioned rewrites and retried writes.
-
-Plain Parquet has no MERGE, so every write here is an overwrite of a folder
-the job owns: re-running a job or replaying a micro-batch rewrites the same
-folder with the same rows and never duplicates anything.
+"""Writing tables: versioned writes, retried writes and clustered layouts.
+
+Plain Parquet has no MERGE and no atomic replace, so nothing here deletes
+or overwrites data.  Every write adds a new version folder below a table's
+base; Spark writes ``_SUCCESS`` there only when the job commits, and readers
+take the newest committed version.  Re-running a job therefore replaces the
+table's content for readers without removing anything, a failed attempt
+leaves an uncommitted folder that readers never see, and old versions stay
+readable until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
@@ -18,15 +22,6 @@ from fleetpulse.config import STATE_WRITE_DELAY_MS, STATE_WRITE_RETRIES
 _VERSION_PREFIX = "v="
 
 
-def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write a DataFrame as Parquet, replacing whatever the folder held."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def with_retries(
     action: Callable[[], object],
     retries: int = STATE_WRITE_RETRIES,
@@ -71,26 +66,35 @@ def write_version(df: DataFrame, base: str, tag: str = "") -> str:
     return path
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """The newest committed version of a versioned dataset, or None."""
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Every committed version below ``base``, oldest first."""
     fs, root = _fs(spark, base)
     if not fs.exists(root):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
-        reverse=True,
-    )
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = []
     for name in names:
-        if not name.startswith(_VERSION_PREFIX):
-            continue
         candidate = f"{base.rstrip('/')}/{name}"
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate + "/_SUCCESS")
-        if fs.exists(marker):
-            return candidate
-    return None
+        if name.startswith(_VERSION_PREFIX) and fs.exists(jvm_path(candidate + "/_SUCCESS")):
+            out.append(candidate)
+    return out
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible store."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The newest committed version of a versioned dataset, or None."""
+    versions = committed_versions(spark, base)
+    return versions[-1] if versions else None
+
+
+def write_table(df: DataFrame, base: str) -> DataFrame:
+    """Write a new version of a table and read it back from storage."""
+    return df.sparkSession.read.parquet(write_version(df, base))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (none if it is absent)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.sinks.tables import overwrite
+from fleetpulse.sinks.tables import write_version
 
 
 def write_records(records: DataFrame, path: str) -> str:
-    """Write keyed records as Parquet, replacing the folder's content."""
-    return overwrite(records, path)
+    """Write keyed records as a new Parquet version below ``path``; returns
+    the version's location."""
+    return write_version(records, path)
 
 
 def write_to_kafka(records: DataFrame, servers: str, topic: str) -> None:

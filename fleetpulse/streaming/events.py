@@ -1,8 +1,8 @@
 """Continuous event-level queries over the raw log and the state topic.
 
 Outputs go to Parquet file sinks (exactly-once through their commit log)
-or, where records must be grouped by key, to per-batch folders written with
-overwrite so that a replayed micro-batch rewrites the same rows.
+or, where records must be grouped by key, to per-batch versions that
+readers take once, so a replayed micro-batch adds nothing.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(f"{root}/topic").select("key", "value", "partition", "offset")
+    return keyed.read_deltas(spark, root, keyed.RECORD_SCHEMA, "topic").drop("batch_id")
 
 
 def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: str | None = None,
@@ -165,7 +165,7 @@ def stream_compact_changelog(spark: SparkSession, tables_dir: str, target: str |
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True).start().awaitTermination()
     )
-    versions = spark.read.parquet(f"{root}/{keyed.DELTAS}").drop("batch_id")
+    versions = keyed.read_deltas(spark, root, keyed.RECORD_SCHEMA).drop("batch_id")
     return parse_versions(newest_versions(versions))
 
 

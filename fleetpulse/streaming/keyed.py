@@ -1,11 +1,12 @@
 """Keyed tables kept up to date by streaming jobs, on plain Parquet.
 
-Parquet has no MERGE, so a streaming sink writes each micro-batch's rows to
-``<table>/deltas/batch_id=<n>``, overwriting that folder.  A micro-batch
-replayed after a failure rewrites the same folder with the same rows, so a
-batch written twice adds nothing.  Readers fold the stored base and all
-deltas by key in one aggregation; write cost follows the batch, not the
-table.
+Parquet has no MERGE, so a streaming sink writes each micro-batch's rows as
+a new version below ``<table>/deltas/batch_id=<n>``.  Readers take the
+newest committed version of every batch; a batch replayed after a failure
+writes the same rows again, so reading it once or twice gives the same
+table.  Readers fold the stored base and all batches by key in one
+aggregation; write cost follows the batch, not the table, and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from fleetpulse.config import HISTORY_KEY, STATE_COLUMNS
 from fleetpulse.operators import history
-from fleetpulse.sinks.tables import clustered, current_version, overwrite, path_exists, with_retries, write_version
+from fleetpulse.sinks.tables import clustered, current_version, subfolders, with_retries, write_version
 from fleetpulse.sources.log import HISTORY_SCHEMA, STORED_STATE_SCHEMA, read_history, read_state
 
 DELTAS = "deltas"
@@ -29,6 +30,14 @@ _ORDER_FIELDS = [
 ]
 HISTORY_DELTA_SCHEMA = T.StructType(_ORDER_FIELDS + list(HISTORY_SCHEMA.fields))
 STATE_DELTA_SCHEMA = T.StructType(list(STORED_STATE_SCHEMA.fields))
+RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -41,21 +50,31 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, retry: bool = False) -> None:
-    """Write one micro-batch's rows; rewriting the same batch is harmless."""
-    path = f"{table.rstrip('/')}/{part}/batch_id={batch_id}"
+    """Write one micro-batch's rows as a new version of that batch; a
+    replayed batch adds an identical version, which readers take once."""
+    base = f"{table.rstrip('/')}/{part}/batch_id={batch_id}"
     if retry:
-        with_retries(lambda: overwrite(df, path))
+        with_retries(lambda: write_version(df, base))
     else:
-        overwrite(df, path)
+        write_version(df, base)
 
 
 def read_deltas(spark: SparkSession, table: str, schema: T.StructType, part: str = DELTAS) -> DataFrame:
-    """All committed micro-batch rows of a table, with their batch id."""
-    path = f"{table.rstrip('/')}/{part}"
+    """The committed rows of every micro-batch of a table, with their batch
+    id: the newest committed version of each batch folder."""
+    root = f"{table.rstrip('/')}/{part}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, path):
+    paths = []
+    for name in subfolders(spark, root):
+        if name.startswith("batch_id="):
+            newest = current_version(spark, f"{root}/{name}")
+            if newest is not None:
+                paths.append(newest)
+    if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    versioned = T.StructType(list(full.fields) + [T.StructField("v", T.StringType())])
+    rows = spark.read.schema(versioned).option("basePath", root).parquet(*paths)
+    return rows.select(*full.fieldNames())
 
 
 SNAPSHOTS = "snapshots"

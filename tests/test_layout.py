@@ -60,3 +60,14 @@ def test_history_document_ids_mirror_the_business_key(spark, data_dir):
     assert mismatch.count() == 0
     assert docs.schema["_id"].dataType.fieldNames() == ["did", "sensor_name", "timestamp"]
     assert docs.count() == spark.read.parquet(f"{data_dir}/odd/history_store.parquet").count()
+
+
+def test_rerun_into_the_same_target_replaces_without_deleting(spark, data_dir, scratch):
+    from fleetpulse.sinks.tables import committed_versions
+
+    tables = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, history.history_batch_load(spark, tables, target=scratch).collect()), key=repr)
+    again = sorted(map(tuple, history.history_batch_load(spark, tables, target=scratch).collect()), key=repr)
+    assert first == again
+    assert len(committed_versions(spark, f"{scratch}/history")) == 2
+    assert len(committed_versions(spark, f"{scratch}/quarantine")) == 2
