@@ -42,7 +42,8 @@ def _load(
 def history_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw log into the history table: one document per business
     key, the last delivery winning as on a replace-by-key sink.  A rerun
-    into the same target replaces its rows."""
+    into the same target writes a new version that replaces the previous
+    one for readers; no row is ever duplicated."""
     return _load(spark, tables_dir, target, "history", lambda n: history.one_per_key(n, "last"))
 
 
