@@ -112,20 +112,30 @@ def test_encoded_readings_carry_one_slot(spark, tables):
 
 
 def test_all_signal_events_decode_back_to_the_readings(spark, tables):
+    from fleetpulse.operators.state import with_readings
+
     encoded = readings.encode_readings_all_signals(spark, tables)
-    raw = spark.read.parquet(f"{tables}/device_readings.parquet")
-    expected = sum(
-        raw.where(F.col(c).isNotNull()).count() for c in ("odo", "soc", "speed", "ignition")
-    )
-    assert encoded.count() == expected
+    raw = spark.read.parquet(f"{tables}/device_readings.parquet").collect()
     log = encoded.select(
         "key", "value", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("record_ts"),
     )
-    decoded = codec.decode(log)
-    assert decoded.count() == expected
-    bad = decoded.where(F.col("timestamp").isNull() | F.col("did").isNull())
-    assert bad.count() == 0
+    decoded = with_readings(codec.decode(log)).collect()
+    got = sorted(
+        (r.did, r.timestamp, r.name, r.odo if r.name == "odometer" else r[SLOTS[r.name][0]]) for r in decoded
+    )
+    want = []
+    for r in raw:
+        for name, (column, _) in SLOTS.items():
+            reading = r[column]
+            if reading is None:
+                continue
+            want.append((r.did, r.timestamp, name, round(reading, 2) if name == "odometer" else int(reading)))
+    want.sort()
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3]
+        assert math.isclose(g[3], w[3], abs_tol=0.0100001), (g, w)
 
 
 def test_preview_stream_returns_distinct_normalized_rows(spark, tables):
