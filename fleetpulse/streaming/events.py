@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fleetpulse.config import SIGNALS, new_output_dir, table_path
 from fleetpulse.functions.time import iso_millis
 from fleetpulse.operators import codec
-from fleetpulse.operators.state import with_readings
+from fleetpulse.operators.state import with_event_ts, with_readings
 from fleetpulse.operators.compaction import newest_versions, parse_versions
 from fleetpulse.sources.log import read_log_stream
 from fleetpulse.streaming import keyed
@@ -259,6 +259,133 @@ def start_changelog_stream(
     return _to_parquet(changes, output, checkpoint)
 
 
+_MEASURES = (
+    ("eventTime", "string"),
+    ("odo", "double"),
+    ("soc", "int"),
+    ("speed", "int"),
+    ("ignition", "int"),
+    ("ingestion_time", "string"),
+)
+_BEST = "last_us long, last_partition int, last_offset long, " + ", ".join(
+    f"{m}_t long, {m}_a long, {m}_p int, {m}_o long, {m}_v {typ}" for m, typ in _MEASURES
+)
+
+
+def start_changelog_stream_event_time(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Emit, for every event, its device's state where arrival decides which
+    events are included and event time decides which reading wins.
+
+    Per-device state keeps, for each signal, eventTime and the ingestion
+    time, the record that is greatest in event order (event instant, record
+    time, partition, offset) among those applied so far.  Within a batch a
+    running arg-max over event-order ranks gives every row its winners.
+    Batches must arrive in arrival order, as a log delivers them.
+    """
+    use_rocksdb_state(spark)
+    events = with_event_ts(
+        codec.decode(read_log_stream(spark, source, max_files_per_trigger)).where(F.col("did").isNotNull())
+    )
+    rows = with_readings(events).select(
+        "partition",
+        "offset",
+        F.unix_micros("record_ts").alias("arrival_us"),
+        F.unix_micros("event_ts").alias("event_us"),
+        "did",
+        "eventTime",
+        *[s.column for s in SIGNALS],
+        iso_millis(F.col("record_ts")).alias("ingestion_time"),
+    )
+    measures = [m for m, _ in _MEASURES]
+
+    def advance(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        us = pdf["arrival_us"].to_numpy()
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        order = np.lexsort((off, part, us))
+        us, part, off = us[order], part[order], off[order]
+        keep = np.ones(len(order), dtype=bool)
+        keep[1:] = (us[1:] != us[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+        saved = None
+        if state.exists:
+            saved = state.get
+            last_us, last_p, last_o = saved[0], saved[1], saved[2]
+            keep &= (us > last_us) | ((us == last_us) & ((part > last_p) | ((part == last_p) & (off > last_o))))
+        rows_at = order[keep]
+        if len(rows_at) == 0:
+            return
+        ev = pdf["event_us"].to_numpy()[rows_at]
+        au, pp, oo = us[keep], part[keep], off[keep]
+        out = {"partition": pp, "offset": oo, "did": np.full(len(rows_at), key[0], dtype=object)}
+        best_state = []
+        for i, m in enumerate(measures):
+            values = pdf[m].to_numpy(dtype=object)[rows_at]
+            valid = np.ones(len(values), dtype=bool) if m == "ingestion_time" else pd.notna(values)
+            t_k, a_k, p_k, o_k, v_k = (saved[3 + 5 * i: 8 + 5 * i] if saved is not None else (None,) * 5)
+            lead = 1 if t_k is not None else 0
+            t_all = np.concatenate([[t_k] if lead else [], ev]).astype("int64")
+            a_all = np.concatenate([[a_k] if lead else [], au]).astype("int64")
+            p_all = np.concatenate([[p_k] if lead else [], pp]).astype("int64")
+            o_all = np.concatenate([[o_k] if lead else [], oo]).astype("int64")
+            v_all = np.concatenate([np.array([v_k], dtype=object) if lead else np.array([], dtype=object), values])
+            ok = np.concatenate([[True] if lead else [], valid]).astype(bool)
+            by_event = np.lexsort((o_all, p_all, a_all, t_all))
+            rank = np.empty(len(by_event), dtype="int64")
+            rank[by_event] = np.arange(len(by_event))
+            running = np.maximum.accumulate(np.where(ok, rank, -1))
+            winner = np.where(running >= 0, by_event[np.maximum(running, 0)], -1)
+            chosen = np.where(winner >= 0, v_all[np.maximum(winner, 0)], None)[lead:]
+            chosen[pd.isna(chosen)] = None
+            out[m] = chosen
+            w = winner[-1]
+            best_state.extend(
+                (int(t_all[w]), int(a_all[w]), int(p_all[w]), int(o_all[w]), v_all[w]) if w >= 0 else (None,) * 5
+            )
+        frame = pd.DataFrame(out)
+        frame["odo"] = pd.to_numeric(frame["odo"], errors="coerce").astype("float64")
+        for c in ("soc", "speed", "ignition"):
+            frame[c] = pd.array(frame[c].tolist(), dtype="Int32")
+        typed = []
+        for (m, typ), start in zip(_MEASURES, range(0, len(best_state), 5)):
+            t, a, p, o, v = best_state[start:start + 5]
+            if v is not None and not pd.isna(v):
+                v = float(v) if typ == "double" else int(v) if typ == "int" else str(v)
+            else:
+                v = None
+            typed.extend((t, a, p, o, v))
+        state.update((int(au[-1]), int(pp[-1]), int(oo[-1]), *typed))
+        yield frame[["partition", "offset", "did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]]
+
+    changes = rows.groupBy("did").applyInPandasWithState(
+        advance, _CHANGE_COLUMNS, _BEST, "append", GroupStateTimeout.NoTimeout
+    )
+    return _to_parquet(changes, output, checkpoint)
+
+
+def stream_state_changelog_event_time(
+    spark: SparkSession, tables_dir: str, target: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the per-event event-time state stream until the log is drained;
+    returns the appended change rows."""
+    output, checkpoint = _dirs(spark, "changelog_stream_event_time", target)
+    start_changelog_stream_event_time(
+        spark, source or table_path(tables_dir, "signal_log"), output, checkpoint, max_files_per_trigger
+    ).awaitTermination()
+    return spark.read.parquet(output)
+
+
 def stream_state_changelog(spark: SparkSession, tables_dir: str, target: str | None = None,
                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-event state stream until the log is drained; returns the

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import codec, history
-from fleetpulse.operators.state import ARRIVAL, state_changelog
+from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.plans import history as history_jobs
 from fleetpulse.plans import state as state_jobs
 from fleetpulse.sources.log import ENVELOPE_SCHEMA, read_log
@@ -119,3 +119,13 @@ def test_state_snapshot_then_more_batches(spark, tables, scratch):
     before = rows_of(keyed.read_state_table(spark, f"{scratch}/t", base))
     keyed.compact_state_table(spark, f"{scratch}/t", base)
     assert rows_of(keyed.read_state_table(spark, f"{scratch}/t", base)) == before
+
+
+def test_event_time_changelog_stream_carries_state_across_batches(spark, tables, scratch):
+    land(spark, tables, f"{scratch}/in", 5)
+    stream_events.start_changelog_stream_event_time(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1
+    ).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), EVENT_TIME)
+    assert rows_of(got) == rows_of(expected)
