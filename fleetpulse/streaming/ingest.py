@@ -50,12 +50,17 @@ def start_history_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "10 seconds",
+    base: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep a history table upserted by business key from a log stream.
 
     Every micro-batch is decoded once; undecodable records go to the
     table's quarantine output, and the batch's deliveries (the last or the
-    first per key, with their arrival position) go to its deltas.
+    first per key, with their arrival position) go to its deltas.  With
+    ``compact_every``, every that many batches the table (on top of the
+    stored collection ``base``) is folded into a new snapshot, so reads stay
+    one snapshot plus a few batches.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger)
 
@@ -69,6 +74,8 @@ def start_history_stream(
             keyed.write_delta(rows, table, batch_id)
         finally:
             parsed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            keyed.compact_history_table(spark, table, base, keep)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -83,12 +90,16 @@ def start_state_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "10 seconds",
+    base: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Maintain the latest state per device from a log stream and replace
     each updated device's row whole after every micro-batch.
 
     The aggregation runs in update mode, so a batch emits the full current
     row of each device it touched; writes are retried 5 times, 750 ms apart.
+    With ``compact_every``, every that many batches the table (on top of the
+    stored collection ``base``) is folded into a new snapshot.
     """
     use_rocksdb_state(spark)
     events = codec.decode(read_log_stream(spark, source, max_files_per_trigger))
@@ -99,6 +110,8 @@ def start_state_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         keyed.write_delta(batch, table, batch_id, retry=True)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            keyed.compact_state_table(spark, table, base)
 
     writer = (
         states.writeStream.outputMode("update")

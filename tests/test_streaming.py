@@ -129,3 +129,22 @@ def test_event_time_changelog_stream_carries_state_across_batches(spark, tables,
     got = spark.read.parquet(f"{scratch}/out")
     expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), EVENT_TIME)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_streams_that_compact_themselves_end_as_one_run(spark, tables, scratch):
+    land(spark, tables, f"{scratch}/in", 5)
+    base_h = f"{tables}/history_store.parquet"
+    base_s = f"{tables}/state_store.parquet"
+    ingest.start_history_stream(
+        spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/ckh", "last", 1, base=base_h, compact_every=2
+    ).awaitTermination()
+    ingest.start_state_stream(
+        spark, f"{scratch}/in", f"{scratch}/s", f"{scratch}/cks", ARRIVAL, 1, base=base_s, compact_every=2
+    ).awaitTermination()
+    assert len(os.listdir(f"{scratch}/h/snapshots")) >= 2
+    assert rows_of(keyed.read_history_table(spark, f"{scratch}/h", base_h)) == rows_of(
+        history_jobs.history_merge_into_store(spark, tables)
+    )
+    assert rows_of(keyed.read_state_table(spark, f"{scratch}/s", base_s)) == rows_of(
+        state_jobs.state_sink_replace(spark, tables)
+    )
