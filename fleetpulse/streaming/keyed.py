@@ -59,17 +59,29 @@ def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, re
         write_version(df, base)
 
 
-def read_deltas(spark: SparkSession, table: str, schema: T.StructType, part: str = DELTAS) -> DataFrame:
-    """The committed rows of every micro-batch of a table, with their batch
-    id: the newest committed version of each batch folder."""
+def read_deltas(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    part: str = DELTAS,
+    after: int | None = None,
+    until: int | None = None,
+) -> DataFrame:
+    """The committed rows of the micro-batches of a table, with their batch
+    id: the newest committed version of each batch folder.  ``after`` and
+    ``until`` bound the batch ids; folders outside are not even listed."""
     root = f"{table.rstrip('/')}/{part}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     paths = []
     for name in subfolders(spark, root):
-        if name.startswith("batch_id="):
-            newest = current_version(spark, f"{root}/{name}")
-            if newest is not None:
-                paths.append(newest)
+        if not name.startswith("batch_id="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        if (after is not None and batch <= after) or (until is not None and batch > until):
+            continue
+        newest = current_version(spark, f"{root}/{name}")
+        if newest is not None:
+            paths.append(newest)
     if not paths:
         return spark.createDataFrame([], full)
     versioned = T.StructType(list(full.fields) + [T.StructField("v", T.StringType())])
@@ -77,6 +89,17 @@ def read_deltas(spark: SparkSession, table: str, schema: T.StructType, part: str
     return rows.select(*full.fieldNames())
 
 
+def last_batch(spark: SparkSession, table: str, part: str = DELTAS) -> int:
+    """The highest batch id with a committed version, from folder names
+    alone; -1 when the table has none."""
+    root = f"{table.rstrip('/')}/{part}"
+    ids = [int(n.split("=", 1)[1]) for n in subfolders(spark, root) if n.startswith("batch_id=")]
+    for batch in sorted(ids, reverse=True):
+        if current_version(spark, f"{root}/batch_id={batch}") is not None:
+            return batch
+    return -1
+
+
 SNAPSHOTS = "snapshots"
 _UPTO = "-upto"
 
@@ -95,17 +118,15 @@ def _history_parts(
     """Stored documents and deliveries to fold: from the newest snapshot and
     the batches after it, or from the base and every batch (up to batch
     ``until`` when given)."""
-    deltas = read_deltas(spark, table, HISTORY_DELTA_SCHEMA)
-    if until is not None:
-        deltas = deltas.where(F.col("batch_id") <= until)
     snapshot, upto = _snapshot(spark, table)
     if snapshot is None:
+        deltas = read_deltas(spark, table, HISTORY_DELTA_SCHEMA, until=until).drop("batch_id")
         stored = read_history(spark, base) if base else spark.createDataFrame([], HISTORY_SCHEMA)
-        return stored, deltas.drop("batch_id"), upto
+        return stored, deltas, upto
     snap = spark.read.parquet(snapshot)
     stored = snap.where(F.col("stored")).select(*HISTORY_SCHEMA.fieldNames())
     carried = snap.where(~F.col("stored")).select(*HISTORY_DELTA_SCHEMA.fieldNames())
-    later = deltas.where(F.col("batch_id") > upto).drop("batch_id")
+    later = read_deltas(spark, table, HISTORY_DELTA_SCHEMA, after=upto, until=until).drop("batch_id")
     return stored, carried.unionByName(later), upto
 
 
@@ -130,8 +151,7 @@ def compact_history_table(spark: SparkSession, table: str, base: str | None, kee
     later (even with older deliveries) still fold in correctly.  Readers
     switch to it only once it has committed.
     """
-    last = read_deltas(spark, table, HISTORY_DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
-    upto = -1 if last is None else int(last)
+    upto = last_batch(spark, table)
     stored, deliveries, _ = _history_parts(spark, table, base, until=upto)
     folded = history.fold(stored, deliveries, keep, with_order=True)
     snapshot_path = f"{table.rstrip('/')}/{SNAPSHOTS}"
@@ -142,13 +162,11 @@ def read_state_table(spark: SparkSession, table: str, base: str | None, until: i
     """Current content of a streamed state table: for every device the row
     of the latest batch that updated it, else its row in the newest snapshot
     or the stored collection.  ``until`` leaves out batches after it."""
-    deltas = read_deltas(spark, table, STATE_DELTA_SCHEMA)
-    if until is not None:
-        deltas = deltas.where(F.col("batch_id") <= until)
     snapshot, upto = _snapshot(spark, table)
+    deltas = read_deltas(spark, table, STATE_DELTA_SCHEMA, after=upto if snapshot else None, until=until)
     if snapshot is not None:
         stored = spark.read.schema(STORED_STATE_SCHEMA).parquet(snapshot).withColumn("batch_id", F.lit(upto).cast("long"))
-        deltas = stored.unionByName(deltas.where(F.col("batch_id") > upto))
+        deltas = stored.unionByName(deltas)
     elif base:
         stored = read_state(spark, base).withColumn("batch_id", F.lit(-1).cast("long"))
         deltas = stored.unionByName(deltas)
@@ -160,8 +178,7 @@ def read_state_table(spark: SparkSession, table: str, base: str | None, until: i
 
 def compact_state_table(spark: SparkSession, table: str, base: str | None) -> str:
     """Fold every committed batch into a new snapshot clustered by did."""
-    last = read_deltas(spark, table, STATE_DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
-    upto = -1 if last is None else int(last)
+    upto = last_batch(spark, table)
     current = read_state_table(spark, table, base, until=upto)
     snapshot_path = f"{table.rstrip('/')}/{SNAPSHOTS}"
     return write_version(clustered(current, ["did"]), snapshot_path, f"{_UPTO}{upto}")
