@@ -12,6 +12,7 @@ from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.plans import history as history_jobs
 from fleetpulse.plans import state as state_jobs
 from fleetpulse.sources.log import ENVELOPE_SCHEMA, read_log
+from fleetpulse.streaming import changelog
 from fleetpulse.streaming import events as stream_events
 from fleetpulse.streaming import ingest, keyed
 from tests.helpers import rows_of
@@ -70,7 +71,7 @@ def test_state_stream_equals_replace_and_survives_restart(spark, tables, scratch
 
 def test_changelog_stream_carries_state_across_batches(spark, tables, scratch):
     land(spark, tables, f"{scratch}/in", 5)
-    stream_events.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1).awaitTermination()
+    changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1).awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
     expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), ARRIVAL)
     assert rows_of(got) == rows_of(expected)
@@ -123,7 +124,7 @@ def test_state_snapshot_then_more_batches(spark, tables, scratch):
 
 def test_event_time_changelog_stream_carries_state_across_batches(spark, tables, scratch):
     land(spark, tables, f"{scratch}/in", 5)
-    stream_events.start_changelog_stream_event_time(
+    changelog.start_changelog_stream_event_time(
         spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1
     ).awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
