@@ -1,0 +1,69 @@
+"""Encodes texts chunk by chunk, each distinct chunk once.
+
+A chunk is what stands between blanks and line ends; no token spans two.  A
+worker keeps the ids of the chunks it has seen in flat arrays, so a batch of
+texts costs one dictionary lookup per chunk and one gather per batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+
+# Chunks that a worker remembers between batches.
+KNOWN_CHUNKS = 500_000
+
+
+class ChunkCodes:
+    """Token ids of texts, from a function that encodes a list of distinct
+    chunks.  ``special`` are strings whose every occurrence is one chunk."""
+
+    def __init__(self, encode_chunks: Callable[[list[str]], list], special: Iterable[str]):
+        self.encode_chunks = encode_chunks
+        self.special = tuple(special)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.starts = np.zeros(1, dtype=np.int64)
+
+    def _chunks(self, text: str) -> list[str]:
+        for token in self.special:
+            if token in text:
+                text = text.replace(token, f" {token} ")
+        return text.replace("\n", " ").split(" ")
+
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Token ids of each text; null counts as empty."""
+        split = [self._chunks(text or "") for text in texts]
+        if len(self.places) > KNOWN_CHUNKS:
+            self._forget()
+        new = list(set(chain.from_iterable(split)).difference(self.places))
+        if new:
+            found = self.encode_chunks(new)
+            self.places |= zip(new, range(len(self.places), len(self.places) + len(new)))
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        sizes = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(counts)[:-1]])
+
+
+def in_portions(texts: Iterable[str | None], max_characters: int = 1 << 22) -> Iterator[list[str | None]]:
+    """Consecutive texts in lists of bounded total length (or one text)."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text or "")
+        if size >= max_characters:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
