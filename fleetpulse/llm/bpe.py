@@ -24,11 +24,13 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from fleetpulse.llm.chunk_codes import ChunkCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+LATIN_END = "\u0250"
 # Encoded words that a worker remembers between batches.
 KNOWN_WORDS = 400_000
 
@@ -75,7 +77,10 @@ class PairEncoder:
             if place.get(left, 256) < 256 and right in place:
                 self.first_ranks[place[left], place[right]] = rank
         self.special = special
-        self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word_pattern = regex.compile(pattern)
+        self.split_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+        self.normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.merged: dict[str, tuple[int, ...]] = {}
         self.codes = ChunkCodes(self.encode_chunks, special)
 
@@ -125,15 +130,16 @@ class PairEncoder:
         stops = stops.tolist()
         return [tuple([s for s in symbols[a:b] if s >= 0]) for a, b in zip([0, *stops], stops)]
 
+    def words(self, chunk: str) -> list[str]:
+        """Normalized words of a chunk.  Beyond Latin letters, which characters
+        are letters depends on the Unicode version, so the library decides."""
+        if chunk.isascii() or max(chunk) < LATIN_END:
+            return self.word_pattern.findall(unicodedata.normalize("NFC", chunk).lower())
+        return [word for word, _ in self.split_words(self.normalize(chunk))]
+
     def encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
         """Token ids of distinct chunks of text."""
-        # Lower case goes character by character: a sigma at the end of a word
-        # is lowered like any other.
-        split = [
-            [] if chunk in self.special else
-            self.word_pattern.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
-            for chunk in chunks
-        ]
+        split = [[] if chunk in self.special else self.words(chunk) for chunk in chunks]
         if len(self.merged) > KNOWN_WORDS:
             self.merged = {}
         merged = self.merged

@@ -91,31 +91,32 @@ def _joined(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows]), np.cumsum(sizes) - sizes
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, rate: float = 0.1) -> FactorisationMachine:
-    """Fit by logistic loss with AdaGrad steps.  Without rows, all scores are 0.5."""
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 750, rate: float = 0.1) -> FactorisationMachine:
+    """Fit by logistic loss with at least ``steps`` AdaGrad steps of 64 rows.
+    Without rows, all scores are 0.5."""
     random = np.random.default_rng(5)
     model = FactorisationMachine(0.0, np.zeros(N_FEATURES), random.normal(0, 0.05, (N_FEATURES, RANK)))
     if not rows:
         return FactorisationMachine(0.0, model.weights, np.zeros_like(model.vectors))
     seen_bias, seen_weights, seen_vectors = 1.0, np.ones(N_FEATURES), np.ones((N_FEATURES, RANK))
-    for _ in range(epochs):
-        order = random.permutation(len(rows))
-        for batch in np.array_split(order, -(-len(rows) // 64)):
+    batches = -(-len(rows) // 64)
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(random.permutation(len(rows)), batches):
             numbers, values, starts = _joined([rows[i] for i in batch])
             scaled, total, score = model._sums(numbers, values, starts)
             error = (score - labels[batch]) / len(batch) * 8
             row = np.repeat(np.arange(len(batch)), np.diff(np.append(starts, len(numbers))))
-            step = np.zeros(N_FEATURES)
-            np.add.at(step, numbers, error[row] * values)
-            steps = np.zeros((N_FEATURES, RANK))
-            np.add.at(steps, numbers, (error[row] * values)[:, None] * (total[row] - scaled))
-            step += 1e-4 * model.weights
+            weight_step = np.zeros(N_FEATURES)
+            np.add.at(weight_step, numbers, error[row] * values)
+            vector_step = np.zeros((N_FEATURES, RANK))
+            np.add.at(vector_step, numbers, (error[row] * values)[:, None] * (total[row] - scaled))
+            weight_step += 1e-4 * model.weights
             seen_bias += error.sum() ** 2
-            seen_weights += step**2
-            seen_vectors += steps**2
+            seen_weights += weight_step**2
+            seen_vectors += vector_step**2
             model.bias -= rate * error.sum() / seen_bias**0.5
-            model.weights -= rate * step / np.sqrt(seen_weights)
-            model.vectors -= rate * steps / np.sqrt(seen_vectors)
+            model.weights -= rate * weight_step / np.sqrt(seen_weights)
+            model.vectors -= rate * vector_step / np.sqrt(seen_vectors)
     return model
 
 

@@ -25,6 +25,8 @@ from fleetpulse.llm.chunk_codes import ChunkCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 END_OF_DOCUMENT = 1
+# Encoded words that a worker remembers between batches.
+KNOWN_WORDS = 300_000
 _PLAIN_COLUMNS = ("doc_id", "start_in_part", "n_tokens", "part")
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -43,10 +45,15 @@ def _codes(path: str) -> ChunkCodes:
     tokenize = tokenizer.model.tokenize
     special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
 
-    def encode(chunk: str) -> list[int]:
+    @lru_cache(maxsize=KNOWN_WORDS)
+    def encode_word(word: str) -> tuple[int, ...]:
+        return tuple([token.id for token in tokenize(word)])
+
+    def encode(chunk: str) -> tuple[int, ...]:
         if chunk in special:
-            return [special[chunk]]
-        return [token.id for word, _ in cut(normalize(chunk)) for token in tokenize(word)]
+            return (special[chunk],)
+        words = cut(normalize(chunk)) if chunk else ()
+        return encode_word(words[0][0]) if len(words) == 1 else sum([encode_word(word) for word, _ in words], ())
 
     return ChunkCodes(lambda chunks: list(map(encode, chunks)), special)
 
