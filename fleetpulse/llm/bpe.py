@@ -32,7 +32,7 @@ from fleetpulse.llm.tables import documents
 TOKENIZER_FILE = "word_bpe_49k.json"
 LATIN_END = "\u0250"
 # Encoded words that a worker remembers between batches.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 
 def default_tokenizer() -> str:

@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 
 # Chunks that a worker remembers between batches.
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 150_000
 
 
 class ChunkCodes:
@@ -56,7 +56,7 @@ class ChunkCodes:
         return np.split(ids, np.concatenate([[0], ends])[np.cumsum(counts)[:-1]])
 
 
-def in_portions(texts: Iterable[str | None], max_characters: int = 1 << 22) -> Iterator[list[str | None]]:
+def in_portions(texts: Iterable[str | None], max_characters: int = 1 << 21) -> Iterator[list[str | None]]:
     """Consecutive texts in lists of bounded total length (or one text)."""
     portion, size = [], 0
     for text in texts:

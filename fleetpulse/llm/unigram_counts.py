@@ -25,7 +25,7 @@ from fleetpulse.llm.tables import documents
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 
 def ranked_vocabulary(path: str) -> list[tuple[str, float]]:

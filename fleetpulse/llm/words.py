@@ -47,7 +47,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     global _UP, _DOWN
     if size > len(_UP):
         count = 1 << (size - 1).bit_length()
-        if count > 1 << 22:  # longer texts get tables of their own, freed afterwards
+        if count > 1 << 20:  # longer texts get tables of their own, freed afterwards
             return _powers(_BASE, size), _powers(_INVERSE, size)
         _UP, _DOWN = _powers(_BASE, count), _powers(_INVERSE, count)
     return _UP, _DOWN
