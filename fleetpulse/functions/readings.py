@@ -10,6 +10,9 @@ from fleetpulse.config import Signal
 # An integer reading: optional sign and decimal digits, white space around it.
 _INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
+# A decimal number, with or without fraction and exponent, or a named value.
+_NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
+
 
 def as_int(text: Column) -> Column:
     """Parse integer text into INT; null for anything else or out of range.
@@ -28,8 +31,9 @@ def as_long(text: Column) -> Column:
 
 
 def as_double(text: Column) -> Column:
-    """Parse text holding a number into DOUBLE; null when it holds none."""
-    return text.try_cast("double")
+    """Parse text holding a decimal number into DOUBLE; null when it holds
+    none.  Type suffixes ("12d") and hex are not numbers."""
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
 
 
 def reading(signal: Signal, name: Column, float_value: Column, int_value: Column) -> Column:

@@ -21,42 +21,48 @@ from fleetpulse.functions.time import iso_millis, iso_offset_from_millis
 
 _CORRUPT = "_corrupt_record"
 
-# Every payload field as text, plus a slot for text the parser rejects.
+_END = "end of the record"
+
+# Each value is parsed as a field of a larger object that closes with a field of
+# its own.  Only a complete, valid value leaves that object valid.  Payload
+# fields are read as text.
 _TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in RAW_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+    [
+        T.StructField("payload", T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS])),
+        T.StructField(_END, T.IntegerType()),
+        T.StructField(_CORRUPT, T.StringType()),
+    ]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parse(log: DataFrame) -> DataFrame:
     """Parse each envelope's value once and attach the decode verdict.
 
-    Adds one text column per payload field plus ``_corrupt_record``, and
-    ``reason``: null for a decodable record, else a short description of the
+    Adds one text column per payload field, and ``reason``: null for a decodable record, else a short description of the
     failure.  The parsed struct is expanded by a generator, which filters on
     its fields cannot be pushed beneath; otherwise the optimizer would copy
     the JSON parse into every condition that reads a field.
     """
-    payload = F.from_json(F.col("value"), _TEXT_SCHEMA, _PARSE_OPTIONS)
-    parsed = log.select("*", F.inline_outer(F.array(payload)))
+    whole = F.concat(F.lit('{"payload":'), "value", F.lit(f',"{_END}":1}}'))
+    parsed = log.select("*", F.inline_outer(F.array(F.from_json(whole, _TEXT_SCHEMA, _PARSE_OPTIONS))))
+    valid = F.col(_CORRUPT).isNull() & F.col("payload").isNotNull() & (F.coalesce(_END, F.lit(0)) == 1)
+    parsed = parsed.select(*log.columns, "payload.*", valid.alias("_valid"))
     ts_text = F.col("timestamp")
     fv_text = F.col("float_value")
     value = F.col("value")
     reason = (
         F.when(value.isNull() | value.rlike(r"^\s*$"), F.lit("empty record"))
         .when(
-            F.col(_CORRUPT).isNotNull(),
+            ~F.col("_valid"),
             F.when(F.ltrim(value).startswith("{"), F.lit("malformed JSON")).otherwise(
                 F.lit("not a JSON object")
             ),
         )
-        # The reader stops after the first complete value; text after the
-        # closing brace makes the record invalid JSON all the same.
-        .when(~value.rlike(r"\}\s*$"), F.lit("malformed JSON"))
         .when(ts_text.isNotNull() & as_long(ts_text).isNull(), F.lit("timestamp is not an integer"))
         .when(fv_text.isNotNull() & as_double(fv_text).isNull(), F.lit("float_value is not a number"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_valid")
 
 
 def decoded_columns(parsed: DataFrame) -> DataFrame:

@@ -265,6 +265,7 @@ def state_changelog(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     widths: DataFrame | None = None,
     has_copies: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The device's state after each of its events, in arrival order.
 
@@ -274,6 +275,7 @@ def state_changelog(
     included event with the greatest event instant.  ``widths`` gives busy
     devices narrower chunks (see ``chunk_widths``); ``has_copies=False``
     declares record ids unique (a topic, not an export) and saves a shuffle.
+    ``keep`` names event columns to carry along.
     """
     rows = with_readings(events.where(F.col("did").isNotNull()), name_col, signals)
     rows = with_chunks(rows, chunk_seconds, widths)
@@ -294,4 +296,5 @@ def state_changelog(
         F.col("m_eventTime.v").alias("eventTime"),
         *[F.col(f"m_{s.column}.v").alias(s.column) for s in signals],
         iso_millis(ingestion).alias("ingestion_time"),
+        *keep,
     )

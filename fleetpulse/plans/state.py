@@ -75,10 +75,10 @@ def lookup_state_from_log(spark: SparkSession, tables_dir: str, did: str = "7781
     """Current state of one device computed straight from the raw log.
 
     Records whose JSON cannot mention the device are skipped before parsing:
-    the did must appear verbatim or behind a \\u escape.
+    the did must appear verbatim, unless the text holds an escape.
     """
     log = signal_log(spark, tables_dir, spread=False)
-    maybe = log.where(F.col("value").contains(did) | F.col("value").contains("\\u"))
+    maybe = log.where(F.col("value").contains(did) | F.col("value").contains("\\"))
     events = codec.decode(maybe).where(F.col("did") == F.lit(did))
     return latest_state(events, ARRIVAL)
 

@@ -1,250 +1,123 @@
 """Continuous per-event state: after every event, its device's full state row.
 
-Per-device state lives in the streaming state store (RocksDB) and is
-advanced by a vectorized pandas step per device and micro-batch.  Copies of
-a record already applied are skipped; micro-batches must arrive in arrival
-order, as a log delivers them.
+An event can arrive in a later micro-batch than events that follow it, for
+example when log partitions are read at different speeds.  Each micro-batch is
+therefore stored, and the devices it touches are worked out anew from its
+earliest event on, with the same windows as the batch job.  Rows that changed
+are written again; readers take the newest version of each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fleetpulse.config import SIGNALS, table_path
-from fleetpulse.functions.time import iso_millis
+from fleetpulse.config import new_output_dir, table_path
 from fleetpulse.operators import codec
-from fleetpulse.operators.state import with_event_ts, with_readings
+from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.sources.log import read_log_stream
-from fleetpulse.streaming.events import output_dirs, append_to_parquet
-from fleetpulse.streaming.ingest import use_rocksdb_state
+from fleetpulse.streaming import keyed
 
-
-_CHANGE_COLUMNS = "partition int, offset bigint, did string, eventTime string, odo double, soc int, speed int, ignition int, ingestion_time string"
-_CARRY = "last_us long, last_partition int, last_offset long, eventTime string, odo double, soc int, speed int, ignition int"
+EVENTS, CHANGES, TOPIC = "events", "changes", "topic"
+_EVENT_SCHEMA = (
+    "partition int, offset bigint, record_ts timestamp, did string, timestamp bigint, name string, "
+    "value_type string, float_value double, string_value string, int_value string, eventTime string, receivedTime string"
+)
+_CHANGE_SCHEMA = (
+    "partition int, offset bigint, did string, eventTime string, odo double, soc int, speed int, ignition int, "
+    "ingestion_time string"
+)
 
 
 def start_changelog_stream(
     spark: SparkSession,
     source: str,
-    output: str,
+    target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    order: str = ARRIVAL,
+    publish: bool = False,
 ) -> StreamingQuery:
-    """Emit, for every event, its device's full state row with the other
-    signals carried forward from earlier events, even across batches.
+    """Write, for every event, its device's full state row with the other
+    signals carried forward, whatever micro-batches the events come in.
 
-    Per-device state holds the latest value of each signal and the arrival
-    position of the last event applied; a copy of an event already applied
-    is skipped.  Batches must arrive in arrival order, as a log delivers them.
+    ``order`` decides which event supplies each reading.  With ``publish``,
+    changed states are written as JSON records keyed by device, each device's
+    last record of a batch being its current state.  Read the results with
+    ``read_changes`` and ``read_published``.
     """
-    use_rocksdb_state(spark)
-    events = codec.decode(read_log_stream(spark, source, max_files_per_trigger)).where(F.col("did").isNotNull())
-    rows = with_readings(events).select(
-        "partition",
-        "offset",
-        F.unix_micros("record_ts").alias("arrival_us"),
-        "did",
-        "eventTime",
-        *[s.column for s in SIGNALS],
-        iso_millis(F.col("record_ts")).alias("ingestion_time"),
-    )
-    carried = ["eventTime", *[s.column for s in SIGNALS]]
-
-    def advance(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        us = pdf["arrival_us"].to_numpy()
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        order = np.lexsort((off, part, us))
-        us, part, off = us[order], part[order], off[order]
-        # copies share their arrival position, so they sit next to each other
-        keep = np.ones(len(order), dtype=bool)
-        keep[1:] = (us[1:] != us[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-        start = [None] * len(carried)
-        if state.exists:
-            last_us, last_p, last_o, *start = state.get
-            keep &= (us > last_us) | ((us == last_us) & ((part > last_p) | ((part == last_p) & (off > last_o))))
-        rows_at = order[keep]
-        if len(rows_at) == 0:
-            return
-        position = np.arange(len(rows_at))
-        out = {
-            "partition": part[keep],
-            "offset": off[keep],
-            "did": np.full(len(rows_at), key[0], dtype=object),
-        }
-        latest = []
-        for c, initial in zip(carried, start):
-            values = pdf[c].to_numpy(dtype=object)[rows_at]
-            seen = np.maximum.accumulate(np.where(pd.notna(values), position, -1))
-            filled = np.where(seen >= 0, values[np.maximum(seen, 0)], initial)
-            filled[pd.isna(filled)] = None
-            out[c] = filled
-            latest.append(filled[-1])
-        out["ingestion_time"] = pdf["ingestion_time"].to_numpy(dtype=object)[rows_at]
-        frame = pd.DataFrame(out)
-        frame["odo"] = pd.to_numeric(frame["odo"], errors="coerce").astype("float64")
-        for c in ("soc", "speed", "ignition"):
-            frame[c] = pd.array(frame[c].tolist(), dtype="Int32")
-        odo, soc, speed, ignition = latest[1:]
-        state.update(
-            (
-                int(us[keep][-1]),
-                int(part[keep][-1]),
-                int(off[keep][-1]),
-                latest[0],
-                None if odo is None else float(odo),
-                *[None if v is None else int(v) for v in (soc, speed, ignition)],
-            )
-        )
-        yield frame[["partition", "offset", "did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]]
-
-    changes = rows.groupBy("did").applyInPandasWithState(
-        advance, _CHANGE_COLUMNS, _CARRY, "append", GroupStateTimeout.NoTimeout
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        keyed.write_delta(codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS)
+        schema = T.StructType.fromDDL(_EVENT_SCHEMA)
+        known = keyed.read_deltas(session, target, schema, EVENTS, until=batch_id)
+        since = known.where(F.col("batch_id") == batch_id).groupBy("did").agg(F.min("record_ts").alias("since"))
+        changes = state_changelog(known.drop("batch_id").join(since, "did"), order, keep=["record_ts", "since"])
+        changes = changes.where("record_ts >= since").drop("since")
+        if publish:
+            records = codec.publish_state(changes, keep=["record_ts"])
+            ordered = records.repartition("key").sortWithinPartitions("key", "record_ts", "partition", "offset")
+            keyed.write_delta(ordered.drop("record_ts"), target, batch_id, TOPIC)
+        else:
+            keyed.write_delta(changes.drop("record_ts"), target, batch_id, CHANGES)
+
+    return (
+        read_log_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    return append_to_parquet(changes, output, checkpoint)
 
 
-_MEASURES = (
-    ("eventTime", "string"),
-    ("odo", "double"),
-    ("soc", "int"),
-    ("speed", "int"),
-    ("ignition", "int"),
-    ("ingestion_time", "string"),
-)
-_BEST = "last_us long, last_partition int, last_offset long, " + ", ".join(
-    f"{m}_t long, {m}_a long, {m}_p int, {m}_o long, {m}_v {typ}" for m, typ in _MEASURES
-)
+def _newest(rows: DataFrame) -> DataFrame:
+    """The row of the latest micro-batch for each log record."""
+    columns = [name for name in rows.columns if name != "batch_id"]
+    newest = rows.groupBy("partition", "offset").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return newest.select("row.*")
 
 
-def start_changelog_stream_event_time(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Emit, for every event, its device's state where arrival decides which
-    events are included and event time decides which reading wins.
-
-    Per-device state keeps, for each signal, eventTime and the ingestion
-    time, the record that is greatest in event order (event instant, record
-    time, partition, offset) among those applied so far.  Within a batch a
-    running arg-max over event-order ranks gives every row its winners.
-    Batches must arrive in arrival order, as a log delivers them.
-    """
-    use_rocksdb_state(spark)
-    events = with_event_ts(
-        codec.decode(read_log_stream(spark, source, max_files_per_trigger)).where(F.col("did").isNotNull())
-    )
-    rows = with_readings(events).select(
-        "partition",
-        "offset",
-        F.unix_micros("record_ts").alias("arrival_us"),
-        F.unix_micros("event_ts").alias("event_us"),
-        "did",
-        "eventTime",
-        *[s.column for s in SIGNALS],
-        iso_millis(F.col("record_ts")).alias("ingestion_time"),
-    )
-    measures = [m for m, _ in _MEASURES]
-
-    def advance(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        us = pdf["arrival_us"].to_numpy()
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        order = np.lexsort((off, part, us))
-        us, part, off = us[order], part[order], off[order]
-        keep = np.ones(len(order), dtype=bool)
-        keep[1:] = (us[1:] != us[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-        saved = None
-        if state.exists:
-            saved = state.get
-            last_us, last_p, last_o = saved[0], saved[1], saved[2]
-            keep &= (us > last_us) | ((us == last_us) & ((part > last_p) | ((part == last_p) & (off > last_o))))
-        rows_at = order[keep]
-        if len(rows_at) == 0:
-            return
-        ev = pdf["event_us"].to_numpy()[rows_at]
-        au, pp, oo = us[keep], part[keep], off[keep]
-        out = {"partition": pp, "offset": oo, "did": np.full(len(rows_at), key[0], dtype=object)}
-        best_state = []
-        for i, m in enumerate(measures):
-            values = pdf[m].to_numpy(dtype=object)[rows_at]
-            valid = np.ones(len(values), dtype=bool) if m == "ingestion_time" else pd.notna(values)
-            t_k, a_k, p_k, o_k, v_k = (saved[3 + 5 * i: 8 + 5 * i] if saved is not None else (None,) * 5)
-            lead = 1 if t_k is not None else 0
-            t_all = np.concatenate([[t_k] if lead else [], ev]).astype("int64")
-            a_all = np.concatenate([[a_k] if lead else [], au]).astype("int64")
-            p_all = np.concatenate([[p_k] if lead else [], pp]).astype("int64")
-            o_all = np.concatenate([[o_k] if lead else [], oo]).astype("int64")
-            v_all = np.concatenate([np.array([v_k], dtype=object) if lead else np.array([], dtype=object), values])
-            ok = np.concatenate([[True] if lead else [], valid]).astype(bool)
-            by_event = np.lexsort((o_all, p_all, a_all, t_all))
-            rank = np.empty(len(by_event), dtype="int64")
-            rank[by_event] = np.arange(len(by_event))
-            running = np.maximum.accumulate(np.where(ok, rank, -1))
-            winner = np.where(running >= 0, by_event[np.maximum(running, 0)], -1)
-            chosen = np.where(winner >= 0, v_all[np.maximum(winner, 0)], None)[lead:]
-            chosen[pd.isna(chosen)] = None
-            out[m] = chosen
-            w = winner[-1]
-            best_state.extend(
-                (int(t_all[w]), int(a_all[w]), int(p_all[w]), int(o_all[w]), v_all[w]) if w >= 0 else (None,) * 5
-            )
-        frame = pd.DataFrame(out)
-        frame["odo"] = pd.to_numeric(frame["odo"], errors="coerce").astype("float64")
-        for c in ("soc", "speed", "ignition"):
-            frame[c] = pd.array(frame[c].tolist(), dtype="Int32")
-        typed = []
-        for (m, typ), start in zip(_MEASURES, range(0, len(best_state), 5)):
-            t, a, p, o, v = best_state[start:start + 5]
-            if v is not None and not pd.isna(v):
-                v = float(v) if typ == "double" else int(v) if typ == "int" else str(v)
-            else:
-                v = None
-            typed.extend((t, a, p, o, v))
-        state.update((int(au[-1]), int(pp[-1]), int(oo[-1]), *typed))
-        yield frame[["partition", "offset", "did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]]
-
-    changes = rows.groupBy("did").applyInPandasWithState(
-        advance, _CHANGE_COLUMNS, _BEST, "append", GroupStateTimeout.NoTimeout
-    )
-    return append_to_parquet(changes, output, checkpoint)
+def read_changes(spark: SparkSession, target: str) -> DataFrame:
+    """Every device's state after each of its events so far."""
+    return _newest(keyed.read_deltas(spark, target, T.StructType.fromDDL(_CHANGE_SCHEMA), CHANGES))
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest published record of each event: key, value, partition, offset."""
+    return _newest(keyed.read_deltas(spark, target, keyed.RECORD_SCHEMA, TOPIC))
+
+
+def _drain(spark, tables_dir, target, source, max_files_per_trigger, **options) -> str:
+    target = target or new_output_dir(spark, "changelog_stream")
+    start_changelog_stream(
+        spark, source or table_path(tables_dir, "signal_log"), target, f"{target}/_checkpoint", max_files_per_trigger, **options
+    ).awaitTermination()
+    return target
+
+
+def stream_state_changelog(
+    spark: SparkSession, tables_dir: str, target: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the per-event state stream until the log is drained."""
+    return read_changes(spark, _drain(spark, tables_dir, target, source, max_files_per_trigger))
 
 
 def stream_state_changelog_event_time(
     spark: SparkSession, tables_dir: str, target: str | None = None,
     source: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the per-event event-time state stream until the log is drained;
-    returns the appended change rows."""
-    output, checkpoint = output_dirs(spark, "changelog_stream_event_time", target)
-    start_changelog_stream_event_time(
-        spark, source or table_path(tables_dir, "signal_log"), output, checkpoint, max_files_per_trigger
-    ).awaitTermination()
-    return spark.read.parquet(output)
+    """Run the per-event event-time state stream until the log is drained."""
+    return read_changes(spark, _drain(spark, tables_dir, target, source, max_files_per_trigger, order=EVENT_TIME))
 
 
-def stream_state_changelog(spark: SparkSession, tables_dir: str, target: str | None = None,
-                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-event state stream until the log is drained; returns the
-    appended change rows."""
-    output, checkpoint = output_dirs(spark, "changelog_stream", target)
-    start_changelog_stream(
-        spark, source or table_path(tables_dir, "signal_log"), output, checkpoint, max_files_per_trigger
-    ).awaitTermination()
-    return spark.read.parquet(output)
+def stream_publish_state(
+    spark: SparkSession, tables_dir: str, target: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Publish each change of a device's state as a keyed JSON record while
+    the log streams in, until it is drained."""
+    return read_published(spark, _drain(spark, tables_dir, target, source, max_files_per_trigger, publish=True))

@@ -7,7 +7,6 @@ readers take once, so a replayed micro-batch adds nothing.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +122,7 @@ def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str
     return keyed.read_deltas(spark, root, keyed.RECORD_SCHEMA, "topic").drop("batch_id")
 
 
-def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: str | None = None,
-                   timeout_s: float = 600.0) -> DataFrame:
+def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: str | None = None) -> DataFrame:
     """Peek at a live stream: collect ``n`` normalized records as they come
     and stop the query as soon as it has them (or the input is drained)."""
     name = f"preview_{uuid.uuid4().hex[:12]}"
@@ -136,14 +134,13 @@ def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: st
         codec.normalize(events).limit(n).writeStream.format("memory").queryName(name)
         .outputMode("append").trigger(availableNow=True).start()
     )
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         if spark.table(name).count() >= n:
             query.stop()
             break
         query.awaitTermination(0.5)
-    if query.isActive:
-        query.stop()
+    if query.exception():
+        raise query.exception()
     return spark.table(name)
 
 

@@ -4,10 +4,14 @@ The payloads here are made up for the tests, including the deliberately
 broken ones.
 """
 
+import json
+
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import codec
-from tests.helpers import log_of, rows_of
+from fleetpulse.plans.state import lookup_state_from_log
+from fleetpulse.sources.log import ENVELOPE_SCHEMA
+from tests.helpers import log_of, rows_of, ts
 
 T0 = "2026-03-02T00:00:01.000Z"
 
@@ -77,3 +81,22 @@ def test_odd_tables_split_cleanly(spark, data_dir):
     assert good_ids.count() + bad_ids.count() == records
     assert good_ids.join(bad_ids, ["partition", "offset"]).count() == 0
     assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_only_one_complete_json_object_with_plain_numbers_is_decoded(spark):
+    """Values made up for the test."""
+    good = ['{"did":"1"}', ' {"did":"1","float_value":"-1.5e3"} ', '{"did":"1","timestamp":"5"}']
+    bad = ["{'did':'1'}", '{"did":"1"}{"did":"2"}', '{"did":"1"} xx}', "null", "42", "[{}]", '{"did":"1"},"a":{"b":1}x']
+    bad += [f'{{"did":"1","float_value":"{text}"}}' for text in ("12d", "12.5f", "0x1p3")]
+    log = log_of(spark, [("1", value, 0, i, "2026-03-05T10:00:00Z") for i, value in enumerate(good + bad)])
+    assert sorted(r.offset for r in codec.decode(log).collect()) == [0, 1, 2]
+    assert codec.quarantine(log).count() == len(bad)
+
+
+def test_a_device_with_escaped_characters_is_looked_up(spark, scratch):
+    dids = ["a/b", 'q"q', "s\\s", "plain"]
+    values = [json.dumps({"did": did, "name": "speed", "int_value": "7"}).replace("/", "\\/") for did in dids]
+    rows = [(did, value, 0, i, ts("2026-03-05T10:00:00Z")) for i, (did, value) in enumerate(zip(dids, values))]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/signal_log.parquet")
+    for did in dids:
+        assert [r.did for r in lookup_state_from_log(spark, scratch, did).collect()] == [did]

@@ -1,6 +1,7 @@
 """Streaming jobs over a log split into several files equal the batch jobs,
 for any split, across a restart, and when a batch is written twice."""
 
+import json
 import os
 
 import pytest
@@ -69,12 +70,35 @@ def test_state_stream_equals_replace_and_survives_restart(spark, tables, scratch
     assert first.count() <= final.count()
 
 
-def test_changelog_stream_carries_state_across_batches(spark, tables, scratch):
-    land(spark, tables, f"{scratch}/in", 5)
-    changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
-    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), ARRIVAL)
-    assert rows_of(got) == rows_of(expected)
+def _land_by_partition(spark, tables, folder):
+    """One file for each log partition, newest events of the first one last."""
+    log = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{tables}/signal_log.parquet")
+    for number in (0, 1, 2):
+        log.where(F.col("partition") % 3 == number).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("order", [ARRIVAL, EVENT_TIME])
+@pytest.mark.parametrize("split", ["in order", "reversed", "by partition"])
+def test_changelog_stream_equals_the_batch_job_for_any_split(spark, tables, scratch, order, split):
+    if split == "by partition":
+        _land_by_partition(spark, tables, f"{scratch}/in")
+    else:
+        land(spark, tables, f"{scratch}/in", 3, reverse=split == "reversed")
+    args = (spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1, order)
+    changelog.start_changelog_stream(*args).awaitTermination()
+    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), order)
+    assert rows_of(changelog.read_changes(spark, f"{scratch}/out")) == rows_of(expected)
+
+
+def test_last_published_record_of_a_device_is_its_current_state(spark, tables, scratch):
+    land(spark, tables, f"{scratch}/in", 2, reverse=True)
+    got = changelog.stream_publish_state(spark, tables, f"{scratch}/out", f"{scratch}/in", 1)
+    assert sorted(r.key for r in got.collect()) == sorted(r.key for r in state_jobs.publish_state_changelog(spark, tables).collect())
+    # The newer half came first, so the second batch publishes it anew.
+    last = keyed.read_deltas(spark, f"{scratch}/out", keyed.RECORD_SCHEMA, changelog.TOPIC, after=0)
+    ordered = {r.key: json.loads(r.value) for r in last.coalesce(1).collect()}
+    current = {r.did: r.asDict() for r in state_jobs.state_batch_build(spark, tables).collect()}
+    assert ordered and all(state == current[key] for key, state in ordered.items())
 
 
 def test_normalize_stream_drops_copies_across_batches(spark, tables, scratch):
@@ -122,16 +146,6 @@ def test_state_snapshot_then_more_batches(spark, tables, scratch):
     assert rows_of(keyed.read_state_table(spark, f"{scratch}/t", base)) == before
 
 
-def test_event_time_changelog_stream_carries_state_across_batches(spark, tables, scratch):
-    land(spark, tables, f"{scratch}/in", 5)
-    changelog.start_changelog_stream_event_time(
-        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1
-    ).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
-    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), EVENT_TIME)
-    assert rows_of(got) == rows_of(expected)
-
-
 def test_streams_that_compact_themselves_end_as_one_run(spark, tables, scratch):
     land(spark, tables, f"{scratch}/in", 5)
     base_h = f"{tables}/history_store.parquet"
