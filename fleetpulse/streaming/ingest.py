@@ -62,6 +62,8 @@ def start_history_stream(
     stored collection ``base``) is folded into a new snapshot, so reads stay
     one snapshot plus a few batches.
     """
+    if compact_every and base is None:
+        raise ValueError("compact_every needs the stored collection as base: snapshots replace it for readers")
     stream = read_log_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +103,8 @@ def start_state_stream(
     With ``compact_every``, every that many batches the table (on top of the
     stored collection ``base``) is folded into a new snapshot.
     """
+    if compact_every and base is None:
+        raise ValueError("compact_every needs the stored collection as base: snapshots replace it for readers")
     use_rocksdb_state(spark)
     events = codec.decode(read_log_stream(spark, source, max_files_per_trigger))
     states = latest_state(events, order).select(
