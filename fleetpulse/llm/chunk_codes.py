@@ -18,11 +18,13 @@ KNOWN_CHUNKS = 150_000
 
 class ChunkCodes:
     """Token ids of texts, from a function that encodes a list of distinct
-    chunks.  ``special`` are strings whose every occurrence is one chunk."""
+    chunks.  ``special`` are strings whose every occurrence is one chunk.  Once
+    more than ``known`` chunks are remembered, all are forgotten."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list], special: Iterable[str]):
+    def __init__(self, encode_chunks: Callable[[list[str]], list], special: Iterable[str], known: int = KNOWN_CHUNKS):
         self.encode_chunks = encode_chunks
         self.special = tuple(special)
+        self.known = known
         self._forget()
 
     def _forget(self) -> None:
@@ -39,7 +41,7 @@ class ChunkCodes:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
         split = [self._chunks(text or "") for text in texts]
-        if len(self.places) > KNOWN_CHUNKS:
+        if len(self.places) > self.known:
             self._forget()
         new = list(set(chain.from_iterable(split)).difference(self.places))
         if new:

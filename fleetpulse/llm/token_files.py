@@ -25,8 +25,8 @@ from fleetpulse.llm.chunk_codes import ChunkCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 END_OF_DOCUMENT = 1
-# Encoded words that a worker remembers between batches.
-KNOWN_WORDS = 300_000
+# Chunks of text that a worker remembers between batches.
+KNOWN_CHUNKS = 400_000
 _PLAIN_COLUMNS = ("doc_id", "start_in_part", "n_tokens", "part")
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -40,22 +40,17 @@ LAYOUT = {
 @lru_cache(maxsize=2)
 def _codes(path: str) -> ChunkCodes:
     """The tokenizer of a file, loaded once in each worker."""
+    # Spark already runs a worker on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    normalize, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-    tokenize = tokenizer.model.tokenize
-    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-    @lru_cache(maxsize=KNOWN_WORDS)
-    def encode_word(word: str) -> tuple[int, ...]:
-        return tuple([token.id for token in tokenize(word)])
+    def encode(chunks: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def encode(chunk: str) -> tuple[int, ...]:
-        if chunk in special:
-            return (special[chunk],)
-        words = cut(normalize(chunk)) if chunk else ()
-        return encode_word(words[0][0]) if len(words) == 1 else sum([encode_word(word) for word, _ in words], ())
-
-    return ChunkCodes(lambda chunks: list(map(encode, chunks)), special)
+    return ChunkCodes(encode, special, KNOWN_CHUNKS)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_DOCUMENT) -> None:
