@@ -66,6 +66,9 @@ HISTORY_KEY = ("did", "sensor_name", "timestamp")
 # Columns of a device's latest-state row, keyed by did.
 STATE_COLUMNS = ("did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time")
 
+# Partitions of a keyed output that a stream writes.
+TOPIC_PARTITIONS = 64
+
 # Retry policy of the state sink: attempts and pause between them.
 STATE_WRITE_RETRIES = 5
 STATE_WRITE_DELAY_MS = 750

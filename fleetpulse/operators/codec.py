@@ -23,19 +23,29 @@ _CORRUPT = "_corrupt_record"
 
 _END = "end of the record"
 
-# Each value is parsed as a field of a larger object that closes with a field of
-# its own.  Only a complete, valid value leaves that object valid.  Payload
-# fields are read as text.
-_TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField("payload", T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS])),
-        T.StructField(_END, T.IntegerType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
+def _with_fields(records: DataFrame, names: Sequence[str], kind: T.DataType) -> DataFrame:
+    """Records with the named fields of their JSON value, all read as one type,
+    and ``_valid``: whether the value is one complete JSON object.
+
+    Each value is parsed as a field of a larger object that closes with a field
+    of its own.  Only a complete, valid value leaves that object valid.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("payload", T.StructType([T.StructField(name, kind) for name in names])),
+            T.StructField(_END, T.IntegerType()),
+            T.StructField(_CORRUPT, T.StringType()),
+        ]
+    )
+    whole = F.concat(F.lit('{"payload":'), "value", F.lit(f',"{_END}":1}}'))
+    parsed = records.select("*", F.inline_outer(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))))
+    valid = F.col(_CORRUPT).isNull() & F.col("payload").isNotNull() & (F.coalesce(_END, F.lit(0)) == 1)
+    return parsed.select(*records.columns, "payload.*", valid.alias("_valid"))
+
+
 def parse(log: DataFrame) -> DataFrame:
     """Parse each envelope's value once and attach the decode verdict.
 
@@ -44,10 +54,7 @@ def parse(log: DataFrame) -> DataFrame:
     its fields cannot be pushed beneath; otherwise the optimizer would copy
     the JSON parse into every condition that reads a field.
     """
-    whole = F.concat(F.lit('{"payload":'), "value", F.lit(f',"{_END}":1}}'))
-    parsed = log.select("*", F.inline_outer(F.array(F.from_json(whole, _TEXT_SCHEMA, _PARSE_OPTIONS))))
-    valid = F.col(_CORRUPT).isNull() & F.col("payload").isNotNull() & (F.coalesce(_END, F.lit(0)) == 1)
-    parsed = parsed.select(*log.columns, "payload.*", valid.alias("_valid"))
+    parsed = _with_fields(log, RAW_FIELDS, T.StringType())
     ts_text = F.col("timestamp")
     fv_text = F.col("float_value")
     value = F.col("value")
@@ -142,6 +149,15 @@ def json_object(fields: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def by_device(records: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Lay records out as on a topic: those of one key in one partition, in
+    arrival order.  Records without a key are spread over all partitions.  With
+    a fixed number of partitions a key has the same one in every write."""
+    spread = F.when(F.col(key).isNull(), F.xxhash64("partition", "offset"))
+    counts = [partitions] if partitions else []
+    return records.repartition(*counts, key, spread).sortWithinPartitions(key, "record_ts", "partition", "offset")
+
+
 def publish_normalized(normalized: DataFrame) -> DataFrame:
     """Keyed records of normalized events: device id as key, the history
     document as JSON value."""
@@ -234,17 +250,14 @@ STATE_DOCUMENT_FIELDS = (
 def read_documents(records: DataFrame, fields=STATE_DOCUMENT_FIELDS) -> DataFrame:
     """Read JSON values without a declared schema, picking fields by name.
 
-    Values are parsed to VARIANT; a field that is missing, null or not
-    convertible to its type reads as null.  Records whose value is not a
-    JSON object give no row.
+    Fields are parsed to VARIANT; one that is missing, null or not convertible
+    to its type reads as null, and of a repeated one the last counts.  Records
+    whose value is not one complete JSON object give no row.
     """
-    v = F.try_parse_json(F.col("value"))
-    parsed = records.withColumn("doc", v).where(
-        F.col("doc").isNotNull() & F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$")
-    )
-    return parsed.select(
+    parsed = _with_fields(records.select("key", "partition", "offset", "value"), [name for name, _ in fields], T.VariantType())
+    return parsed.where("_valid").select(
         "key",
         "partition",
         "offset",
-        *[F.try_variant_get(F.col("doc"), f"$.{name}", typ).alias(name) for name, typ in fields],
+        *[F.try_variant_get(F.col(name), "$", typ).alias(name) for name, typ in fields],
     )

@@ -279,8 +279,6 @@ def publish_state_changelog(spark: SparkSession, tables_dir: str, target: str |
     key, the whole state row as value, grouped by device in arrival order."""
     target = target or new_output_dir(spark, "state_topic")
     log = signal_log(spark, tables_dir)
-    changes = state_changelog(codec.decode(log), ARRIVAL, widths=busy_device_widths(spark, tables_dir))
-    records = codec.publish_state(changes, keep=["ingestion_time"])
-    ordered = records.repartition("key").sortWithinPartitions("key", "ingestion_time", "partition", "offset")
-    return spark.read.parquet(write_records(ordered.drop("ingestion_time"), f"{target}/topic"))
-
+    changes = state_changelog(codec.decode(log), ARRIVAL, widths=busy_device_widths(spark, tables_dir), keep=["record_ts"])
+    ordered = codec.by_device(codec.publish_state(changes, keep=["record_ts"]), "key")
+    return spark.read.parquet(write_records(ordered.drop("record_ts"), f"{target}/topic"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.config import new_output_dir, table_path
+from fleetpulse.config import TOPIC_PARTITIONS, new_output_dir, table_path
 from fleetpulse.operators import codec
 from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.sources.log import read_log_stream
@@ -51,15 +51,14 @@ def start_changelog_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keyed.write_delta(codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS)
+        number = keyed.write_delta(codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS)
         schema = T.StructType.fromDDL(_EVENT_SCHEMA)
-        known = keyed.read_deltas(session, target, schema, EVENTS, until=batch_id)
-        since = known.where(F.col("batch_id") == batch_id).groupBy("did").agg(F.min("record_ts").alias("since"))
+        known = keyed.read_deltas(session, target, schema, EVENTS, until=number)
+        since = known.where(F.col("batch_id") == number).groupBy("did").agg(F.min("record_ts").alias("since"))
         changes = state_changelog(known.drop("batch_id").join(since, "did"), order, keep=["record_ts", "since"])
         changes = changes.where("record_ts >= since").drop("since")
         if publish:
-            records = codec.publish_state(changes, keep=["record_ts"])
-            ordered = records.repartition("key").sortWithinPartitions("key", "record_ts", "partition", "offset")
+            ordered = codec.by_device(codec.publish_state(changes, keep=["record_ts"]), "key", TOPIC_PARTITIONS)
             keyed.write_delta(ordered.drop("record_ts"), target, batch_id, TOPIC)
         else:
             keyed.write_delta(changes.drop("record_ts"), target, batch_id, CHANGES)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.config import new_output_dir, table_path
+from fleetpulse.config import TOPIC_PARTITIONS, new_output_dir, table_path
 from fleetpulse.operators import codec
 from fleetpulse.operators.compaction import newest_versions, parse_versions
 from fleetpulse.sources.log import read_log_stream
@@ -94,11 +94,12 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, target: str | None =
 
 def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str | None = None,
                               source: str | None = None, max_files_per_trigger: int | None = None,
-                              topic_partitions: int | None = None) -> DataFrame:
+                              topic_partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Publish every normalized event as a keyed JSON record.
 
-    Each micro-batch is hash-partitioned by key and sorted by arrival within
-    each output file, so one key's records stay in one partition, in order.
+    Each micro-batch is hash-partitioned by key into ``topic_partitions`` files
+    and sorted by arrival within each, so a key's records have the same file
+    number in every batch, in order.
     """
     root = target or new_output_dir(spark, "normalized_topic_stream")
     use_rocksdb_state(spark)
@@ -108,8 +109,7 @@ def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str
     normalized = codec.normalize(events)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        by_key = batch.repartition(topic_partitions, "did_key") if topic_partitions else batch.repartition("did_key")
-        ordered = by_key.sortWithinPartitions("did_key", "record_ts", "partition", "offset")
+        ordered = codec.by_device(batch, "did_key", topic_partitions)
         keyed.write_delta(codec.publish_normalized(ordered), root, batch_id, "topic")
 
     (

@@ -1,10 +1,12 @@
 """Keyed tables kept up to date by streaming jobs, on plain Parquet.
 
 Parquet has no MERGE, so a streaming sink writes each micro-batch's rows as
-a new version below ``<table>/deltas/batch_id=<n>``.  Readers take the
-newest committed version of every batch; a batch replayed after a failure
-writes the same rows again, so reading it once or twice gives the same
-table.  Readers fold the stored base and all batches by key in one
+a new version of a folder below ``<table>/deltas``.  The folder's name holds
+the batch's number in the table, the stream and the stream's own batch id: a
+batch replayed after a failure finds its folder again, while a stream with
+another checkpoint goes on counting and hides nothing.  Readers take the
+newest committed version of every batch, so reading a replayed one gives the
+same table.  Readers fold the stored base and all batches by key in one
 aggregation; write cost follows the batch, not the table, and nothing is
 ever deleted.
 """
@@ -49,14 +51,37 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, retry: bool = False) -> None:
-    """Write one micro-batch's rows as a new version of that batch; a
-    replayed batch adds an identical version, which readers take once."""
-    base = f"{table.rstrip('/')}/{part}/batch_id={batch_id}"
+_FOLDER = "batch_id="
+# Set by Spark on the thread that runs a streaming query; lives in its checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
+
+def _number(folder: str) -> int:
+    """A batch's number in its table, from the folder's name."""
+    return int(folder.removeprefix(_FOLDER).split("-", 1)[0])
+
+
+def _batch_folders(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in subfolders(spark, root) if name.startswith(_FOLDER)]
+
+
+def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, retry: bool = False) -> int:
+    """Write one micro-batch's rows as a new version of that batch and return
+    its number in the table.  A replayed batch adds an identical version, which
+    readers take once; batches of another stream get numbers of their own."""
+    spark = df.sparkSession
+    root = f"{table.rstrip('/')}/{part}"
+    mark = f"-{spark.sparkContext.getLocalProperty(_STREAM_ID) or 'batch'}-{batch_id}"
+    folders = _batch_folders(spark, root)
+    number = next((_number(name) for name in folders if name.endswith(mark)), None)
+    if number is None:
+        number = max(map(_number, folders), default=-1) + 1
+    base = f"{root}/{_FOLDER}{number}{mark}"
     if retry:
         with_retries(lambda: write_version(df, base))
     else:
         write_version(df, base)
+    return number
 
 
 def read_deltas(
@@ -67,16 +92,15 @@ def read_deltas(
     after: int | None = None,
     until: int | None = None,
 ) -> DataFrame:
-    """The committed rows of the micro-batches of a table, with their batch
-    id: the newest committed version of each batch folder.  ``after`` and
-    ``until`` bound the batch ids; folders outside are not even listed."""
+    """The committed rows of the micro-batches of a table, with their number
+    as ``batch_id``: the newest committed version of each batch folder.
+    ``after`` and ``until`` bound the numbers; folders outside are not even
+    listed."""
     root = f"{table.rstrip('/')}/{part}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     paths = []
-    for name in subfolders(spark, root):
-        if not name.startswith("batch_id="):
-            continue
-        batch = int(name.split("=", 1)[1])
+    for name in _batch_folders(spark, root):
+        batch = _number(name)
         if (after is not None and batch <= after) or (until is not None and batch > until):
             continue
         newest = current_version(spark, f"{root}/{name}")
@@ -84,19 +108,19 @@ def read_deltas(
             paths.append(newest)
     if not paths:
         return spark.createDataFrame([], full)
-    versioned = T.StructType(list(full.fields) + [T.StructField("v", T.StringType())])
-    rows = spark.read.schema(versioned).option("basePath", root).parquet(*paths)
-    return rows.select(*full.fieldNames())
+    folders = [T.StructField("batch_id", T.StringType()), T.StructField("v", T.StringType())]
+    rows = spark.read.schema(T.StructType(list(schema.fields) + folders)).option("basePath", root).parquet(*paths)
+    number = F.substring_index("batch_id", "-", 1).cast("long")
+    return rows.select(*schema.fieldNames(), number.alias("batch_id"))
 
 
 def last_batch(spark: SparkSession, table: str, part: str = DELTAS) -> int:
-    """The highest batch id with a committed version, from folder names
-    alone; -1 when the table has none."""
+    """The highest number of a batch with a committed version, from folder
+    names alone; -1 when the table has none."""
     root = f"{table.rstrip('/')}/{part}"
-    ids = [int(n.split("=", 1)[1]) for n in subfolders(spark, root) if n.startswith("batch_id=")]
-    for batch in sorted(ids, reverse=True):
-        if current_version(spark, f"{root}/batch_id={batch}") is not None:
-            return batch
+    for name in sorted(_batch_folders(spark, root), key=_number, reverse=True):
+        if current_version(spark, f"{root}/{name}") is not None:
+            return _number(name)
     return -1
 
 

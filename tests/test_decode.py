@@ -100,3 +100,23 @@ def test_a_device_with_escaped_characters_is_looked_up(spark, scratch):
     spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/signal_log.parquet")
     for did in dids:
         assert [r.did for r in lookup_state_from_log(spark, scratch, did).collect()] == [did]
+
+
+def test_documents_are_complete_objects(spark):
+    """Texts made up for the test: whole objects give a row, anything else none."""
+    texts = {
+        1: '{"did":"a","soc":5,"odo":1.5}',
+        2: '{"did":"a","did":"b","soc":"7"}',
+        3: ' {"did":null,"soc":"x","more":[1,{"did":"c"}]} ',
+        4: '{"did":"a"} xx}',
+        5: '{"did":"a"}{"did":"b"}',
+        6: "{'did':'a'}",
+        7: "[1]",
+        8: "null",
+        9: "",
+        10: None,
+        11: "{}",
+    }
+    records = spark.createDataFrame([("k", text, 0, n) for n, text in texts.items()], "key string, value string, partition int, offset long")
+    got = {r.offset: (r.did, r.soc, r.odo) for r in codec.read_documents(records).collect()}
+    assert got == {1: ("a", 5, 1.5), 2: ("b", 7, None), 3: (None, None, None), 11: (None, None, None)}

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from fleetpulse.config import HISTORY_COLUMNS
 from fleetpulse.operators import codec
 from fleetpulse.plans import events, readings, state, stored
+from fleetpulse.sources.log import envelope
 from fleetpulse.streaming import events as stream_events
 
 
@@ -42,9 +43,32 @@ def test_published_normalized_events_parse_back(spark, tables):
 
 
 def test_published_records_of_a_key_share_one_file_in_arrival_order(spark, tables):
-    published = events.publish_normalized_topic(spark, tables).withColumn("file", F.input_file_name())
-    per_key = published.groupBy("key").agg(F.countDistinct("file").alias("files"))
-    assert per_key.where("files > 1").count() == 0
+    published = events.publish_normalized_topic(spark, tables).select("*", "_metadata.file_name")
+    files, arrived = {}, {}
+    times = {(r.partition, r.offset): r.record_ts for r in events.normalize_events(spark, tables).collect()}
+    for r in published.collect():
+        files.setdefault(r.key, set()).add(r.file_name)
+        arrived.setdefault(r.key, []).append((times[r.partition, r.offset], r.partition, r.offset))
+    # Records without a key have no order to keep and may go anywhere.
+    files.pop(None), arrived.pop(None)
+    assert all(len(found) == 1 for found in files.values())
+    assert all(found == sorted(found) for found in arrived.values())
+
+
+def test_streamed_records_of_a_key_keep_their_file_number(spark, tables, scratch):
+    log = spark.read.parquet(f"{tables}/signal_log.parquet").limit(3000)
+    for half in log.randomSplit([0.5, 0.5], seed=1):
+        half.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    got = stream_events.stream_publish_normalized(spark, tables, f"{scratch}/out", f"{scratch}/in", 1, topic_partitions=5)
+    rows = got.select("key", "partition", "offset", F.substring("_metadata.file_name", 1, 10).alias("file"), "_metadata.file_path").collect()
+    expected = codec.decode(envelope(log)).dropDuplicates(["partition", "offset"])
+    assert len(rows) == expected.count() == len({(r.partition, r.offset) for r in rows})
+    files = {}
+    for r in rows:
+        files.setdefault(r.key, set()).add(r.file)
+    assert len(files.pop(None)) > 1  # records without a key are spread
+    assert len({r.file_path.split("/v=")[0] for r in rows}) == 2
+    assert all(len(found) == 1 for found in files.values())
 
 
 def test_published_state_changes_parse_back(spark, tables):

@@ -121,6 +121,22 @@ def test_writing_a_batch_twice_adds_nothing(spark, tables, scratch):
     assert rows_of(keyed.read_history_table(spark, f"{scratch}/t", None)) == once
 
 
+def test_a_second_checkpoint_adds_to_the_table(spark, tables, scratch):
+    """Two logs streamed into one table by consumers of their own, with a
+    snapshot in between, end as one run over both."""
+    log = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{tables}/signal_log.parquet")
+    log.where("partition < 6").coalesce(1).write.parquet(f"{scratch}/in_1")
+    log.where("partition >= 6").coalesce(1).write.parquet(f"{scratch}/in_2")
+    base = f"{tables}/history_store.parquet"
+    expected = rows_of(history_jobs.history_merge_into_store(spark, tables))
+    for table, compact in ((f"{scratch}/t", False), (f"{scratch}/compacted", True)):
+        for n in (1, 2):
+            ingest.start_history_stream(spark, f"{scratch}/in_{n}", table, f"{table}/checkpoint_{n}").awaitTermination()
+            if compact:
+                keyed.compact_history_table(spark, table, base)
+        assert rows_of(keyed.read_history_table(spark, table, base)) == expected
+
+
 @pytest.mark.parametrize("keep", ["last", "first"])
 def test_history_snapshot_then_more_batches(spark, tables, scratch, keep):
     """Compacting midway, then streaming older deliveries, ends as one run."""
