@@ -117,7 +117,7 @@ def silent_signals(events: DataFrame, threshold_ms: int, signals=None) -> DataFr
     the audit shuffles once, with partial aggregation before the shuffle.
     """
     signals = signals or SIGNALS
-    rows = with_event_ts(with_readings(events.where(F.col("did").isNotNull())))
+    rows = with_event_ts(with_readings(events.where(F.col("did").isNotNull()), signals=signals))
     per_device = rows.groupBy("did").agg(
         F.max("event_ts").alias("device_last_ts"),
         *[F.max(F.when(F.col(s.column).isNotNull(), F.col("event_ts"))).alias(s.column) for s in signals],

@@ -169,16 +169,14 @@ def publish_normalized(normalized: DataFrame) -> DataFrame:
     )
 
 
-def publish_state(states: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def publish_state(states: DataFrame, keep: Sequence[str] = (), signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Keyed records of state rows: device id as key, the whole row as JSON.
 
     ``keep`` names extra columns to carry along, e.g. for ordering a write.
     """
     return states.select(
         F.col("did").alias("key"),
-        json_object(["did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time"]).alias(
-            "value"
-        ),
+        json_object(["did", "eventTime", *[s.column for s in signals], "ingestion_time"]).alias("value"),
         "partition",
         "offset",
         *keep,

@@ -151,57 +151,49 @@ def latest_by_signal(
     )
 
 
-# Busy devices get chunks holding about this many records each.
+# Busy periods of a device get chunks holding about this many records each.
 DEFAULT_CHUNK_ROWS = 1_000_000
+# At most this many periods get chunks of their own; the table of their widths
+# is sent to every task.
+MAX_WIDTHS = 200_000
 
 
-def time_chunk(ts: Column, chunk_seconds: int, width_us: Column | None = None) -> Column:
-    """Index of the slice of time an instant falls in: ``width_us``
-    microseconds wide where given, else ``chunk_seconds``."""
-    width = F.lit(chunk_seconds * 1_000_000)
-    if width_us is not None:
-        width = F.coalesce(width_us, width)
-    return F.floor(F.unix_micros(ts) / width).cast("long")
+def _period(ts: Column, chunk_seconds: int) -> Column:
+    """Start of the period of ``chunk_seconds`` an instant falls in, in microseconds."""
+    return F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(chunk_seconds * 1_000_000))
 
 
-def chunk_widths(log: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Chunk widths for busy devices: about ``chunk_rows`` records per chunk.
+def chunk_widths(
+    log: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Chunk widths for the periods in which a device has too many records for
+    one chunk: about ``chunk_rows`` records each, more if the log is so large
+    that there would be over ``MAX_WIDTHS`` such periods.
 
-    Devices are counted by the envelope key, which needs no JSON parse and
-    is normally the device id.  Only keys with more than ``chunk_rows``
-    records are returned, so the result has at most (log rows / chunk_rows)
-    rows and can be broadcast.  A device whose records lack keys keeps the
-    default width: results stay exact, only the balance differs.
+    Records are counted by the envelope key, which needs no JSON parse and is
+    normally the device id.  A device whose records lack keys keeps whole
+    periods: results stay exact, only the balance differs.
     """
-    per_key = log.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros("record_ts")).alias("first_us"),
-        F.max(F.unix_micros("record_ts")).alias("last_us"),
-    )
-    busy = per_key.where(F.col("n") > chunk_rows)
-    span = F.col("last_us") - F.col("first_us") + F.lit(1)
-    width = F.greatest(F.lit(1_000_000), F.floor(span * F.lit(chunk_rows) / F.col("n")).cast("long"))
-    return busy.select(F.col("key").alias("did"), width.alias("width_us"))
-
-
-# Widths tables up to this many devices are shipped to every task.
-BROADCAST_WIDTHS_LIMIT = 200_000
+    chunk_rows = max(chunk_rows, -(-log.count() // MAX_WIDTHS))
+    period = _period(F.col("record_ts"), chunk_seconds).alias("_period")
+    counted = log.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("did"), period).agg(F.count("*").alias("n"))
+    width = F.greatest(F.lit(1), F.floor(F.lit(chunk_seconds * 1_000_000) * F.lit(chunk_rows) / F.col("n"))).cast("long")
+    return counted.where(F.col("n") > chunk_rows).select("did", "_period", width.alias("width_us"))
 
 
 def with_chunks(rows: DataFrame, chunk_seconds: int, widths: DataFrame | None) -> DataFrame:
-    """Add ``_chunk``, the time slice of each row's record time; devices
-    listed in ``widths`` (see ``chunk_widths``) get their own width.
-
-    The widths table is counted first: up to ``BROADCAST_WIDTHS_LIMIT``
-    rows it is broadcast, beyond that it is joined by a shuffle, where
-    adaptive execution splits the partitions of busy devices.
-    """
+    """Add ``_chunk``, the start of each row's slice of record time: a period of
+    ``chunk_seconds``, or a part of it where ``widths`` (see ``chunk_widths``)
+    says so."""
     if widths is None:
-        return rows.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds))
-    small = widths.count() <= BROADCAST_WIDTHS_LIMIT
-    joined = rows.join(F.broadcast(widths) if small else widths, "did", "left")
-    return joined.withColumn("_chunk", time_chunk(F.col("record_ts"), chunk_seconds, F.col("width_us"))).drop(
-        "width_us"
+        return rows.withColumn("_chunk", _period(F.col("record_ts"), chunk_seconds))
+    into = F.unix_micros("record_ts") - F.col("_period")
+    part = F.coalesce(into - F.pmod(into, F.col("width_us")), F.lit(0))
+    return (
+        rows.withColumn("_period", _period(F.col("record_ts"), chunk_seconds))
+        .join(F.broadcast(widths), ["did", "_period"], "left")
+        .withColumn("_chunk", F.col("_period") + part)
+        .drop("_period", "width_us")
     )
 
 

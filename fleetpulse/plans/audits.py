@@ -14,7 +14,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str, chunk_seconds: int =
     """Events that arrived after a newer event (by event time) of the same
     device and signal, with how far behind they were."""
     log = signal_log(spark, tables_dir)
-    return audits.late_events(codec.decode(log), chunk_seconds, busy_device_widths(spark, tables_dir))
+    return audits.late_events(codec.decode(log), chunk_seconds, busy_device_widths(spark, tables_dir, chunk_seconds))
 
 
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import table_path
-from fleetpulse.operators.state import chunk_widths
+from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS, chunk_widths
 from fleetpulse.sources.log import read_history, read_log, read_readings, read_state
 
 
@@ -48,7 +48,9 @@ def device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, table_path(tables_dir, "device_readings"))
 
 
-def busy_device_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change-log chunk widths of busy devices, counted from the key and
-    record time columns of the plain scan: no JSON parse, no shuffle."""
-    return chunk_widths(signal_log(spark, tables_dir, spread=False))
+def busy_device_widths(
+    spark: SparkSession, tables_dir: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Change-log chunk widths of busy devices by period, counted from the key and
+    record time columns of the plain scan: no JSON parse."""
+    return chunk_widths(signal_log(spark, tables_dir, spread=False), chunk_seconds=chunk_seconds)

@@ -4,11 +4,12 @@ that holds one row per device with the latest value of each signal."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import SIGNALS, new_output_dir
+from fleetpulse.config import SIGNALS, Signal, new_output_dir
 from fleetpulse.functions.time import iso_instant, iso_millis, millis_instant
 from fleetpulse.operators import codec
 from fleetpulse.operators.state import (
@@ -62,13 +63,16 @@ def state_batch_build_event_time(spark: SparkSession, tables_dir: str, target: s
     return _write_state(spark, latest_state(_decoded(spark, tables_dir), EVENT_TIME), target, "state_event_time")
 
 
-def state_replay_backfill(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def state_replay_backfill(
+    spark: SparkSession, tables_dir: str, target: str | None = None, signals: Sequence[Signal] = SIGNALS
+) -> DataFrame:
     """Rebuild the state from the earliest retained record of every log
-    partition into a new target; an existing target is never touched."""
+    partition into a new target; an existing target is never touched.  To
+    follow other ``signals``, rebuild with the new list."""
     target = target or new_output_dir(spark, "state_backfill")
     if current_version(spark, f"{target}/state") is not None:
         raise FileExistsError(f"{target}/state holds a table; a backfill writes a new target")
-    return write_table(latest_state(_decoded(spark, tables_dir), ARRIVAL), f"{target}/state")
+    return write_table(latest_state(_decoded(spark, tables_dir), ARRIVAL, signals=signals), f"{target}/state")
 
 
 def lookup_state_from_log(spark: SparkSession, tables_dir: str, did: str = "7781") -> DataFrame:
@@ -260,7 +264,7 @@ def state_changelog_batch(spark: SparkSession, tables_dir: str, chunk_seconds: i
     """The device's state after each of its events in arrival order, other
     signals carried forward: the change stream of the state table."""
     log = signal_log(spark, tables_dir)
-    widths = busy_device_widths(spark, tables_dir)
+    widths = busy_device_widths(spark, tables_dir, chunk_seconds)
     return state_changelog(codec.decode(log), ARRIVAL, chunk_seconds=chunk_seconds, widths=widths)
 
 
@@ -270,7 +274,7 @@ def state_changelog_event_time(
     """The device's state after each event, where arrival decides which
     events are included and event time decides which reading wins."""
     log = signal_log(spark, tables_dir)
-    widths = busy_device_widths(spark, tables_dir)
+    widths = busy_device_widths(spark, tables_dir, chunk_seconds)
     return state_changelog(codec.decode(log), EVENT_TIME, chunk_seconds=chunk_seconds, widths=widths)
 
 

@@ -9,12 +9,14 @@ are written again; readers take the newest version of each.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.config import TOPIC_PARTITIONS, new_output_dir, table_path
+from fleetpulse.config import SIGNALS, TOPIC_PARTITIONS, Signal, new_output_dir, table_path
 from fleetpulse.operators import codec
 from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.sources.log import read_log_stream
@@ -25,10 +27,13 @@ _EVENT_SCHEMA = (
     "partition int, offset bigint, record_ts timestamp, did string, timestamp bigint, name string, "
     "value_type string, float_value double, string_value string, int_value string, eventTime string, receivedTime string"
 )
-_CHANGE_SCHEMA = (
-    "partition int, offset bigint, did string, eventTime string, odo double, soc int, speed int, ignition int, "
-    "ingestion_time string"
-)
+
+
+def _change_schema(signals: Sequence[Signal]) -> T.StructType:
+    readings = "".join(f"{s.column} {s.kind}, " for s in signals)
+    return T.StructType.fromDDL(
+        f"partition int, offset bigint, did string, eventTime string, {readings}ingestion_time string"
+    )
 
 
 def start_changelog_stream(
@@ -39,6 +44,7 @@ def start_changelog_stream(
     max_files_per_trigger: int | None = None,
     order: str = ARRIVAL,
     publish: bool = False,
+    signals: Sequence[Signal] = SIGNALS,
 ) -> StreamingQuery:
     """Write, for every event, its device's full state row with the other
     signals carried forward, whatever micro-batches the events come in.
@@ -55,10 +61,10 @@ def start_changelog_stream(
         schema = T.StructType.fromDDL(_EVENT_SCHEMA)
         known = keyed.read_deltas(session, target, schema, EVENTS, until=number)
         since = known.where(F.col("batch_id") == number).groupBy("did").agg(F.min("record_ts").alias("since"))
-        changes = state_changelog(known.drop("batch_id").join(since, "did"), order, keep=["record_ts", "since"])
+        changes = state_changelog(known.drop("batch_id").join(since, "did"), order, signals=signals, keep=["record_ts", "since"])
         changes = changes.where("record_ts >= since").drop("since")
         if publish:
-            ordered = codec.by_device(codec.publish_state(changes, keep=["record_ts"]), "key", TOPIC_PARTITIONS)
+            ordered = codec.by_device(codec.publish_state(changes, ["record_ts"], signals), "key", TOPIC_PARTITIONS)
             keyed.write_delta(ordered.drop("record_ts"), target, batch_id, TOPIC)
         else:
             keyed.write_delta(changes.drop("record_ts"), target, batch_id, CHANGES)
@@ -79,9 +85,9 @@ def _newest(rows: DataFrame) -> DataFrame:
     return newest.select("row.*")
 
 
-def read_changes(spark: SparkSession, target: str) -> DataFrame:
+def read_changes(spark: SparkSession, target: str, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Every device's state after each of its events so far."""
-    return _newest(keyed.read_deltas(spark, target, T.StructType.fromDDL(_CHANGE_SCHEMA), CHANGES))
+    return _newest(keyed.read_deltas(spark, target, _change_schema(signals), CHANGES))
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:

@@ -3,14 +3,16 @@
 Events are made up for the tests.
 """
 
+import dataclasses
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetpulse.config import SIGNALS
 from fleetpulse.operators import codec
-from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, latest_state, state_changelog
+from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, chunk_widths, latest_state, state_changelog, with_chunks
 from fleetpulse.sources.log import read_log
 from tests.helpers import log_of, rows_of
 
@@ -131,17 +133,33 @@ def test_last_change_of_each_device_is_its_state(spark, data_dir, order):
 
 @pytest.mark.parametrize("order", [ARRIVAL, EVENT_TIME])
 def test_busy_devices_get_narrow_chunks_without_changing_results(spark, data_dir, order):
-    from fleetpulse.operators.state import chunk_widths
-
     log = read_log(spark, f"{data_dir}/odd/signal_log.parquet")
     decoded = codec.decode(log)
-    widths = chunk_widths(log, chunk_rows=40)
+    widths = chunk_widths(log, chunk_rows=1)
     assert widths.count() > 0
     plain = rows_of(state_changelog(decoded, order))
     adaptive = rows_of(state_changelog(decoded, order, widths=widths))
     assert plain == adaptive
 
 
+def test_a_burst_after_a_long_silence_is_split_evenly(spark):
+    """One record, and a year later one every second for hours."""
+    seconds = F.when(F.col("id") == 0, F.lit(0)).otherwise(F.lit(365 * 86400) + F.col("id"))
+    log = spark.range(20_000).select(F.lit("a").alias("key"), F.lit("a").alias("did"), F.timestamp_seconds(seconds).alias("record_ts"))
+    chunks = with_chunks(log, 3600, chunk_widths(log, chunk_rows=100)).groupBy("_chunk").count()
+    assert chunks.agg(F.max("count")).first()[0] <= 110
+
+
+def test_a_new_signal_reaches_the_state_and_its_records(spark):
+    """A fifth signal, made up for the test."""
+    fuel = dataclasses.replace(SIGNALS[1], name="fuel", column="fuel")
+    event = {"did": "a", "timestamp": 1, "name": "fuel", "value_type": "1", "int_value": "42"}
+    events = codec.decode(log_of(spark, [("a", event, 0, 0, "2026-03-02T00:00:01.000Z")]))
+    assert latest_state(events, ARRIVAL, signals=(*SIGNALS, fuel)).first().fuel == 42
+    changes = state_changelog(events, ARRIVAL, signals=(*SIGNALS, fuel))
+    assert '"fuel":42' in codec.publish_state(changes, signals=(*SIGNALS, fuel)).first().value
+
+
 def test_unique_ids_may_skip_the_copy_collapse(spark, data_dir):
     log = read_log(spark, f"{data_dir}/sf0.001/signal_log.parquet").dropDuplicates(["partition", "offset"])
     decoded = codec.decode(log)
