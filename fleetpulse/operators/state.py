@@ -176,8 +176,11 @@ def chunk_widths(
     """
     chunk_rows = max(chunk_rows, -(-log.count() // MAX_WIDTHS))
     period = _period(F.col("record_ts"), chunk_seconds).alias("_period")
-    counted = log.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("did"), period).agg(F.count("*").alias("n"))
-    width = F.greatest(F.lit(1), F.floor(F.lit(chunk_seconds * 1_000_000) * F.lit(chunk_rows) / F.col("n"))).cast("long")
+    at = F.unix_micros("record_ts")
+    counted = log.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("did"), period).agg(
+        F.count("*").alias("n"), (F.max(at) - F.min(at) + 1).alias("span")
+    )
+    width = F.greatest(F.lit(1), F.floor(F.col("span") * F.lit(chunk_rows) / F.col("n"))).cast("long")
     return counted.where(F.col("n") > chunk_rows).select("did", "_period", width.alias("width_us"))
 
 
