@@ -20,8 +20,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or mostly boilerplate."""
-    return line_rules.keep_content(docs, quality_labels(spark, tables_dir))
+    """Drop documents that are short, repetitive or mostly boilerplate.  The
+    rules learn from all documents, as few bad examples are left in ``docs``."""
+    return line_rules.keep_content(docs, quality_labels(spark, tables_dir), documents(spark, tables_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -239,10 +239,14 @@ _VERDICT = (
 )
 
 
-def keep_content(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_content(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """Documents that pass the rules, unchanged, with all columns.  Null, empty
-    and very short texts fail; an empty table stays empty."""
-    verdict = line_verdict(fit_quality_lines(docs, labels))
+    and very short texts fail; an empty table stays empty.
+
+    The field is fitted on the labelled documents among ``examples`` (without
+    it, ``docs``).  Pass the unfiltered corpus if ``docs`` was filtered before.
+    """
+    verdict = line_verdict(fit_quality_lines(docs if examples is None else examples, labels))
     return docs.select(F.struct("*").alias("row"), verdict("text").alias("found")).where("found.kept").select("row.*")
 
 

@@ -4,6 +4,8 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
+from fleetpulse.llm.labelled import held_out
 from fleetpulse.llm.license_scan import TEMPLATES, scan_licenses
 from fleetpulse.llm.line_rules import N_MEASURES, LineField, judge_documents, keep_content, text_form
 from fleetpulse.llm.quality_model import N_FEATURES, RANK, FactorisationMachine, keep_good, score_documents
@@ -20,6 +22,17 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert np.mean([r["kept"] == bool(r["quality"]) for r in judged]) > 0.85
 
 
+def test_rules_judge_a_filtered_corpus_as_the_whole_one(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
+    left = labels.where((labels["quality"] == 1) | held_out(labels["doc_id"])).select("doc_id")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").join(left, "doc_id", "left_semi")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_content(spark, docs, tables).collect()}
+    judged = judge_documents(spark, tables).join(left, "doc_id", "left_semi").collect()
+    assert kept == {r["doc_id"] for r in judged if r["kept"]}
+    assert any(not r["kept"] and not r["base_failed"] for r in judged)
+
+
 def test_pairs_are_weighed_by_the_product_of_their_vectors():
     random = np.random.default_rng(1)
     model = FactorisationMachine(0.3, random.normal(size=N_FEATURES), random.normal(size=(N_FEATURES, RANK)))
