@@ -3,7 +3,8 @@
 An Aho-Corasick automaton lists every vocabulary piece that ends at each
 character of a word.  Dynamic programming then carries only the best score and
 the number of pieces so far.  Ties are decided as the tokenizers library does:
-of equally good pieces with one end, the longest wins.
+of equally good pieces with one end, the longest wins.  A character that no
+piece covers becomes its UTF-8 bytes, if the vocabulary has pieces for them.
 """
 
 from __future__ import annotations
@@ -28,9 +29,16 @@ UNKNOWN_PENALTY = 10.0
 KNOWN_WORDS = 150_000
 
 
+def has_byte_pieces(path: str) -> bool:
+    """Whether a sentencepiece file has a piece for each of the 256 bytes."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return sum(map(model.is_byte, range(model.get_piece_size()))) == 256
+
+
 def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
     """Pieces of a sentencepiece file with log probabilities by Zipf's law: the
-    piece of rank r is as likely as 1 / r."""
+    piece of rank r is as likely as 1 / r.  Byte pieces have no rank, as they never
+    match text themselves."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [
         model.id_to_piece(i)
@@ -42,9 +50,12 @@ def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
 
 
 class UnigramCounter:
-    """Token counts under a vocabulary of (piece, log probability)."""
+    """Token counts under a vocabulary of (piece, log probability).  With
+    ``byte_fallback``, an unknown character counts as its UTF-8 bytes; without
+    it, a run of them is one piece."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]):
+    def __init__(self, vocabulary: list[tuple[str, float]], byte_fallback: bool = False):
+        self.byte_fallback = byte_fallback
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
             self.automaton.add_word(piece, (len(piece), score))
@@ -55,7 +66,7 @@ class UnigramCounter:
 
     def word(self, word: str) -> tuple[int, float]:
         """Number of pieces and best score of a word that starts with its mark.
-        Characters that no piece covers are unknown; a run of them is one piece."""
+        Characters that no piece covers are unknown."""
         size = len(word)
         if self.characters.issuperset(word):
             reached, pieces = [0.0] + [-math.inf] * size, [0] * (size + 1)
@@ -82,7 +93,8 @@ class UnigramCounter:
                 end, found = next(matches, (size, None))
             if not single and (best is None or scores[at - 1] + self.unknown > best):
                 best = scores[at - 1] + self.unknown
-                counts[at] = counts[at - 1] + (not unknown_last[at - 1])
+                new = len(word[at - 1].encode()) if self.byte_fallback else not unknown_last[at - 1]
+                counts[at] = counts[at - 1] + new
                 unknown_last[at] = True
             scores[at] = best
         return counts[size], scores[size]
@@ -103,7 +115,7 @@ class UnigramCounter:
 
 @lru_cache(maxsize=2)
 def _counter(path: str) -> UnigramCounter:
-    return UnigramCounter(ranked_vocabulary(path))
+    return UnigramCounter(ranked_vocabulary(path), has_byte_pieces(path))
 
 
 def count_tokens(docs: DataFrame, path: str) -> DataFrame:

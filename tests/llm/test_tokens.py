@@ -46,15 +46,18 @@ def test_token_ids_and_files_of_odd_texts(spark, docs_of, odd_texts, scratch):
 
 def test_unigram_counts_equal_the_library_with_ties(spark, docs_of, odd_texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
-    got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs_of(odd_texts), path).collect()}
-    assert [got[i] for i in range(len(odd_texts))] == _library_counts(ranked_vocabulary(path), odd_texts)
+    texts = [*odd_texts, "a\n\nb", "ሀለሐ", "xሀ\n 😀ለy\t"]
+    got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs_of(texts), path).collect()}
+    assert [got[i] for i in range(len(texts))] == _library_counts(ranked_vocabulary(path), texts, byte_fallback=True)
+    assert got[len(odd_texts) + 1] == 1 + 9  # the mark, and three bytes for each letter
     # All segmentations of this vocabulary are equally good.
     ties = [("▁", -1.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁a", -2.0), ("ba", -2.0), ("aba", -3.0)]
     texts = ["abab", "ababa", "bab aba", "axxba", " a"]
     assert [n for n, _ in UnigramCounter(ties).count(texts)] == _library_counts(ties, texts)
 
 
-def _library_counts(vocabulary, texts):
-    library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
+def _library_counts(vocabulary, texts, byte_fallback=False):
+    in_bytes = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)] if byte_fallback else []
+    library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary, *in_bytes], 0, byte_fallback))
     library.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
     return [len(library.encode(text or "").ids) for text in texts]
