@@ -1,10 +1,11 @@
-"""Finds license notices in texts.
+"""Finds license notices and complete licenses in texts.
 
 Templates and texts are cut into runs of words, and winnowing keeps the
 smallest hash of every few runs as a fingerprint.  An inverted index of the
 templates' fingerprints proposes a template and a place in the text; a banded
 alignment around that place then tells which part of the template is there,
-and from where to where.
+and from where to where.  Complete licenses, which are long, are found by
+chains of shared runs instead (see ``license_texts``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.llm.license_texts import TextIndex, license_texts
 from fleetpulse.llm.tables import documents
 from fleetpulse.llm.words import run_hashes, word_hashes, word_spans
 
@@ -92,11 +94,14 @@ def align(template: list[int], words: list[int], offset: int, band: int = BAND)
 
 
 class LicenseIndex:
-    """Inverted index of the fingerprints of license templates."""
+    """Inverted index of the fingerprints of short notices and of the complete
+    texts of licenses."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = list(templates)
+    def __init__(self, templates: dict[str, str], texts: dict[str, str]):
+        self.names = [*templates, *texts]
         self.words = [_words(text.encode())[0] for text in templates.values()]
+        complete = [_words(text.encode())[0] for text in texts.values()]
+        self.texts = TextIndex(complete, RUN_WORDS)
         entries = []
         for number, words in enumerate(self.words):
             runs = run_hashes(words, min(RUN_WORDS, len(words)))
@@ -106,11 +111,12 @@ class LicenseIndex:
         entries.sort()
         self.runs = np.array([run for run, _, _ in entries], dtype=np.uint64)
         self.places = [(number, place) for _, number, place in entries]
+        self.lengths = [len(words) for words in [*self.words, *complete]]
 
     def scan(self, text: str | None, least: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
-        """Notices in a text: license, matched share of its template, and the
-        characters from and to which it stands.  Of notices that overlap, the
-        one with most words stays."""
+        """Notices and licenses in a text: license, matched share of its words,
+        and the characters from and to which it stands.  Of those that overlap,
+        the one with most words stays."""
         data = (text or "").encode()
         words, starts, ends = _words(data)
         if len(words) < RUN_WORDS:
@@ -119,10 +125,11 @@ class LicenseIndex:
         prints = winnow(runs)
         at = np.searchsorted(self.runs, runs[prints])
         hits = np.flatnonzero(self.runs[np.minimum(at, len(self.runs) - 1)] == runs[prints])
-        if not len(hits):
-            return []
         tried: set[tuple[int, int]] = set()
-        found = []
+        found = [
+            (matched, len(self.words) + number, first, last)
+            for matched, number, first, last in self.texts.find(runs, prints, least)
+        ]
         for place, k in zip(prints[hits].tolist(), at[hits].tolist()):
             while k < len(self.runs) and self.runs[k] == runs[place]:
                 number, in_template = self.places[k]
@@ -138,13 +145,13 @@ class LicenseIndex:
                 if matched >= least * len(template):
                     found.append((matched, number, low + first, low + last))
         kept: list[tuple[int, int, int, int]] = []
-        for notice in sorted(found, key=lambda x: (-x[0], -x[0] / len(self.words[x[1]]), x[2], x[1])):
+        for notice in sorted(found, key=lambda x: (-x[0], -x[0] / self.lengths[x[1]], x[2], x[1])):
             if all(notice[3] <= other[2] or notice[2] >= other[3] for other in kept):
                 kept.append(notice)
         return [
             (
                 self.names[number],
-                matched / len(self.words[number]),
+                matched / self.lengths[number],
                 len(data[: starts[first]].decode()),
                 len(data[: ends[last - 1]].decode()),
             )
@@ -159,25 +166,29 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def _index(templates: tuple[tuple[str, str], ...]) -> LicenseIndex:
-    return LicenseIndex(dict(templates))
+def _index(templates: tuple[tuple[str, str], ...], texts: tuple[tuple[str, str], ...]) -> LicenseIndex:
+    return LicenseIndex(dict(templates), dict(texts))
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """License notices of every document, one row each: doc_id, license,
-    coverage (share of the template's words found), start and end (characters).
+def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, texts: dict[str, str] | None = None) -> DataFrame:
+    """License notices and complete licenses of every document, one row each:
+    doc_id, license, coverage (share of the notice's or license's words found),
+    start and end (characters).  ``templates`` and ``texts`` replace the short
+    notices and the complete texts that are looked for.
 
     Documents without a notice, with null or empty text give no rows; rows of
     one id are scanned one by one; other columns are ignored.
     """
     known = tuple((templates or TEMPLATES).items())
+    complete = tuple((license_texts() if texts is None else texts).items())
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = _index(known, complete)
         for batch in batches:
             rows = [
                 (doc_id, *notice)
                 for doc_id, text in zip(batch["doc_id"], batch["text"])
-                for notice in _index(known).scan(text)
+                for notice in index.scan(text)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "start", "end"])
 

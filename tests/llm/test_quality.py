@@ -1,12 +1,14 @@
 """Quality model, line rules and license scan."""
 
 import itertools
+import re
 
 import numpy as np
 
 import corpus_pipeline
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.llm.license_scan import TEMPLATES, scan_licenses
+from fleetpulse.llm.license_texts import license_texts
 from fleetpulse.llm.line_rules import N_MEASURES, LineField, judge_documents, keep_content, text_form
 from fleetpulse.llm.quality_model import N_FEATURES, RANK, FactorisationMachine, keep_good, score_documents
 
@@ -78,3 +80,16 @@ def test_notices_are_found_with_their_place(docs_of, odd_texts):
     assert [(i, name) for i, name, *_ in found] == [(0, "MIT"), (1, "BSD"), (2, "Apache-2.0 header")]
     assert texts[0][found[0][3] : found[0][4]] == "Released under the MIT License"
     assert found[0][2] == found[2][2] == 1.0 and 0.8 <= found[1][2] < 1
+
+
+def test_complete_licenses_are_found_as_a_whole(docs_of):
+    licenses = license_texts()
+    changed = licenses["BSD-3-Clause"].replace("COPYRIGHT HOLDERS AND", "REGENTS AND ALL OTHER").replace("\n", "\n# ")
+    texts = [f"Größe.\n\n{text}\nmore words" for text in licenses.values()]
+    texts += [changed, f"one {licenses['ISC']} two {licenses['MIT']} three {licenses['ISC']}"]
+    found = [tuple(r) for r in scan_licenses(docs_of(texts)).orderBy("doc_id", "start").collect()]
+    assert [name for _, name, *_ in found] == [*licenses, "BSD-3-Clause", "ISC", "MIT", "ISC"]
+    for (i, _, coverage, start, end), text in zip(found, licenses.values()):
+        assert coverage == 1.0
+        assert re.findall(r"\w+", texts[i][start:end]) == re.findall(r"\w+", text)
+    assert 0.9 < found[len(licenses)][2] < 1
