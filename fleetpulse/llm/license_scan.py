@@ -10,6 +10,7 @@ chains of shared runs instead (see ``license_texts``).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,25 +34,62 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction'
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+}
+for _version in ("1.0", "1.1"):
+    TEMPLATES[f"Apache-{_version}"] = f"Licensed under the Apache License, Version {_version}."
+for _version in ("1.0", "1.1", "2.0"):
+    TEMPLATES[f"MPL-{_version}"] = (
+        f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {_version}."
+    )
+for _license, _kind, _version in (
+    ("GPL-1.0", "", "1"),
+    ("GPL-2.0", "", "2"),
+    ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library ", "2"),
+    ("LGPL-2.1", "Lesser ", "2.1"),
+    ("LGPL-3.0", "Lesser ", "3"),
+    ("AGPL-3.0", "Affero ", "3"),
+):
+    _name = f"GNU {_kind}General Public License"
+    _start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    TEMPLATES[_license] = f"This work is licensed under the {_name}, version {_version}."
+    TEMPLATES[f"{_license} header"] = (
+        f"{_start} {_name} as published by the Free Software Foundation, either version {_version} of the License, "
+        "or (at your option) any later version."
+    )
+    TEMPLATES[f"{_license} only header"] = f"{_start} {_name}, version {_version}, as published by the Free Software Foundation."
+for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
+
+# Words that tell licenses apart.  Where a notice has them, a text must have
+# them too, with nothing between.
+_TELLING = re.compile(
+    r"(?:GNU (?:\w+ )?General Public License|(?:Apache|Mozilla Public|MIT) License|CC BY[-A-Z]*)"
+    r"(?:,? (?:version |v\. )?\d[\d.]*\b)?|version \d[\d.]* of the License",
+    re.IGNORECASE,
+)
+# The same for complete texts that others were made from with few changes.
+TELLING_OF_TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-3.0": '"This License" refers to version 3 of the GNU General Public License',
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "OFL-1.1": "SIL Open Font License Version 1.1",
 }
 RUN_WORDS = 3
 WINDOW_RUNS = 2
 BAND = 4
 MIN_COVERAGE = 0.8
+# Bytes behind a notice in which its last telling words may end.
+LONGEST_REST = 64
 
 # Letters, digits and longer characters make words, A to Z in lower case.
 _AS_WORDS = bytes(
@@ -59,6 +97,20 @@ _AS_WORDS = bytes(
 )
 
 
+def telling_pattern(phrase: str) -> re.Pattern[bytes]:
+    """Matches a phrase in any case and punctuation.  "Version" may be written
+    v or left out, and a number may have more zeros but no other digits."""
+    parts = []
+    for word in re.findall(r"\d[\d.]*\d|\w+", phrase.lower()):
+        if word in ("version", "v"):
+            parts.append(r"(?:(?:version|v)\b\W*|v(?=\d))?")
+        elif word[0].isdigit():
+            parts.append(re.escape(re.sub(r"(\.0)+$", "", word)) + r"(?:\.0)*(?!\.?\d)\b\W*")
+        else:
+            parts.append(word + r"\b\W*")
+    return re.compile((r"\b" + "".join(parts).removesuffix(r"\W*")).encode(), re.IGNORECASE)
+
+
 def winnow(runs: np.ndarray, window: int = WINDOW_RUNS) -> np.ndarray:
     """Places of the smallest hash of every ``window`` runs in a row.  Texts
     that share this many runs in a row share a fingerprint."""
@@ -102,6 +154,9 @@ class LicenseIndex:
         self.words = [_words(text.encode())[0] for text in templates.values()]
         complete = [_words(text.encode())[0] for text in texts.values()]
         self.texts = TextIndex(complete, RUN_WORDS)
+        phrases = [_TELLING.findall(text) for text in templates.values()]
+        phrases += [[TELLING_OF_TEXTS[name]] if name in TELLING_OF_TEXTS else [] for name in texts]
+        self.telling = [[telling_pattern(phrase) for phrase in of_one] for of_one in phrases]
         entries = []
         for number, words in enumerate(self.words):
             runs = run_hashes(words, min(RUN_WORDS, len(words)))
@@ -126,10 +181,22 @@ class LicenseIndex:
         at = np.searchsorted(self.runs, runs[prints])
         hits = np.flatnonzero(self.runs[np.minimum(at, len(self.runs) - 1)] == runs[prints])
         tried: set[tuple[int, int]] = set()
-        found = [
-            (matched, len(self.words) + number, first, last)
-            for matched, number, first, last in self.texts.find(runs, prints, least)
-        ]
+        found = []
+
+        def told(number: int, first: int, last: int) -> int:
+            """Last-but-one word of a notice with all its telling words, the
+            last of which may be written in another way; 0 if one is missing."""
+            begin, end = int(starts[first]), int(ends[last - 1])
+            for pattern in self.telling[number]:
+                place = pattern.search(data, begin, end + LONGEST_REST)
+                if not place or place.start() >= end:
+                    return 0
+                last = max(last, int(np.searchsorted(starts, place.end())))
+            return last
+
+        for matched, number, first, last in self.texts.find(runs, prints, least):
+            if last := told(len(self.words) + number, first, last):
+                found.append((matched, len(self.words) + number, first, last))
         for place, k in zip(prints[hits].tolist(), at[hits].tolist()):
             while k < len(self.runs) and self.runs[k] == runs[place]:
                 number, in_template = self.places[k]
@@ -139,11 +206,12 @@ class LicenseIndex:
                     continue
                 tried.add((number, offset))
                 template = self.words[number].tolist()
-                low = max(0, offset - BAND)
-                part = words[low : max(0, offset) + len(template) + BAND + 1].tolist()
-                matched, first, last = align(template, part, offset - low)
-                if matched >= least * len(template):
-                    found.append((matched, number, low + first, low + last))
+                low, high = max(0, offset - BAND), min(len(words), max(0, offset) + len(template) + BAND + 1)
+                if not told(number, low, high):
+                    continue
+                matched, first, last = align(template, words[low:high].tolist(), offset - low)
+                if matched >= least * len(template) and (last := told(number, low + first, low + last)):
+                    found.append((matched, number, low + first, last))
         kept: list[tuple[int, int, int, int]] = []
         for notice in sorted(found, key=lambda x: (-x[0], -x[0] / self.lengths[x[1]], x[2], x[1])):
             if all(notice[3] <= other[2] or notice[2] >= other[3] for other in kept):

@@ -93,3 +93,26 @@ def test_complete_licenses_are_found_as_a_whole(docs_of):
         assert coverage == 1.0
         assert re.findall(r"\w+", texts[i][start:end]) == re.findall(r"\w+", text)
     assert 0.9 < found[len(licenses)][2] < 1
+
+
+def test_names_variants_and_versions_tell_licenses_apart(docs_of):
+    gpl = "This work is licensed under the GNU General Public License"
+    cases = {
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "Licensed under CC BY 4.0, see below.": ["CC-BY-4.0"],
+        "Licensed under CC BY 4.7.": [],
+        f"{gpl}, version 2.": ["GPL-2.0"],
+        f"{gpl} v3.0": ["GPL-3.0"],
+        f"{gpl}, version 3.1.": [],
+        f"{gpl.replace('General', 'Lesser General')}, version 2.1.": ["LGPL-2.1"],
+        f"{gpl.replace('General', 'Affero General')}, version 3.": ["AGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Released under the Old MIT License.": [],
+        TEMPLATES["GPL-3.0 header"].replace("version 3", "version 2"): ["GPL-2.0 header"],
+        # Made up for the test: a license derived from another one.  It ends
+        # with the notice to put into files.
+        license_texts()["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public"): ["AGPL-3.0 header"],
+    }
+    found = scan_licenses(docs_of(list(cases))).collect()
+    assert [[r["license"] for r in found if r["doc_id"] == i] for i in range(len(cases))] == list(cases.values())
