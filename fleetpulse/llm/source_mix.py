@@ -131,9 +131,15 @@ def words_taken() -> Column:
     return F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["end"] - piece["start"])
 
 
+def pass_slots() -> Column:
+    """Slots at which the mix begins to read a document, one for each pass."""
+    return F.transform(F.filter("pieces", lambda piece: piece["start"] == 0), lambda piece: piece["slot"])
+
+
 def repeat_documents(docs: DataFrame, size: Column) -> DataFrame:
     """The mix as whole documents, with all columns unchanged: each one stands
-    as often as the mix reads most of it, up to the number of passes.
+    as often as the mix reads most of it, up to the number of passes.  Rows are
+    in the order of the mix, each repeat at the slot where its pass begins.
 
     Documents without words are never taken.  Rows with the same id and source
     count as one document and are repeated together.
@@ -143,20 +149,24 @@ def repeat_documents(docs: DataFrame, size: Column) -> DataFrame:
     times = mix_sources(sizes).select(
         F.col("doc_id").alias("mixed_id"),
         F.col("source").alias("mixed_source"),
-        F.round(words_taken() / F.nullif("size", F.lit(0))).cast("int").alias("times"),
+        F.slice(pass_slots(), 1, F.round(words_taken() / F.nullif("size", F.lit(0))).cast("int")).alias("slots"),
     )
     return (
         docs.select(F.struct("*").alias("row"))
         .join(
-            times.where("times > 0"),
+            times.where("size(slots) > 0"),
             F.col("row.doc_id").eqNullSafe(F.col("mixed_id")) & F.col("row.source").eqNullSafe(F.col("mixed_source")),
         )
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row", F.explode("slots").alias("slot"))
+        .orderBy("slot", "row.doc_id")
         .select("row.*")
     )
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix of all documents takes from each of them."""
+    """Words that the mix of all documents takes from each of them, and the slot
+    where it first does (null: never)."""
     sizes = documents(spark, tables_dir).select("doc_id", "source", n_words("text").alias("size"))
-    return mix_sources(sizes).select("doc_id", "size", "source_size", "target", words_taken().alias("taken"))
+    return mix_sources(sizes).select(
+        "doc_id", "size", "source_size", "target", words_taken().alias("taken"), F.get(pass_slots(), F.lit(0)).alias("slot")
+    )

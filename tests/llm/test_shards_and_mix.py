@@ -53,3 +53,13 @@ def test_repeated_documents_keep_their_columns(docs_of, odd_texts):
     assert mixed.columns == docs.columns
     assert max(Counter(mixed.collect()).values()) <= 3
     assert repeat_documents(docs.limit(0), n_words("text")).count() == 0
+
+
+def test_the_mix_interleaves_its_sources(docs_of):
+    docs = docs_of([(i, "word " * 512, "abc"[i % 3]) for i in range(600)])
+    order = [r["source"] for r in repeat_documents(docs, n_words("text")).collect()]
+    # Every stretch of the mix holds the sources in about their shares.
+    whole = Counter(order)
+    for start in range(0, len(order) - 100, 100):
+        part = Counter(order[start : start + 100])
+        assert all(abs(part[source] - 100 * whole[source] / len(order)) <= 16 for source in "abc")
