@@ -12,27 +12,20 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers, pre_tokenizers
 
-from fleetpulse.llm.chunk_codes import ChunkCodes, in_portions
+from fleetpulse.llm.word_codes import TextCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-LATIN_END = "\u0250"
-# Encoded words that a worker remembers between batches.
-KNOWN_WORDS = 150_000
 
 
 def default_tokenizer() -> str:
@@ -76,13 +69,7 @@ class PairEncoder:
         for rank, (left, right, _) in enumerate(self.merges):
             if place.get(left, 256) < 256 and right in place:
                 self.first_ranks[place[left], place[right]] = rank
-        self.special = special
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.word_pattern = regex.compile(pattern)
-        self.split_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
-        self.normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        self.merged: dict[str, tuple[int, ...]] = {}
-        self.codes = ChunkCodes(self.encode_chunks, special)
+        self.codes = TextCodes(spec, self.merge_words)
 
     def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Token ids of distinct words, by merging all of them together."""
@@ -130,29 +117,6 @@ class PairEncoder:
         stops = stops.tolist()
         return [tuple([s for s in symbols[a:b] if s >= 0]) for a, b in zip([0, *stops], stops)]
 
-    def words(self, chunk: str) -> list[str]:
-        """Normalized words of a chunk.  Beyond Latin letters, which characters
-        are letters depends on the Unicode version, so the library decides."""
-        if chunk.isascii() or max(chunk) < LATIN_END:
-            return self.word_pattern.findall(unicodedata.normalize("NFC", chunk).lower())
-        return [word for word, _ in self.split_words(self.normalize(chunk))]
-
-    def encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        """Token ids of distinct chunks of text."""
-        split = [[] if chunk in self.special else self.words(chunk) for chunk in chunks]
-        if len(self.merged) > KNOWN_WORDS:
-            self.merged = {}
-        merged = self.merged
-        if words := list(set(chain.from_iterable(split)).difference(merged)):
-            merged |= zip(words, self.merge_words(words))
-        return [
-            merged[words[0]] if len(words) == 1
-            else tuple(chain.from_iterable(map(merged.__getitem__, words))) if words
-            else (self.special[chunk],) if chunk in self.special
-            else ()
-            for chunk, words in zip(chunks, split)
-        ]
-
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
         return self.codes.encode(texts)

@@ -9,6 +9,7 @@ the metadata of all of them, without touching the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpulse.config import new_output_dir
-from fleetpulse.llm.chunk_codes import ChunkCodes, in_portions
+from fleetpulse.llm.word_codes import TextCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 END_OF_DOCUMENT = 1
-# Chunks of text that a worker remembers between batches.
-KNOWN_CHUNKS = 400_000
 _PLAIN_COLUMNS = ("doc_id", "start_in_part", "n_tokens", "part")
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -38,19 +37,19 @@ LAYOUT = {
 
 
 @lru_cache(maxsize=2)
-def _codes(path: str) -> ChunkCodes:
+def _codes(path: str) -> TextCodes:
     """The tokenizer of a file, loaded once in each worker."""
     # Spark already runs a worker on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return ChunkCodes(encode, special, KNOWN_CHUNKS)
+    with open(path, encoding="utf-8") as file:
+        return TextCodes(json.load(file), encode_words)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_DOCUMENT) -> None:
@@ -60,7 +59,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_D
     token_ids (its tokens, then ``end``) and part, the file's number.  ``parts``
     holds the number of tokens before each part.  Null and empty texts give
     ``end`` alone.  Null ids come first; rows of one id stay next to each other.
-    The tokenizer must be one whose tokens never span a blank.
+    The tokenizer must lower-case texts and find words by a pattern.
     """
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.chunk_codes import in_portions
+from fleetpulse.llm.word_codes import in_portions
 from fleetpulse.llm.tables import documents
 
 WORD_START = "▁"
