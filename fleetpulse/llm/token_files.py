@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -62,31 +63,33 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_D
     The tokenizer must lower-case texts and find words by a pattern.
     """
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
             done = 0
-            for portion in in_portions(batch["text"]):
-                ids = [np.append(found, np.int32(end)) for found in _codes(tokenizer).encode(portion)]
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                ends = before + np.cumsum(sizes)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[done : done + len(portion)].to_numpy(),
-                        "start_in_part": ends - sizes,
-                        "n_tokens": sizes,
-                        "token_ids": ids,
-                    }
+            for portion in in_portions(batch["text"].to_pylist()):
+                ids, ends = _codes(tokenizer).encode_together(portion)
+                ids = np.insert(ids, ends, end)
+                ends += np.arange(1, len(ends) + 1)
+                offsets = np.concatenate([[0], ends])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].slice(done, len(portion)),
+                        pa.array(before + offsets[:-1]),
+                        pa.array(np.diff(offsets)),
+                        pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids)),
+                    ],
+                    names=["doc_id", "start_in_part", "n_tokens", "token_ids"],
                 )
                 done += len(portion)
-                before = int(ends[-1])
+                before += int(ends[-1])
 
     spark = docs.sparkSession
     (
-        docs.select("doc_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInPandas(encoded, "doc_id long, start_in_part long, n_tokens long, token_ids array<int>")
+        .mapInArrow(encoded, "doc_id long, start_in_part long, n_tokens long, token_ids array<int>")
         .withColumn("part", F.spark_partition_id())
         .write.options(**LAYOUT)
         .parquet(f"{path}/tokens")

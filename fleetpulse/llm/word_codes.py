@@ -125,6 +125,11 @@ class TextCodes:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
+        ids, ends = self.encode_together(texts)
+        return np.split(ids, ends[:-1])
+
+    def encode_together(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after the other, and where each text's end."""
         if len(self.places) > self.known or self.characters > AVERAGE_WORD * self.known:
             self._forget()
         split = [self._words(text or "") for text in texts]
@@ -136,8 +141,7 @@ class TextCodes:
             self._learn(new[::-1])
         self.uses += np.bincount(at, minlength=len(self.uses))
         ids, sizes = self._ids_at(at)
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        return np.split(ids, ends[:-1])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
 
 
 def in_portions(texts: Iterable[str | None], max_characters: int = 1 << 21) -> Iterator[list[str | None]]:
