@@ -207,6 +207,7 @@ def running_max(
     chunk_col: str,
     measures: dict[str, Column],
     include_current: bool = True,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """For every row, the maximum of each measure over the rows of the same
     keys that come before it in ``order`` (and the row itself when
@@ -217,7 +218,8 @@ def running_max(
     chunk gives the running maximum there; the chunk totals, taken from the
     same windowed rows so that the input is scanned and shuffled once, feed
     a window over chunks that gives the carry into each chunk.  Keys must
-    not be null.
+    not be null.  ``carried`` adds what is known from before all rows: one row per
+    key, with a column for each measure.
     """
     part = [*keys, chunk_col]
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -229,6 +231,10 @@ def running_max(
     if include_current:
         scanned = scanned.select("*", *[F.col(f"{n}__upto").alias(f"{n}__in") for n in measures])
     totals = scanned.groupBy(*part).agg(*[F.max(f"{n}__upto").alias(n) for n in measures])
+    if carried is not None:
+        # No chunk comes before a null one.
+        before_all = F.lit(None).cast(totals.schema[chunk_col].dataType).alias(chunk_col)
+        totals = totals.unionByName(carried.select(*keys, before_all, *measures))
     earlier = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[F.max(F.col(n)).over(earlier).alias(f"{n}__carry") for n in measures])
     joined = scanned.join(carry, on=part, how="left")
@@ -252,6 +258,28 @@ def distinct_records(rows: DataFrame, keys: Sequence[str], has_copies: bool = Tr
     return unique.repartition(*keys)
 
 
+def state_measures(order: str, signals: Sequence[Signal] = SIGNALS) -> dict[str, Column]:
+    """What a device's state after an event is the maximum of, over rows with
+    reading columns (and ``event_ts`` for event-time order)."""
+    ranking = order_columns(order)
+    measures = {f"m_{s.column}": ranked(F.col(s.column), ranking) for s in signals}
+    measures["m_eventTime"] = ranked(F.col("eventTime"), ranking)
+    if order == EVENT_TIME:
+        measures["m_last"] = stamp(ranking, ["record_ts"])
+    return measures
+
+
+def state_totals(
+    events: DataFrame, by: Sequence[Column] = (), order: str = ARRIVAL, signals: Sequence[Signal] = SIGNALS
+) -> DataFrame:
+    """Each device's measures over all its events, or for each value of ``by``.
+    ``state_changelog`` can go on from them without reading these events again."""
+    rows = with_readings(events.where(F.col("did").isNotNull()), signals=signals)
+    if order == EVENT_TIME:
+        rows = with_event_ts(rows)
+    return rows.groupBy("did", *by).agg(*[F.max(m).alias(n) for n, m in state_measures(order, signals).items()])
+
+
 def state_changelog(
     events: DataFrame,
     order: str = ARRIVAL,
@@ -261,6 +289,7 @@ def state_changelog(
     widths: DataFrame | None = None,
     has_copies: bool = True,
     keep: Sequence[str] = (),
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """The device's state after each of its events, in arrival order.
 
@@ -270,19 +299,16 @@ def state_changelog(
     included event with the greatest event instant.  ``widths`` gives busy
     devices narrower chunks (see ``chunk_widths``); ``has_copies=False``
     declares record ids unique (a topic, not an export) and saves a shuffle.
-    ``keep`` names event columns to carry along.
+    ``keep`` names event columns to carry along.  ``carried`` holds the totals of
+    earlier events (see ``state_totals``), one row per device.
     """
     rows = with_readings(events.where(F.col("did").isNotNull()), name_col, signals)
     rows = with_chunks(rows, chunk_seconds, widths)
     if order == EVENT_TIME:
         rows = with_event_ts(rows)
     rows = distinct_records(rows, ["did", "_chunk"], has_copies)
-    ranking = order_columns(order)
-    measures = {f"m_{s.column}": ranked(F.col(s.column), ranking) for s in signals}
-    measures["m_eventTime"] = ranked(F.col("eventTime"), ranking)
-    if order == EVENT_TIME:
-        measures["m_last"] = stamp(ranking, ["record_ts"])
-    scanned = running_max(rows, ["did"], order_columns(ARRIVAL), "_chunk", measures)
+    measures = state_measures(order, signals)
+    scanned = running_max(rows, ["did"], order_columns(ARRIVAL), "_chunk", measures, carried=carried)
     ingestion = F.col("m_last.p_record_ts") if order == EVENT_TIME else F.col("record_ts")
     return scanned.select(
         "partition",

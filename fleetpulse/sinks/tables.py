@@ -66,25 +66,23 @@ def write_version(df: DataFrame, base: str, tag: str = "") -> str:
     return path
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a version has committed."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[str]:
     """Every committed version below ``base``, oldest first."""
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    out = []
-    for name in names:
-        candidate = f"{base.rstrip('/')}/{name}"
-        if name.startswith(_VERSION_PREFIX) and fs.exists(jvm_path(candidate + "/_SUCCESS")):
-            out.append(candidate)
-    return out
+    paths = [f"{base.rstrip('/')}/{name}" for name in subfolders(spark, base) if name.startswith(_VERSION_PREFIX)]
+    return [path for path in paths if is_committed(spark, path)]
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The newest committed version of a versioned dataset, or None."""
-    versions = committed_versions(spark, base)
-    return versions[-1] if versions else None
+    names = [name for name in subfolders(spark, base) if name.startswith(_VERSION_PREFIX)]
+    paths = (f"{base.rstrip('/')}/{name}" for name in reversed(names))
+    return next((path for path in paths if is_committed(spark, path)), None)
 
 
 def write_table(df: DataFrame, base: str) -> DataFrame:

@@ -1,28 +1,39 @@
 """Continuous per-event state: after every event, its device's full state row.
 
 An event can arrive in a later micro-batch than events that follow it, for
-example when log partitions are read at different speeds.  Each micro-batch is
-therefore stored, and the devices it touches are worked out anew from its
-earliest event on, with the same windows as the batch job.  Rows that changed
-are written again; readers take the newest version of each.
+example when log partitions are read at different speeds.  The devices that a
+micro-batch touches are therefore worked out anew from its earliest event on,
+with the same windows as the batch job.  Rows that changed are written again;
+readers take the newest version of each.
+
+Each batch stores its events and, for every device and hour, what they add to the
+device's state.  A batch reads the events from the hour of its earliest one on,
+and the totals of the hours before.  Every ``FOLD_EVERY`` batches these totals are
+folded into one row per device, so what a batch reads does not grow with the log.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import SIGNALS, TOPIC_PARTITIONS, Signal, new_output_dir, table_path
 from fleetpulse.operators import codec
-from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
+from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog, state_totals
 from fleetpulse.sources.log import read_log_stream
 from fleetpulse.streaming import keyed
+from fleetpulse.streaming.trigger import start
 
-EVENTS, CHANGES, TOPIC = "events", "changes", "topic"
+EVENTS, TOTALS, CHANGES, TOPIC = "events", "totals", "changes", "topic"
+# Totals of earlier hours are folded into one row per device every so many batches.
+FOLDED, FOLD_EVERY = "folded_totals", 16
+_FOLD_NAME = re.compile(r"-upto(\d+)-before(-?\d+)$")
+_HOUR = 3600
 _EVENT_SCHEMA = (
     "partition int, offset bigint, record_ts timestamp, did string, timestamp bigint, name string, "
     "value_type string, float_value double, string_value string, int_value string, eventTime string, receivedTime string"
@@ -36,6 +47,38 @@ def _change_schema(signals: Sequence[Signal]) -> T.StructType:
     )
 
 
+def _hour(at: Column) -> Column:
+    """Hours from the epoch to an instant."""
+    return F.floor(F.unix_seconds(at) / _HOUR)
+
+
+def events_since(spark: SparkSession, target: str, number: int, hour: int) -> DataFrame:
+    """Stored events of the batches up to ``number``, from an hour of record time on."""
+    schema = T.StructType.fromDDL(_EVENT_SCHEMA)
+    return keyed.read_deltas(spark, target, schema, EVENTS, until=number, from_hour=hour).where(
+        _hour(F.col("record_ts")) >= hour
+    )
+
+
+def totals_before(spark: SparkSession, target: str, number: int, hour: int, schema: T.StructType) -> DataFrame:
+    """Each device's totals over the events before an hour, from the batches up to
+    ``number``: the newest folded ones that end by then, and what they lack."""
+    measures = [name for name in schema.fieldNames() if name not in ("did", "hour")]
+    folded, upto, end = None, -1, 0
+    for path in keyed.newest_first(spark, f"{target}/{FOLDED}"):
+        found = _FOLD_NAME.search(path)
+        if int(found[1]) <= number and int(found[2]) <= hour:
+            folded, upto, end = path, int(found[1]), int(found[2])
+            break
+    later = keyed.read_deltas(spark, target, schema, TOTALS, after=upto, until=number, before_hour=hour)
+    parts = later.where(F.col("hour") < hour)
+    if folded:
+        older = keyed.read_deltas(spark, target, schema, TOTALS, until=upto, from_hour=end, before_hour=hour)
+        parts = parts.unionByName(older.where(F.col("hour").between(end, hour - 1)))
+        parts = parts.select("did", *measures).unionByName(spark.read.parquet(folded).select("did", *measures))
+    return parts.groupBy("did").agg(*[F.max(name).alias(name) for name in measures])
+
+
 def start_changelog_stream(
     spark: SparkSession,
     source: str,
@@ -45,6 +88,8 @@ def start_changelog_stream(
     order: str = ARRIVAL,
     publish: bool = False,
     signals: Sequence[Signal] = SIGNALS,
+    available_now: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Write, for every event, its device's full state row with the other
     signals carried forward, whatever micro-batches the events come in.
@@ -52,16 +97,35 @@ def start_changelog_stream(
     ``order`` decides which event supplies each reading.  With ``publish``,
     changed states are written as JSON records keyed by device, each device's
     last record of a batch being its current state.  Read the results with
-    ``read_changes`` and ``read_published``.
+    ``read_changes`` and ``read_published``.  The stream ends once the log is
+    drained, or goes on every ``interval`` unless ``available_now``.  A target
+    belongs to one stream.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        number = keyed.write_delta(codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS)
-        schema = T.StructType.fromDDL(_EVENT_SCHEMA)
-        known = keyed.read_deltas(session, target, schema, EVENTS, until=number)
-        since = known.where(F.col("batch_id") == number).groupBy("did").agg(F.min("record_ts").alias("since"))
-        changes = state_changelog(known.drop("batch_id").join(since, "did"), order, signals=signals, keep=["record_ts", "since"])
+        first, last = batch.agg(F.min("record_ts").cast("long"), F.max("record_ts").cast("long")).first()
+        if first is None:
+            return
+        hours = (first // _HOUR, last // _HOUR)
+        number = keyed.write_delta(
+            codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS, hours=hours
+        )
+        known = events_since(session, target, number, hours[0])
+        new = known.where(F.col("batch_id") == number).drop("batch_id")
+        totals = state_totals(new, [_hour(F.col("record_ts")).alias("hour")], order, signals)
+        keyed.write_delta(totals, target, batch_id, TOTALS, hours=hours)
+        carried = totals_before(session, target, number, hours[0], totals.schema)
+        if (number + 1) % FOLD_EVERY == 0:
+            carried = keyed.write_folded(carried, f"{target}/{FOLDED}", f"-upto{number}-before{hours[0]}")
+        since = new.groupBy("did").agg(F.min("record_ts").alias("since"))
+        changes = state_changelog(
+            known.drop("batch_id").join(since, "did"),
+            order,
+            signals=signals,
+            keep=["record_ts", "since"],
+            carried=carried.join(since, "did", "left_semi"),
+        )
         changes = changes.where("record_ts >= since").drop("since")
         if publish:
             ordered = codec.by_device(codec.publish_state(changes, ["record_ts"], signals), "key", TOPIC_PARTITIONS)
@@ -69,13 +133,12 @@ def start_changelog_stream(
         else:
             keyed.write_delta(changes.drop("record_ts"), target, batch_id, CHANGES)
 
-    return (
+    writer = (
         read_log_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    return start(writer, available_now, interval)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ ever deleted.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.config import HISTORY_KEY, STATE_COLUMNS
 from fleetpulse.operators import history
-from fleetpulse.sinks.tables import clustered, current_version, subfolders, with_retries, write_version
+from fleetpulse.sinks.tables import clustered, current_version, is_committed, subfolders, with_retries, write_version
 from fleetpulse.sources.log import HISTORY_SCHEMA, STORED_STATE_SCHEMA, read_history, read_state
 
 DELTAS = "deltas"
@@ -65,10 +68,25 @@ def _batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [name for name in subfolders(spark, root) if name.startswith(_FOLDER)]
 
 
-def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, retry: bool = False) -> int:
+def _span(folder: str) -> tuple[int, int] | None:
+    """First and last hour of a batch's rows, if its folder's name holds them."""
+    found = re.match(rf"{_FOLDER}\d+-h(-?\d+)_(-?\d+)-", folder)
+    return (int(found[1]), int(found[2])) if found else None
+
+
+def write_delta(
+    df: DataFrame,
+    table: str,
+    batch_id: int,
+    part: str = DELTAS,
+    retry: bool = False,
+    hours: tuple[int, int] | None = None,
+) -> int:
     """Write one micro-batch's rows as a new version of that batch and return
     its number in the table.  A replayed batch adds an identical version, which
-    readers take once; batches of another stream get numbers of their own."""
+    readers take once; batches of another stream get numbers of their own.
+    ``hours``, the first and last hour that the rows belong to, let readers skip
+    the batch."""
     spark = df.sparkSession
     root = f"{table.rstrip('/')}/{part}"
     mark = f"-{spark.sparkContext.getLocalProperty(_STREAM_ID) or 'batch'}-{batch_id}"
@@ -76,7 +94,8 @@ def write_delta(df: DataFrame, table: str, batch_id: int, part: str = DELTAS, re
     number = next((_number(name) for name in folders if name.endswith(mark)), None)
     if number is None:
         number = max(map(_number, folders), default=-1) + 1
-    base = f"{root}/{_FOLDER}{number}{mark}"
+    span = f"-h{hours[0]}_{hours[1]}" if hours else ""
+    base = f"{root}/{_FOLDER}{number}{span}{mark}"
     if retry:
         with_retries(lambda: write_version(df, base))
     else:
@@ -91,11 +110,14 @@ def read_deltas(
     part: str = DELTAS,
     after: int | None = None,
     until: int | None = None,
+    from_hour: int | None = None,
+    before_hour: int | None = None,
 ) -> DataFrame:
     """The committed rows of the micro-batches of a table, with their number
     as ``batch_id``: the newest committed version of each batch folder.
-    ``after`` and ``until`` bound the numbers; folders outside are not even
-    listed."""
+    ``after`` and ``until`` bound the numbers.  Batches whose hours all come before
+    ``from_hour``, or not before ``before_hour``, are left out.  Folders outside
+    these bounds are not even listed."""
     root = f"{table.rstrip('/')}/{part}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     paths = []
@@ -103,6 +125,11 @@ def read_deltas(
         batch = _number(name)
         if (after is not None and batch <= after) or (until is not None and batch > until):
             continue
+        span = _span(name)
+        if span and from_hour is not None and span[1] < from_hour:
+            continue
+        if span and before_hour is not None and span[0] >= before_hour:
+            continue
         newest = current_version(spark, f"{root}/{name}")
         if newest is not None:
             paths.append(newest)
@@ -124,6 +151,18 @@ def last_batch(spark: SparkSession, table: str, part: str = DELTAS) -> int:
     return -1
 
 
+def newest_first(spark: SparkSession, base: str) -> Iterator[str]:
+    """Committed versions below ``base``, newest first; each is looked up only when asked for."""
+    for name in reversed(subfolders(spark, base)):
+        if is_committed(spark, f"{base}/{name}"):
+            yield f"{base}/{name}"
+
+
+def write_folded(df: DataFrame, base: str, tag: str) -> DataFrame:
+    """Write a tagged version below ``base`` and read it back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, base, tag))
+
+
 SNAPSHOTS = "snapshots"
 _UPTO = "-upto"
 

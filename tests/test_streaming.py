@@ -90,6 +90,25 @@ def test_changelog_stream_equals_the_batch_job_for_any_split(spark, tables, scra
     assert rows_of(changelog.read_changes(spark, f"{scratch}/out")) == rows_of(expected)
 
 
+def test_changelog_stream_reads_as_much_in_a_late_batch_as_in_an_early_one(spark, tables, scratch, monkeypatch):
+    land(spark, tables, f"{scratch}/in", 12)
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 3)
+    rows_read, read_deltas = {}, keyed.read_deltas
+
+    def counted(session, target, schema, part, **bounds):
+        found = read_deltas(session, target, schema, part, **bounds)
+        rows_read[bounds["until"]] = rows_read.get(bounds["until"], 0) + found.count()
+        return found
+
+    monkeypatch.setattr(keyed, "read_deltas", counted)
+    changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1).awaitTermination()
+    monkeypatch.undo()
+    assert sorted(rows_read) == list(range(12))
+    assert max(rows_read[n] for n in (9, 10, 11)) < 1.2 * max(rows_read[n] for n in (3, 4, 5))
+    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")))
+    assert rows_of(changelog.read_changes(spark, f"{scratch}/out")) == rows_of(expected)
+
+
 def test_last_published_record_of_a_device_is_its_current_state(spark, tables, scratch):
     land(spark, tables, f"{scratch}/in", 2, reverse=True)
     got = changelog.stream_publish_state(spark, tables, f"{scratch}/out", f"{scratch}/in", 1)
