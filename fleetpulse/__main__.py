@@ -16,13 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fleetpulse.plans import audits, events, history, readings, state, stored
+from fleetpulse.plans import audits, events, history, readings, reports, state, stored
 from fleetpulse.sinks.tables import write_version
 from fleetpulse.streaming import changelog
 from fleetpulse.streaming import events as stream_events
 from fleetpulse.streaming import ingest
 
-_MODULES = (events, state, history, stored, readings, audits, ingest, stream_events, changelog)
+_MODULES = (events, state, history, stored, readings, reports, audits, ingest, stream_events, changelog)
 
 
 def jobs() -> dict:

@@ -21,7 +21,7 @@ class Signal:
 
     name: str
     slot: str
-    kind: str  # "double" or "int"
+    kind: str  # "double" or "int"; also "string" from a text slot
     column: str
     value_type: str  # type tag written on published events
 
@@ -35,6 +35,13 @@ SIGNALS: tuple[Signal, ...] = (
     Signal("ignition_status", "int_value", "int", "ignition", "1"),
 )
 
+# The same with two more that some vehicles send: fault codes, as text, and tyre pressure.
+WIDER_SIGNALS: tuple[Signal, ...] = (
+    *SIGNALS,
+    Signal("fault_code", "string_value", "string", "fault_code", "2"),
+    Signal("tyre_pressure", "int_value", "int", "tyre_pressure", "1"),
+)
+
 # Fields of one raw event, in the order they are declared on the wire.
 RAW_FIELDS = (
     "did",
@@ -63,9 +70,6 @@ HISTORY_COLUMNS = (
 )
 HISTORY_KEY = ("did", "sensor_name", "timestamp")
 
-# Columns of a device's latest-state row, keyed by did.
-STATE_COLUMNS = ("did", "eventTime", "odo", "soc", "speed", "ignition", "ingestion_time")
-
 # Partitions of a keyed output that a stream writes.
 TOPIC_PARTITIONS = 64
 

@@ -36,12 +36,13 @@ def as_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
 
 
-def reading(signal: Signal, name: Column, float_value: Column, int_value: Column) -> Column:
-    """The signal's reading of one event: its slot's value when the event's
-    name is exactly the signal's name, else null.  Filler values in the other
-    slot never leak into a reading."""
-    value = float_value.cast("double") if signal.kind == "double" else as_int(int_value)
-    return F.when(name == F.lit(signal.name), value)
+def reading(signal: Signal, name: Column, value: Column) -> Column:
+    """The signal's reading of one event, from the value in its slot: null unless
+    the event's name is exactly the signal's name.  Numbers in text are read as
+    such, and text is kept as it is."""
+    kinds = {"double": as_double, "int": as_int, "string": lambda text: text}
+    found = value.cast("double") if signal.slot == "float_value" else kinds[signal.kind](value)
+    return F.when(name == F.lit(signal.name), found)
 
 
 def quantize(value: Column, kind: str) -> Column:

@@ -57,6 +57,11 @@ def iso_offset_from_millis(ms: Column) -> Column:
     return F.when(ms.isNotNull(), F.concat(clock, fraction, F.lit("+00:00")))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return _utc_fields(F.unix_micros(ts))[0].cast("date")
+
+
 def iso_instant(text: Column) -> Column:
     """Read ISO-8601 UTC text (Z or +00:00 suffix) as an instant; null otherwise."""
     return F.when(text.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(text))

@@ -22,6 +22,8 @@ from fleetpulse.functions.time import iso_millis, iso_offset_from_millis
 _CORRUPT = "_corrupt_record"
 
 _END = "end of the record"
+_PARSED, _ALONE = "_parsed", "_alone"
+_FLAT_OBJECT = r"^[ \t\r\n]*\{[^{]*\}[ \t\r\n]*$"
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
@@ -31,7 +33,9 @@ def _with_fields(records: DataFrame, names: Sequence[str], kind: T.DataType) ->
     and ``_valid``: whether the value is one complete JSON object.
 
     Each value is parsed as a field of a larger object that closes with a field
-    of its own.  Only a complete, valid value leaves that object valid.
+    of its own.  Only a complete, valid value leaves that object valid, but several
+    fields would do so too.  A value with one opening brace cannot hold more than
+    one; any other must also be the only element of an array.
     """
     schema = T.StructType(
         [
@@ -41,9 +45,13 @@ def _with_fields(records: DataFrame, names: Sequence[str], kind: T.DataType) ->
         ]
     )
     whole = F.concat(F.lit('{"payload":'), "value", F.lit(f',"{_END}":1}}'))
-    parsed = records.select("*", F.inline_outer(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))))
-    valid = F.col(_CORRUPT).isNull() & F.col("payload").isNotNull() & (F.coalesce(_END, F.lit(0)) == 1)
-    return parsed.select(*records.columns, "payload.*", valid.alias("_valid"))
+    alone = F.col("value").rlike(_FLAT_OBJECT) | (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1)
+    parsed = records.select(
+        "*", F.inline_outer(F.array(F.struct(F.from_json(whole, schema, _PARSE_OPTIONS).alias(_PARSED), alone.alias(_ALONE))))
+    )
+    found = F.col(_PARSED)
+    valid = found[_CORRUPT].isNull() & found["payload"].isNotNull() & (found[_END] == 1) & F.col(_ALONE)
+    return parsed.select(*records.columns, f"{_PARSED}.payload.*", F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
 def parse(log: DataFrame) -> DataFrame:
@@ -245,17 +253,18 @@ STATE_DOCUMENT_FIELDS = (
 )
 
 
-def read_documents(records: DataFrame, fields=STATE_DOCUMENT_FIELDS) -> DataFrame:
+def read_documents(records: DataFrame, fields=STATE_DOCUMENT_FIELDS, keep_all: bool = False) -> DataFrame:
     """Read JSON values without a declared schema, picking fields by name.
 
     Fields are parsed to VARIANT; one that is missing, null or not convertible
     to its type reads as null, and of a repeated one the last counts.  Records
-    whose value is not one complete JSON object give no row.
+    whose value is not one complete JSON object give no row, or with ``keep_all``
+    one without fields.
     """
     parsed = _with_fields(records.select("key", "partition", "offset", "value"), [name for name, _ in fields], T.VariantType())
-    return parsed.where("_valid").select(
+    return (parsed if keep_all else parsed.where("_valid")).select(
         "key",
         "partition",
         "offset",
-        *[F.try_variant_get(F.col(name), "$", typ).alias(name) for name, typ in fields],
+        *[F.when(F.col("_valid"), F.try_variant_get(F.col(name), "$", typ)).alias(name) for name, typ in fields],
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.codec import STATE_DOCUMENT_FIELDS
+from fleetpulse.operators.codec import STATE_DOCUMENT_FIELDS, read_documents
 
 
 def newest_versions(records: DataFrame) -> DataFrame:
@@ -26,13 +26,7 @@ def newest_versions(records: DataFrame) -> DataFrame:
 def parse_versions(versions: DataFrame, fields=STATE_DOCUMENT_FIELDS) -> DataFrame:
     """Drop deleted keys (null value) and read the value's fields by name;
     older versions are never merged in field by field."""
-    doc = F.try_parse_json(F.col("value"))
-    return versions.where(F.col("value").isNotNull()).select(
-        "key",
-        "partition",
-        "offset",
-        *[F.try_variant_get(doc, f"$.{name}", typ).alias(name) for name, typ in fields],
-    )
+    return read_documents(versions.where(F.col("value").isNotNull()), fields, keep_all=True)
 
 
 def compact(records: DataFrame) -> DataFrame:

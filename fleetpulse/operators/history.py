@@ -99,7 +99,8 @@ def fold(
         }
     else:
         raise ValueError(f"keep must be 'last' or 'first', not {keep!r}")
-    columns = [pick[c].alias(c) for c in HISTORY_COLUMNS]
+    # Keys come from the grouping, so that filters on them reach the files.
+    columns = [F.col(c) if c in keys else pick[c].alias(c) for c in HISTORY_COLUMNS]
     if with_order:
         return folded.select(is_stored.alias("stored"), *[pick[c].alias(c) for c in _ORDER], *columns)
     return folded.select(*columns)

@@ -38,7 +38,7 @@ def with_readings(events: DataFrame, name_col: str = "name", signals: Sequence[S
     return events.select(
         "*",
         *[
-            reading(s, F.col(name_col), F.col("float_value"), F.col("int_value")).alias(s.column)
+            reading(s, F.col(name_col), F.col(s.slot)).alias(s.column)
             for s in signals
         ],
     )
@@ -184,12 +184,12 @@ def chunk_widths(
     return counted.where(F.col("n") > chunk_rows).select("did", "_period", width.alias("width_us"))
 
 
-def with_chunks(rows: DataFrame, chunk_seconds: int, widths: DataFrame | None) -> DataFrame:
-    """Add ``_chunk``, the start of each row's slice of record time: a period of
-    ``chunk_seconds``, or a part of it where ``widths`` (see ``chunk_widths``)
-    says so."""
+def with_chunks(rows: DataFrame, chunk_seconds: int, widths: DataFrame | None, at: str = "record_ts") -> DataFrame:
+    """Add ``_chunk``, the start of each row's slice of record time (or of the time
+    in ``at``): a period of ``chunk_seconds``, or a part of it where ``widths``
+    (see ``chunk_widths``) says so."""
     if widths is None:
-        return rows.withColumn("_chunk", _period(F.col("record_ts"), chunk_seconds))
+        return rows.withColumn("_chunk", _period(F.col(at), chunk_seconds))
     into = F.unix_micros("record_ts") - F.col("_period")
     part = F.coalesce(into - F.pmod(into, F.col("width_us")), F.lit(0))
     return (

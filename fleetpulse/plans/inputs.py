@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.config import table_path
+from fleetpulse.config import SIGNALS, Signal, table_path
 from fleetpulse.operators.state import DEFAULT_CHUNK_SECONDS, chunk_widths
 from fleetpulse.sources.log import read_history, read_log, read_readings, read_state
 
@@ -38,9 +40,9 @@ def history_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, table_path(tables_dir, "history_store"))
 
 
-def state_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_store(spark: SparkSession, tables_dir: str, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """The stored latest-state collection."""
-    return read_state(spark, table_path(tables_dir, "state_store"))
+    return read_state(spark, table_path(tables_dir, "state_store"), signals)
 
 
 def device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import SIGNALS, Signal, new_output_dir
+from fleetpulse.config import SIGNALS, WIDER_SIGNALS, Signal, new_output_dir
 from fleetpulse.functions.time import iso_instant, iso_millis, millis_instant
 from fleetpulse.operators import codec
 from fleetpulse.operators.state import (
@@ -28,6 +28,7 @@ from fleetpulse.operators.state import (
 from fleetpulse.plans.inputs import busy_device_widths, history_store, signal_log, state_store
 from fleetpulse.sinks.tables import current_version, with_retries, write_table, write_version
 from fleetpulse.sinks.topics import write_records
+from fleetpulse.sources.log import state_schema
 
 _SIGNAL_COLS = [s.column for s in SIGNALS]
 _WIDE = ["soc", "speed", "ignition"]
@@ -75,6 +76,22 @@ def state_replay_backfill(
     return write_table(latest_state(_decoded(spark, tables_dir), ARRIVAL, signals=signals), f"{target}/state")
 
 
+def state_signal_rollout(
+    spark: SparkSession, tables_dir: str, target: str | None = None, signals: Sequence[Signal] = WIDER_SIGNALS
+) -> DataFrame:
+    """Bring the state collection to a new list of signals.
+
+    The whole log is replayed with the new list.  A device in the log gets a new
+    row; the stored rows of others keep their values, with nulls in columns that
+    are new to them.  The result is a new target, and the stored one stays as it is.
+    """
+    columns = state_schema(signals)
+    fresh = latest_state(_decoded(spark, tables_dir), ARRIVAL, signals=signals)
+    fresh = fresh.select(*[F.col(field.name).cast(field.dataType) for field in columns])
+    others = state_store(spark, tables_dir, signals).join(fresh.select("did"), "did", "left_anti")
+    return _write_state(spark, fresh.unionByName(others), target, "state_rollout")
+
+
 def lookup_state_from_log(spark: SparkSession, tables_dir: str, did: str = "7781") -> DataFrame:
     """Current state of one device computed straight from the raw log.
 

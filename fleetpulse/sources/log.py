@@ -8,10 +8,14 @@ transform.  Schemas are always declared, never inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.config import SIGNALS, Signal
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -37,17 +41,16 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-STORED_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("did", T.StringType()),
-        T.StructField("eventTime", T.StringType()),
-        T.StructField("odo", T.DoubleType()),
-        T.StructField("soc", T.LongType()),
-        T.StructField("speed", T.LongType()),
-        T.StructField("ignition", T.LongType()),
-        T.StructField("ingestion_time", T.StringType()),
-    ]
-)
+
+def state_schema(signals: Sequence[Signal] = SIGNALS) -> T.StructType:
+    """Columns of a stored state: one for each signal, integers as BIGINT."""
+    kinds = {"double": T.DoubleType(), "int": T.LongType(), "string": T.StringType()}
+    readings = [T.StructField(s.column, kinds[s.kind]) for s in signals]
+    text = [T.StructField(name, T.StringType()) for name in ("did", "eventTime", "ingestion_time")]
+    return T.StructType([*text[:2], *readings, text[2]])
+
+
+STORED_STATE_SCHEMA = state_schema()
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -142,9 +145,9 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored latest-state collection."""
-    return spark.read.schema(STORED_STATE_SCHEMA).parquet(path)
+def read_state(spark: SparkSession, path: str, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """Read a stored latest-state collection; signals it lacks are null."""
+    return spark.read.schema(state_schema(signals)).parquet(path)
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:

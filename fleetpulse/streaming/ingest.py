@@ -9,15 +9,18 @@ device, so it stays small).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.config import new_output_dir, table_path
+from fleetpulse.config import SIGNALS, Signal, new_output_dir, table_path
 from fleetpulse.operators import codec, history
 from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, latest_state
-from fleetpulse.sources.log import read_log_stream
+from fleetpulse.sources.log import read_log_stream, state_schema
 from fleetpulse.streaming import keyed
+from fleetpulse.streaming.trigger import start
 
 # Name of the key-value state store that keeps streaming state on local disk
 # with changelog checkpoints, instead of in executor memory.
@@ -37,10 +40,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(changelog, "true")
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
-
 def start_history_stream(
     spark: SparkSession,
     source: str,
@@ -80,7 +79,7 @@ def start_history_stream(
             keyed.compact_history_table(spark, table, base, keep)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start(writer, available_now, interval)
 
 
 def start_state_stream(
@@ -94,6 +93,7 @@ def start_state_stream(
     interval: str = "10 seconds",
     base: str | None = None,
     compact_every: int | None = None,
+    signals: Sequence[Signal] = SIGNALS,
 ) -> StreamingQuery:
     """Maintain the latest state per device from a log stream and replace
     each updated device's row whole after every micro-batch.
@@ -101,28 +101,76 @@ def start_state_stream(
     The aggregation runs in update mode, so a batch emits the full current
     row of each device it touched; writes are retried 5 times, 750 ms apart.
     With ``compact_every``, every that many batches the table (on top of the
-    stored collection ``base``) is folded into a new snapshot.
+    stored collection ``base``) is folded into a new snapshot.  A table belongs
+    to one stream, as rows are replaced whole; a second one is refused.  For
+    other ``signals`` start a new table and checkpoint.
     """
     if compact_every and base is None:
         raise ValueError("compact_every needs the stored collection as base: snapshots replace it for readers")
     use_rocksdb_state(spark)
     events = codec.decode(read_log_stream(spark, source, max_files_per_trigger))
-    states = latest_state(events, order).select(
-        "did", "eventTime", "odo", *[F.col(c).cast("bigint").alias(c) for c in ("soc", "speed", "ignition")],
-        "ingestion_time",
+    states = latest_state(events, order, signals=signals).select(
+        *[F.col(field.name).cast(field.dataType) for field in state_schema(signals)]
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keyed.require_one_writer(spark, table)
         keyed.write_delta(batch, table, batch_id, retry=True)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            keyed.compact_state_table(spark, table, base)
+            keyed.compact_state_table(spark, table, base, signals)
 
     writer = (
         states.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return start(writer, available_now, interval)
+
+
+def start_state_topic_sink(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Keep a state table from the published state topic, replacing documents by
+    the device id in their value.
+
+    Each is written with its position in the topic, which decides between
+    versions.  So nothing is kept in memory between batches, they may come in any
+    order, and several streams can write one table.  Deletion markers and values
+    that are no JSON object or name no device change nothing.  Failed writes are
+    retried 5 times, 750 ms apart.
+    """
+    topic = read_log_stream(spark, source, max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = codec.read_documents(batch.where(F.col("value").isNotNull())).where(F.col("did").isNotNull())
+        newest = versions.groupBy("did").agg(F.max(F.struct("offset", "partition", F.struct(*state_schema().fieldNames()).alias("row"))).alias("v"))
+        keyed.write_delta(newest.select("v.offset", "v.partition", "v.row.*"), table, batch_id, retry=True)
+
+    writer = topic.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return start(writer, available_now, interval)
+
+
+def state_topic_sink(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the state topic into the stored state collection until it is
+    drained; returns the documents then, with their ids."""
+    target, checkpoint = _paths(spark, "state_topic_sink", target, checkpoint)
+    source = source or table_path(tables_dir, "state_changelog")
+    start_state_topic_sink(spark, source, target, checkpoint, max_files_per_trigger).awaitTermination()
+    states = keyed.read_versioned_state(spark, target, table_path(tables_dir, "state_store"))
+    return history.with_document_id(states, ["did"]).select("_id", *states.columns)
 
 
 def _paths(spark: SparkSession, job: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:

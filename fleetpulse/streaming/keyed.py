@@ -14,16 +14,16 @@ ever deleted.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.config import HISTORY_KEY, STATE_COLUMNS
+from fleetpulse.config import HISTORY_KEY, SIGNALS, Signal
 from fleetpulse.operators import history
 from fleetpulse.sinks.tables import clustered, current_version, is_committed, subfolders, with_retries, write_version
-from fleetpulse.sources.log import HISTORY_SCHEMA, STORED_STATE_SCHEMA, read_history, read_state
+from fleetpulse.sources.log import HISTORY_SCHEMA, read_history, read_state, state_schema
 
 DELTAS = "deltas"
 QUARANTINE = "quarantine"
@@ -34,7 +34,7 @@ _ORDER_FIELDS = [
     T.StructField("offset", T.LongType()),
 ]
 HISTORY_DELTA_SCHEMA = T.StructType(_ORDER_FIELDS + list(HISTORY_SCHEMA.fields))
-STATE_DELTA_SCHEMA = T.StructType(list(STORED_STATE_SCHEMA.fields))
+_VERSION_FIELDS = [T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType())]
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -74,6 +74,15 @@ def _span(folder: str) -> tuple[int, int] | None:
     return (int(found[1]), int(found[2])) if found else None
 
 
+def require_one_writer(spark: SparkSession, table: str) -> None:
+    """Refuse to write a table that another stream has written.  Call it where a
+    stream's rows replace whole rows, as it knows only its own events."""
+    stream = spark.sparkContext.getLocalProperty(_STREAM_ID)
+    folders = _batch_folders(spark, f"{table.rstrip('/')}/{DELTAS}")
+    if any(f"-{stream}-" not in name for name in folders):
+        raise ValueError(f"{table} is written by another stream; a state table takes one")
+
+
 def write_delta(
     df: DataFrame,
     table: str,
@@ -96,10 +105,11 @@ def write_delta(
         number = max(map(_number, folders), default=-1) + 1
     span = f"-h{hours[0]}_{hours[1]}" if hours else ""
     base = f"{root}/{_FOLDER}{number}{span}{mark}"
+    lookup = ["did"] if part == DELTAS and "did" in df.columns else []
     if retry:
-        with_retries(lambda: write_version(df, base))
+        with_retries(lambda: write_version(df, base, lookup=lookup))
     else:
-        write_version(df, base)
+        write_version(df, base, lookup=lookup)
     return number
 
 
@@ -221,28 +231,54 @@ def compact_history_table(spark: SparkSession, table: str, base: str | None, kee
     return write_version(clustered(folded, list(HISTORY_KEY)), snapshot_path, f"{_UPTO}{upto}")
 
 
-def read_state_table(spark: SparkSession, table: str, base: str | None, until: int | None = None) -> DataFrame:
+def read_state_table(
+    spark: SparkSession,
+    table: str,
+    base: str | None,
+    until: int | None = None,
+    signals: Sequence[Signal] = SIGNALS,
+) -> DataFrame:
     """Current content of a streamed state table: for every device the row
     of the latest batch that updated it, else its row in the newest snapshot
     or the stored collection.  ``until`` leaves out batches after it."""
     snapshot, upto = _snapshot(spark, table)
-    deltas = read_deltas(spark, table, STATE_DELTA_SCHEMA, after=upto if snapshot else None, until=until)
-    if snapshot is not None:
-        stored = spark.read.schema(STORED_STATE_SCHEMA).parquet(snapshot).withColumn("batch_id", F.lit(upto).cast("long"))
-        deltas = stored.unionByName(deltas)
-    elif base:
-        stored = read_state(spark, base).withColumn("batch_id", F.lit(-1).cast("long"))
-        deltas = stored.unionByName(deltas)
-    newest = deltas.groupBy("did").agg(
-        F.max(F.struct("batch_id", *[F.col(c).alias(f"c_{c}") for c in STATE_COLUMNS])).alias("r")
+    schema = state_schema(signals)
+    deltas = read_deltas(spark, table, schema, after=upto if snapshot else None, until=until)
+    if snapshot or base:
+        stored = read_state(spark, snapshot or base, signals)
+        deltas = stored.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(deltas)
+    return _newest_rows(deltas, ["batch_id"], schema)
+
+
+def _newest_rows(rows: DataFrame, version: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Each device's whole row with the greatest version."""
+    row = F.struct(*schema.fieldNames()).alias("row")
+    newest = rows.groupBy("did").agg(F.max(F.struct(*version, row)).alias("newest"))
+    # The id comes from the key, so that a filter on it reaches the files.
+    return newest.select("did", *[F.col(f"newest.row.{name}") for name in schema.fieldNames() if name != "did"]).select(
+        *schema.fieldNames()
     )
-    return newest.select(*[F.col(f"r.c_{c}").alias(c) for c in STATE_COLUMNS])
 
 
-def compact_state_table(spark: SparkSession, table: str, base: str | None) -> str:
+def read_versioned_state(
+    spark: SparkSession, table: str, base: str | None, signals: Sequence[Signal] = SIGNALS
+) -> DataFrame:
+    """Current content of a state table written from its topic: for every device
+    the document with the greatest (offset, partition), whatever batch it came in,
+    else its row in the stored collection."""
+    schema = state_schema(signals)
+    documents = read_deltas(spark, table, T.StructType([*_VERSION_FIELDS, *schema.fields])).drop("batch_id")
+    if base:
+        documents = documents.unionByName(read_state(spark, base, signals), allowMissingColumns=True)
+    return _newest_rows(documents, ["offset", "partition"], schema)
+
+
+def compact_state_table(
+    spark: SparkSession, table: str, base: str | None, signals: Sequence[Signal] = SIGNALS
+) -> str:
     """Fold every committed batch into a new snapshot clustered by did."""
     upto = last_batch(spark, table)
-    current = read_state_table(spark, table, base, until=upto)
+    current = read_state_table(spark, table, base, until=upto, signals=signals)
     snapshot_path = f"{table.rstrip('/')}/{SNAPSHOTS}"
     return write_version(clustered(current, ["did"]), snapshot_path, f"{_UPTO}{upto}")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -20,6 +21,8 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _cell(v):
     if v is None:
         return None
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -33,8 +36,6 @@ def _cell(v):
             return int(v)
         return round(v, 9)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        import datetime as dt
-
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 

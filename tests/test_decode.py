@@ -9,6 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import codec
+from fleetpulse.operators.compaction import compact
 from fleetpulse.plans.state import lookup_state_from_log
 from fleetpulse.sources.log import ENVELOPE_SCHEMA
 from tests.helpers import log_of, rows_of, ts
@@ -49,6 +50,10 @@ BAD = [
     ('{"did":"1","timestamp":1}trailing', "malformed JSON"),
     ('{"did":"1","timestamp":17', "malformed JSON"),
     ("{did: '1', name: 'speed'}", "malformed JSON"),
+    ('{"did":"1"},"a":1', "malformed JSON"),
+    ('{"did":"1"},"payload":{"did":"2"}', "malformed JSON"),
+    ('null,"payload":{"did":"9"}', "not a JSON object"),
+    ('{"did":"1"}],"more":[{"did":"2"}', "malformed JSON"),
     ("null", "not a JSON object"),
     ("42", "not a JSON object"),
     ('[{"did":"1"}]', "not a JSON object"),
@@ -61,11 +66,12 @@ BAD = [
 
 def test_every_record_lands_in_exactly_one_output(spark):
     good = [("1", '{"did":"1","timestamp":null,"float_value":null}', 0, 100, T0),
-            ("1", '{"did":"1","timestamp":" 42 ","float_value":"NaN"}', 0, 101, T0)]
+            ("1", '{"did":"1","timestamp":" 42 ","float_value":"NaN"}', 0, 101, T0),
+            ("1", '\t{"did":"{","more":{"did":"2"}}\n', 0, 102, T0)]
     bad = [("k", value, 0, i, T0) for i, (value, _) in enumerate(BAD)]
     log = log_of(spark, good + bad)
     events, quarantined = codec.split(log)
-    assert rows_of(events, "offset") == [(100,), (101,)]
+    assert rows_of(events, "offset") == [(100,), (101,), (102,)]
     got = {r.offset: r.reason for r in quarantined.collect()}
     assert got == {i: reason for i, (_, reason) in enumerate(BAD)}
 
@@ -120,3 +126,10 @@ def test_documents_are_complete_objects(spark):
     records = spark.createDataFrame([("k", text, 0, n) for n, text in texts.items()], "key string, value string, partition int, offset long")
     got = {r.offset: (r.did, r.soc, r.odo) for r in codec.read_documents(records).collect()}
     assert got == {1: ("a", 5, 1.5), 2: ("b", 7, None), 3: (None, None, None), 11: (None, None, None)}
+
+
+def test_compaction_reads_repeated_fields_and_keeps_other_values_without_fields(spark):
+    """Texts made up for the test."""
+    texts = {"a": '{"did":"x","did":"a","soc":5}', "b": "no object", "c": None}
+    records = spark.createDataFrame([(k, v, 0, 1) for k, v in texts.items()], "key string, value string, partition int, offset long")
+    assert rows_of(compact(records), "key", "did", "soc") == [("a", "a", 5), ("b", None, None)]
