@@ -18,6 +18,7 @@ from fleetpulse.operators.compaction import newest_versions, parse_versions
 from fleetpulse.sources.log import read_log_stream
 from fleetpulse.streaming import keyed
 from fleetpulse.streaming.ingest import use_rocksdb_state
+from fleetpulse.streaming.trigger import start
 
 _RECORD = ["partition", "offset"]
 
@@ -35,16 +36,10 @@ def distinct_records(stream: DataFrame, horizon: str | None = None) -> DataFrame
     return stream.dropDuplicates(_RECORD)
 
 
-def append_to_parquet(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Start an append-only Parquet sink that drains the available input."""
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def append_to_parquet(df: DataFrame, output: str, checkpoint: str, **when) -> StreamingQuery:
+    """Start an append-only Parquet sink; ``when`` says how long it runs (see ``trigger.start``)."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", output)
+    return start(writer.option("checkpointLocation", checkpoint), **when)
 
 
 def output_dirs(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
@@ -61,11 +56,28 @@ def start_normalize_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     dedupe_horizon: str | None = None,
+    **when,
 ) -> StreamingQuery:
-    """Append one normalized row per decodable record to a Parquet sink."""
+    """Append one normalized row per decodable record to a Parquet sink, until the
+    log is drained or, with ``available_now=False``, without end."""
     use_rocksdb_state(spark)
     events = distinct_records(codec.decode(read_log_stream(spark, source, max_files_per_trigger)), dedupe_horizon)
-    return append_to_parquet(codec.normalize(events), output, checkpoint)
+    return append_to_parquet(codec.normalize(events), output, checkpoint, **when)
+
+
+def start_quarantine_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    dedupe_horizon: str | None = None,
+    **when,
+) -> StreamingQuery:
+    """Append undecodable records, with a reason, to a Parquet sink."""
+    use_rocksdb_state(spark)
+    bad = distinct_records(codec.quarantine(read_log_stream(spark, source, max_files_per_trigger)), dedupe_horizon)
+    return append_to_parquet(bad, output, checkpoint, **when)
 
 
 def stream_normalize(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -84,41 +96,47 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, target: str | None =
     """Side stream of undecodable records with a reason; bad input never
     stops the main stream because decoding never fails, it classifies."""
     output, checkpoint = output_dirs(spark, "quarantine_stream", target)
-    use_rocksdb_state(spark)
-    bad = distinct_records(codec.quarantine(
-        read_log_stream(spark, source or table_path(tables_dir, "signal_log"), max_files_per_trigger)
-    ))
-    append_to_parquet(bad, output, checkpoint).awaitTermination()
+    source = source or table_path(tables_dir, "signal_log")
+    start_quarantine_stream(spark, source, output, checkpoint, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(output)
 
 
-def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str | None = None,
-                              source: str | None = None, max_files_per_trigger: int | None = None,
-                              topic_partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def start_publish_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    topic_partitions: int = TOPIC_PARTITIONS,
+    dedupe_horizon: str | None = None,
+    **when,
+) -> StreamingQuery:
     """Publish every normalized event as a keyed JSON record.
 
     Each micro-batch is hash-partitioned by key into ``topic_partitions`` files
     and sorted by arrival within each, so a key's records have the same file
     number in every batch, in order.
     """
-    root = target or new_output_dir(spark, "normalized_topic_stream")
     use_rocksdb_state(spark)
-    events = distinct_records(codec.decode(
-        read_log_stream(spark, source or table_path(tables_dir, "signal_log"), max_files_per_trigger)
-    ))
-    normalized = codec.normalize(events)
+    events = distinct_records(codec.decode(read_log_stream(spark, source, max_files_per_trigger)), dedupe_horizon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ordered = codec.by_device(batch, "did_key", topic_partitions)
-        keyed.write_delta(codec.publish_normalized(ordered), root, batch_id, "topic")
-
-    (
-        normalized.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+        keyed.write_delta(codec.publish_normalized(ordered), target, batch_id, "topic")
+
+    writer = codec.normalize(events).writeStream.foreachBatch(write_batch)
+    return start(writer.option("checkpointLocation", checkpoint), **when)
+
+
+def stream_publish_normalized(spark: SparkSession, tables_dir: str, target: str | None = None,
+                              source: str | None = None, max_files_per_trigger: int | None = None,
+                              topic_partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Publish the log's normalized events until it is drained; returns the records."""
+    root = target or new_output_dir(spark, "normalized_topic_stream")
+    source = source or table_path(tables_dir, "signal_log")
+    start_publish_stream(
+        spark, source, root, f"{root}/_checkpoint", max_files_per_trigger, topic_partitions
+    ).awaitTermination()
     return keyed.read_deltas(spark, root, keyed.RECORD_SCHEMA, "topic").drop("batch_id")
 
 
@@ -144,22 +162,29 @@ def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: st
     return spark.table(name)
 
 
-def stream_compact_changelog(spark: SparkSession, tables_dir: str, target: str | None = None,
-                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Continuously keep the newest whole state row per device from the
-    state topic; a version with a smaller offset never replaces a newer one,
-    whatever batch it arrives in."""
-    root = target or new_output_dir(spark, "compact_stream")
-    use_rocksdb_state(spark)
-    topic = read_log_stream(spark, source or table_path(tables_dir, "state_changelog"), max_files_per_trigger)
+def start_compaction_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, **when
+) -> StreamingQuery:
+    """Keep the newest whole record per key of the state topic.  A version with a
+    smaller offset never replaces a newer one, whatever batch it arrives in."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_delta(batch, root, batch_id)
+        keyed.write_delta(newest_versions(batch), target, batch_id)
 
-    (
-        newest_versions(topic).writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True).start().awaitTermination()
-    )
-    versions = keyed.read_deltas(spark, root, keyed.RECORD_SCHEMA).drop("batch_id")
-    return parse_versions(newest_versions(versions))
+    writer = read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+    return start(writer.option("checkpointLocation", checkpoint), **when)
+
+
+def read_compacted(spark: SparkSession, target: str) -> DataFrame:
+    """The newest state of every key, without deleted ones."""
+    return parse_versions(newest_versions(keyed.read_deltas(spark, target, keyed.RECORD_SCHEMA).drop("batch_id")))
+
+
+def stream_compact_changelog(spark: SparkSession, tables_dir: str, target: str | None = None,
+                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Compact the state topic as a stream until it is drained; returns the newest
+    whole state row per device."""
+    root = target or new_output_dir(spark, "compact_stream")
+    source = source or table_path(tables_dir, "state_changelog")
+    start_compaction_stream(spark, source, root, f"{root}/_checkpoint", max_files_per_trigger).awaitTermination()
+    return read_compacted(spark, root)

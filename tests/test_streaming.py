@@ -12,11 +12,12 @@ from fleetpulse.operators import codec, history
 from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog
 from fleetpulse.plans import history as history_jobs
 from fleetpulse.plans import state as state_jobs
+from fleetpulse.plans import stored as stored_jobs
 from fleetpulse.sources.log import ENVELOPE_SCHEMA, read_log
 from fleetpulse.streaming import changelog
 from fleetpulse.streaming import events as stream_events
 from fleetpulse.streaming import ingest, keyed
-from tests.helpers import rows_of
+from tests.helpers import rows_of, ts
 
 
 def land(spark, tables_dir, landing, pieces, reverse=False):
@@ -198,3 +199,31 @@ def test_streams_that_compact_themselves_end_as_one_run(spark, tables, scratch):
     assert rows_of(keyed.read_state_table(spark, f"{scratch}/s", base_s)) == rows_of(
         state_jobs.state_sink_replace(spark, tables)
     )
+
+
+def test_streams_that_never_end_take_in_new_records(spark, tables, scratch):
+    """Files that land while the streams run reach every output."""
+    land(spark, tables, f"{scratch}/in", 1)
+    spark.read.parquet(f"{tables}/state_changelog.parquet").where("partition < 3").coalesce(1).write.parquet(f"{scratch}/states")
+    when = {"available_now": False, "interval": "0 seconds"}
+    running = [
+        stream_events.start_normalize_stream(spark, f"{scratch}/in", f"{scratch}/n", f"{scratch}/n_ck", **when),
+        stream_events.start_compaction_stream(spark, f"{scratch}/states", f"{scratch}/c", f"{scratch}/c_ck", **when),
+        changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/s", f"{scratch}/s_ck", **when),
+    ]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        events = spark.read.parquet(f"{scratch}/n").count()
+        extra = [("x", '{"did":"x","name":"speed","int_value":"5"}', 99, 1, ts("2026-03-30T00:00:00Z"))]
+        spark.createDataFrame(extra, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        later = spark.read.parquet(f"{tables}/state_changelog.parquet").where("partition >= 3")
+        later.coalesce(1).write.mode("append").parquet(f"{scratch}/states")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert spark.read.parquet(f"{scratch}/n").count() == events + 1
+    assert [r.speed for r in changelog.read_changes(spark, f"{scratch}/s").where("did = 'x'").collect()] == [5]
+    assert rows_of(stream_events.read_compacted(spark, f"{scratch}/c")) == rows_of(stored_jobs.compact_state_changelog(spark, tables))
