@@ -87,7 +87,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
     Jobs write intermediate tables and default outputs below it, so that a
-    lost executor never takes data with it.
+    lost executor never takes data with it.  A local session may do without one.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -95,8 +95,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    # No checkpoint folder configured: fall back to the session's warehouse,
-    # the other location a cluster shares between driver and executors.
+    # By default the warehouse is a folder of the driver's machine, which only a
+    # local session's tasks can reach.
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/")
 

@@ -19,10 +19,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 def expand(text: str) -> str:
     """Splice the shared steps a statement names into it."""
-    return _expand(text)
 
-
-def _expand(text: str) -> str:
     def sub(m: re.Match) -> str:
         return (_SQL_DIR / f"{m.group(1)}.cte.sql").read_text().strip()
 
@@ -36,5 +33,5 @@ def statements() -> dict[str, str]:
         for path in sorted(folder.glob("*.sql")):
             if path.name.endswith(".cte.sql"):
                 continue
-            out[path.stem] = _expand(path.read_text())
+            out[path.stem] = expand(path.read_text())
     return out

@@ -36,7 +36,7 @@ def states_of(states: DataFrame, dids: DataFrame | Sequence[str]) -> DataFrame:
     if isinstance(dids, DataFrame):
         wanted = dids.select(F.col(dids.columns[0]).alias("did"))
         return states.join(wanted, "did", "left_semi")
-    unique = sorted(set(dids))
+    unique = sorted(set(dids) - {None})
     wanted = spark.createDataFrame([(d,) for d in unique], "did string")
     if len(unique) <= BROADCAST_LIST_LIMIT:
         wanted = F.broadcast(wanted)
@@ -48,7 +48,7 @@ def lookup_state_many(spark: SparkSession, tables_dir: str, dids: Sequence[str]
     all stored devices whose id ends in 7 are looked up."""
     states = state_store(spark, tables_dir)
     if dids is None:
-        return states_of(states, states.where(F.col("did").endswith("7")).select("did"))
+        return states.where(F.col("did").endswith("7"))
     return states_of(states, dids)
 
 

@@ -60,7 +60,8 @@ def write_version(df: DataFrame, base: str, tag: str = "", lookup: Sequence[str]
     (Spark writes ``_SUCCESS`` only at job commit); see ``current_version``.
     ``tag`` is appended to the version's name for readers to interpret.  Columns in
     ``lookup`` get Bloom filters, with which a search for one value skips row
-    groups that lack it, even where rows are in no order.
+    groups that lack it, even where rows are in no order.  (Where a row group's
+    values all fit its dictionary, Parquet uses that instead.)
     """
     name = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{tag}"
     path = f"{base.rstrip('/')}/{name}"

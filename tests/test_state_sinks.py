@@ -11,6 +11,7 @@ import pytest
 
 from fleetpulse.config import SIGNALS, WIDER_SIGNALS
 from fleetpulse.plans import state as state_jobs
+from fleetpulse.plans.stored import states_of
 from fleetpulse.sources.log import ENVELOPE_SCHEMA, state_schema
 from fleetpulse.streaming import ingest, keyed
 from tests.helpers import rows_of, ts
@@ -77,10 +78,16 @@ def test_lookups_in_streamed_tables_skip_row_groups(spark, data_dir, scratch):
         assert found.count() > 0
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("EqualTo(did,7781)") == plan.count("PushedFilters")
+        # Where few devices repeat, a dictionary lists them and serves as the filter.
         files = f"{scratch}/{table}/deltas/*/*/*.parquet"
-        probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe('{}', 'did', '{}')"
-        assert duckdb.sql(probe.format(files, "7781x")).fetchall()[0][0]
-        assert not duckdb.sql(probe.format(files, "7781")).fetchall()[0][0]
+        known = "bloom_filter_offset IS NOT NULL OR dictionary_page_offset IS NOT NULL"
+        chunks = f"SELECT count(*), count(*) FILTER ({known}) FROM parquet_metadata('{files}') WHERE path_in_schema = 'did'"
+        total, searchable = duckdb.sql(chunks).fetchall()[0]
+        assert total == searchable > 0
+    probe = "SELECT avg(bloom_filter_excludes::INT) FROM parquet_bloom_probe('{}', 'did', '{}')"
+    files = f"{scratch}/s/deltas/*/*/*.parquet"
+    absent = [duckdb.sql(probe.format(files, did)).fetchall()[0][0] for did in range(77810, 77840)]
+    assert sum(absent) / len(absent) > 0.9  # a filter errs now and then
 
 
 def test_other_signals_change_no_other_column(spark, data_dir, scratch):
@@ -107,3 +114,8 @@ def test_text_and_numbers_in_text_are_read_from_their_slot(spark):
     log = log_of(spark, [("a", value, 0, i, "2026-03-05T10:00:00Z") for i, value in enumerate(values)])
     row = latest_state(codec.decode(log), signals=(*WIDER_SIGNALS, weight)).first()
     assert (row.fault_code, row.weight, row.odo) == ("", 1.5, None)
+
+
+def test_lists_of_devices_may_hold_nulls_and_repeats(spark):
+    states = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "did string, speed int")
+    assert rows_of(states_of(states, ["b", None, "b", "x"])) == [("b", 2)]
