@@ -92,7 +92,8 @@ def read_log_stream(
     single file can also be named, in which case it is read as one batch,
     spread over the cluster's cores (one file gives few splits) unless
     ``parse_parallelism`` says otherwise.  With ``parse_parallelism`` every
-    micro-batch is dealt round-robin over that many tasks before decoding.
+    micro-batch is dealt round-robin over that many tasks before decoding; 0 leaves
+    it as read, for jobs that shuffle the raw records themselves.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
@@ -101,7 +102,8 @@ def read_log_stream(
         # The file source watches folders; a one-file glob makes it read a
         # single exported file as its only input.
         path = path[:-1] + "[t]"
-        parse_parallelism = parse_parallelism or spark.sparkContext.defaultParallelism
+        if parse_parallelism is None:
+            parse_parallelism = spark.sparkContext.defaultParallelism
     stream = envelope(reader.parquet(path))
     return stream.repartition(parse_parallelism) if parse_parallelism else stream
 

@@ -18,6 +18,7 @@ from fleetpulse.operators.compaction import newest_versions, parse_versions
 from fleetpulse.sources.log import read_log_stream
 from fleetpulse.streaming import keyed
 from fleetpulse.streaming.ingest import use_rocksdb_state
+from fleetpulse.streaming.seen import distinct_offsets
 from fleetpulse.streaming.trigger import start
 
 _RECORD = ["partition", "offset"]
@@ -26,14 +27,14 @@ _RECORD = ["partition", "offset"]
 def distinct_records(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop copies of a record (same partition and offset) across batches.
 
-    Without a horizon every record id seen is kept in the state store, which
+    Without a horizon the ranges of all offsets seen are kept (see ``seen``), which
     is exact whatever order the input comes in.  With a horizon (e.g.
     ``"1 hour"``) ids are forgotten once the record time watermark passes
-    them, which bounds the state when copies arrive close to the original.
+    them, which is exact when copies arrive that close to the original.
     """
     if horizon:
         return stream.withWatermark("record_ts", horizon).dropDuplicatesWithinWatermark(_RECORD)
-    return stream.dropDuplicates(_RECORD)
+    return distinct_offsets(stream)
 
 
 def append_to_parquet(df: DataFrame, output: str, checkpoint: str, **when) -> StreamingQuery:
@@ -61,7 +62,8 @@ def start_normalize_stream(
     """Append one normalized row per decodable record to a Parquet sink, until the
     log is drained or, with ``available_now=False``, without end."""
     use_rocksdb_state(spark)
-    events = distinct_records(codec.decode(read_log_stream(spark, source, max_files_per_trigger)), dedupe_horizon)
+    log = read_log_stream(spark, source, max_files_per_trigger, parse_parallelism=0)
+    events = codec.decode(distinct_records(log, dedupe_horizon))
     return append_to_parquet(codec.normalize(events), output, checkpoint, **when)
 
 
@@ -118,7 +120,8 @@ def start_publish_stream(
     number in every batch, in order.
     """
     use_rocksdb_state(spark)
-    events = distinct_records(codec.decode(read_log_stream(spark, source, max_files_per_trigger)), dedupe_horizon)
+    log = read_log_stream(spark, source, max_files_per_trigger, parse_parallelism=0)
+    events = codec.decode(distinct_records(log, dedupe_horizon))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ordered = codec.by_device(batch, "did_key", topic_partitions)
@@ -145,9 +148,9 @@ def stream_preview(spark: SparkSession, tables_dir: str, n: int = 10, source: st
     and stop the query as soon as it has them (or the input is drained)."""
     name = f"preview_{uuid.uuid4().hex[:12]}"
     use_rocksdb_state(spark)
-    events = distinct_records(codec.decode(
-        read_log_stream(spark, source or table_path(tables_dir, "signal_log"), 1)
-    ))
+    # It stops after n records, so their ids are all it has to remember.
+    log = read_log_stream(spark, source or table_path(tables_dir, "signal_log"), 1)
+    events = codec.decode(log).dropDuplicates(_RECORD)
     query = (
         codec.normalize(events).limit(n).writeStream.format("memory").queryName(name)
         .outputMode("append").trigger(availableNow=True).start()
