@@ -62,14 +62,39 @@ for _license, _kind, _version in (
         "or (at your option) any later version."
     )
     TEMPLATES[f"{_license} only header"] = f"{_start} {_name}, version {_version}, as published by the Free Software Foundation."
-for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+for _license in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+    _name, _version = _license.removesuffix(".0").split("-")
+    for _written in (f"{_name}v{_version}", f"{_name} v{_version}", f"{_name} version {_version}", _license):
+        TEMPLATES[f"{_license} as {_written}"] = f"Licensed under the {_written}."
+for _kind, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
+        # The last versions are named in another way than those before.
+        _full = f"{_name} {_version} International" if _version == "4.0" else f"{_name.replace('atives', 's')} {_version} Unported"
+        TEMPLATES[f"CC-{_kind}-{_version} notice"] = f"licensed under a Creative Commons {_full} License."
+TEMPLATES["BSL-1.0"] = "Distributed under the Boost Software License, Version 1.0."
+# SPDX identifiers that files are tagged with.
+_TAGS = """
+0BSD AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause
+BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0
+GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT
+MIT-0 MPL-1.1 MPL-2.0 OFL-1.1 PostgreSQL Unlicense WTFPL Zlib
+"""
+for _license in _TAGS.split():
+    TEMPLATES[f"{_license} tag"] = f"SPDX-License-Identifier: {_license}"
 
 # Words that tell licenses apart.  Where a notice has them, a text must have
 # them too, with nothing between.
 _TELLING = re.compile(
-    r"(?:GNU (?:\w+ )?General Public License|(?:Apache|Mozilla Public|MIT) License|CC BY[-A-Z]*)"
+    r"SPDX-License-Identifier: \S+|\b[AL]?GPL(?: version |[- ]?v?)\d[\d.]*\b|"
+    r"(?:GNU (?:\w+ )?General Public License|(?:Apache|Mozilla Public|MIT|Boost Software) License|CC BY[-A-Z]*|Creative Commons [-A-Z]+)"
     r"(?:,? (?:version |v\. )?\d[\d.]*\b)?|version \d[\d.]* of the License",
     re.IGNORECASE,
 )
@@ -84,11 +109,18 @@ TELLING_OF_TEXTS = {
     "MPL-2.0": "Mozilla Public License Version 2.0",
     "OFL-1.1": "SIL Open Font License Version 1.1",
 }
+# A notice that says under which license something is not available.
+_NEGATED = re.compile(
+    rb"(?:\b(?:not|never|no longer)|n't)\b(?:[^\w.!?;]+(?:be|been|being|is|was|yet|itself|currently))?"
+    rb"[^\w.!?;]+(?:licen[sc]ed|released|distributed|published|available|subject|under)\b",
+    re.IGNORECASE,
+)
 RUN_WORDS = 3
 WINDOW_RUNS = 2
 BAND = 4
 MIN_COVERAGE = 0.8
-# Bytes behind a notice in which its last telling words may end.
+# Bytes behind a notice in which its last telling words may end, and before it in
+# which a negation may begin.
 LONGEST_REST = 64
 
 # Letters, digits and longer characters make words, A to Z in lower case.
@@ -99,7 +131,8 @@ _AS_WORDS = bytes(
 
 def telling_pattern(phrase: str) -> re.Pattern[bytes]:
     """Matches a phrase in any case and punctuation.  "Version" may be written
-    v or left out, and a number may have more zeros but no other digits."""
+    v or left out, and a number may have more zeros but no other digits.  An SPDX
+    identifier must end where the phrase does."""
     parts = []
     for word in re.findall(r"\d[\d.]*\d|\w+", phrase.lower()):
         if word in ("version", "v"):
@@ -108,7 +141,8 @@ def telling_pattern(phrase: str) -> re.Pattern[bytes]:
             parts.append(re.escape(re.sub(r"(\.0)+$", "", word)) + r"(?:\.0)*(?!\.?\d)\b\W*")
         else:
             parts.append(word + r"\b\W*")
-    return re.compile((r"\b" + "".join(parts).removesuffix(r"\W*")).encode(), re.IGNORECASE)
+    whole = r"(?!-\w)" if parts[0].startswith("spdx") else ""
+    return re.compile((r"\b" + "".join(parts).removesuffix(r"\W*") + whole).encode(), re.IGNORECASE)
 
 
 def winnow(runs: np.ndarray, window: int = WINDOW_RUNS) -> np.ndarray:
@@ -194,6 +228,10 @@ class LicenseIndex:
                 last = max(last, int(np.searchsorted(starts, place.end())))
             return last
 
+        def negated(first: int, last: int) -> bool:
+            begin, end = int(starts[first]), int(ends[last - 1])
+            return any(x.end() > begin for x in _NEGATED.finditer(data, max(0, begin - LONGEST_REST), end))
+
         for matched, number, first, last in self.texts.find(runs, prints, least):
             if last := told(len(self.words) + number, first, last):
                 found.append((matched, len(self.words) + number, first, last))
@@ -210,7 +248,9 @@ class LicenseIndex:
                 if not told(number, low, high):
                     continue
                 matched, first, last = align(template, words[low:high].tolist(), offset - low)
-                if matched >= least * len(template) and (last := told(number, low + first, low + last)):
+                if matched < least * len(template) or not (last := told(number, low + first, low + last)):
+                    continue
+                if not negated(low + first, last):
                     found.append((matched, number, low + first, last))
         kept: list[tuple[int, int, int, int]] = []
         for notice in sorted(found, key=lambda x: (-x[0], -x[0] / self.lengths[x[1]], x[2], x[1])):
@@ -242,7 +282,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text
     """License notices and complete licenses of every document, one row each:
     doc_id, license, coverage (share of the notice's or license's words found),
     start and end (characters).  ``templates`` and ``texts`` replace the short
-    notices and the complete texts that are looked for.
+    notices and the complete texts that are looked for.  A notice that says "not
+    released under" a license is none.  Of an SPDX expression, the first license counts.
 
     Documents without a notice, with null or empty text give no rows; rows of
     one id are scanned one by one; other columns are ignored.

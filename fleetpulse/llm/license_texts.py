@@ -14,8 +14,7 @@ import numpy as np
 
 from fleetpulse.llm.words import run_hashes
 
-# Blocks before a block that a chain may continue from.
-REACH = 256
+# What a word between two blocks costs, in matched words.
 GAP_COST = 0.5
 
 
@@ -85,14 +84,18 @@ class TextIndex:
         start, begin, size = at[first][by_start], place[first][by_start], runs[by_start] + self.size - 1
         score, matched, root = size.astype(float), size.copy(), np.arange(len(size))
         best: dict[int, int] = {}
+        # A chain matches no more words than the text has, so a longer gap costs
+        # more than any chain before it is worth.
+        reach = self.lengths[number] * (1 + 1 / GAP_COST)
+        nearest = np.searchsorted(start, start - reach)
         for i in range(len(size)):
-            near = slice(max(0, i - REACH), i)
+            near = slice(int(nearest[i]), i)
             in_text = start[i] - start[near] - size[near]
             in_license = begin[i] - begin[near] - size[near]
             overlap = np.maximum(0, -np.minimum(in_text, in_license))
             gained = score[near] - overlap - GAP_COST * np.maximum(0, np.maximum(in_text, in_license))
             gained[(begin[near] >= begin[i]) | (start[near] >= start[i]) | (overlap >= size[i])] = 0
-            if i and gained.max() > 0:
+            if len(gained) and gained.max() > 0:
                 k = int(gained.argmax())
                 score[i] += gained[k]
                 matched[i] += matched[near][k] - overlap[k]

@@ -7,7 +7,7 @@ import numpy as np
 
 import corpus_pipeline
 from fleetpulse.llm.labelled import held_out
-from fleetpulse.llm.license_scan import TEMPLATES, scan_licenses
+from fleetpulse.llm.license_scan import BAND, TEMPLATES, align, scan_licenses
 from fleetpulse.llm.license_texts import license_texts
 from fleetpulse.llm.line_rules import N_MEASURES, LineField, judge_documents, keep_content, text_form
 from fleetpulse.llm.quality_model import N_FEATURES, RANK, FactorisationMachine, keep_good, score_documents
@@ -95,6 +95,19 @@ def test_complete_licenses_are_found_as_a_whole(docs_of):
     assert 0.9 < found[len(licenses)][2] < 1
 
 
+def test_a_banded_alignment_equals_a_full_one():
+    random = np.random.default_rng(4)
+    for _ in range(200):
+        template = random.integers(0, 50, 30).tolist()
+        words = list(template)
+        for _ in range(random.integers(0, BAND)):  # words left out, added or changed
+            place = int(random.integers(0, len(words)))
+            words[place : place + int(random.integers(0, 2))] = random.integers(50, 99, random.integers(0, 2)).tolist()
+        before = random.integers(50, 99, 20).tolist()
+        text = before + words + before
+        assert align(template, text, len(before)) == align(template, text, len(before), band=len(text))
+
+
 def test_names_variants_and_versions_tell_licenses_apart(docs_of):
     gpl = "This work is licensed under the GNU General Public License"
     cases = {
@@ -109,6 +122,19 @@ def test_names_variants_and_versions_tell_licenses_apart(docs_of):
         f"{gpl.replace('General', 'Affero General')}, version 3.": ["AGPL-3.0"],
         "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
         "Released under the Old MIT License.": [],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0 tag"],
+        "SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ["GPL-2.0-or-later tag"],
+        "SPDX-License-Identifier: MIT-Modern-Variant": [],
+        "Licensed under the GPLv3.": ["GPL-3.0 as GPLv3"],
+        "Licensed under the GNU LGPL v2.1 or later": ["LGPL-2.1 as LGPL v2.1"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0 notice"],
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["CC-BY-NC-ND-3.0 notice"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": ["BSL-1.0"],
+        "This file is not released under the MIT License.": [],
+        f"{gpl.replace('is', 'is not')}, version 3.": [],
+        "It isn't yet licensed under the GPLv3.": [],
+        "Do not edit.\nReleased under the MIT License.": ["MIT"],
+        "# DO NOT EDIT\n# Released under the MIT License.": ["MIT"],
         TEMPLATES["GPL-3.0 header"].replace("version 3", "version 2"): ["GPL-2.0 header"],
         # Made up for the test: a license derived from another one.  It ends
         # with the notice to put into files.
