@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.config import new_output_dir
 from fleetpulse.llm.tables import documents
 
 BUCKET_BYTES = 32 << 20
@@ -79,18 +80,21 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(shards: DataFrame, path: str) -> None:
-    """Write the records to one folder per shard, in slot order within each file."""
-    shards.sortWithinPartitions("shard", "slot").select("shard", "slot", "record.*").write.partitionBy(
-        "shard"
-    ).parquet(path)
+def write_shards(shards: DataFrame, path: str) -> DataFrame:
+    """Write the records to one folder per shard, in slot order within each file, and
+    return them as read from there: slot, record and shard."""
+    written = shards.select("slot", "record", "shard")
+    written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shards.sparkSession.read.schema(written.schema).parquet(path)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 24) -> DataFrame:
-    """The shard and slot of every document, with its size and checksum."""
+    """Write all documents to shards; returns each one's shard and slot, with its
+    size and checksum, from the files."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
+    shards = shuffle_into_shards(docs, n_shards, record_size(F.col("text")))
     text = F.coalesce(F.col("record.text"), F.lit(""))
-    return shuffle_into_shards(docs, n_shards, record_size(F.col("text"))).select(
+    return write_shards(shards, new_output_dir(spark, "shards")).select(
         "record.doc_id",
         record_size(F.col("record.text")).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),

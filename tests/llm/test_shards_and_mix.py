@@ -1,10 +1,11 @@
 """Sharding and source mixing on small and odd tables."""
 
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.sharding import record_size, shuffle_into_shards, write_shards
+from fleetpulse.llm.sharding import record_size, shard_documents, shuffle_into_shards, write_shards
 from fleetpulse.llm.source_mix import mix_sources, repeat_documents, words_taken
 from fleetpulse.llm.tables import n_words
 
@@ -20,8 +21,21 @@ def test_shards_hold_every_record_once_in_gapless_slots(spark, docs_of, odd_text
     assert max(sizes) - min(sizes) <= 1
     assert rows == shards.collect()
 
-    write_shards(shards.drop("record").withColumn("record", F.struct("slot")).select("shard", "slot", F.struct(F.lit(1).alias("x")).alias("record")), f"{scratch}/out")
-    assert spark.read.parquet(f"{scratch}/out").count() == len(rows)
+    written = write_shards(shards, f"{scratch}/out")
+    assert Counter(written.select(*shards.columns).collect()) == Counter(rows)
+    assert write_shards(shards.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_documents_are_described_as_their_shards_hold_them(spark, docs_of, odd_texts, scratch):
+    docs_of([*odd_texts, "again", "again"]).write.parquet(f"{scratch}/documents.parquet")
+    found = shard_documents(spark, scratch, 3).collect()
+    texts = dict(docs_of([*odd_texts, "again", "again"]).select("doc_id", "text").collect())
+    data = {i: (text or "").encode() for i, text in texts.items()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {i: (len(x) + 8, zlib.crc32(x)) for i, x in data.items()}
+    assert len(found) == len(texts)
+    for shard in range(3):
+        slots = sorted(r["slot"] for r in found if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and len(slots) in (len(texts) // 3, len(texts) // 3 + 1)
 
 
 def test_shards_are_shuffled_and_an_empty_table_gives_none(spark, docs_of):
