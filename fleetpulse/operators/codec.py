@@ -28,7 +28,7 @@ _FLAT_OBJECT = r"^[ \t\r\n]*\{[^{]*\}[ \t\r\n]*$"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
-def _with_fields(records: DataFrame, names: Sequence[str], kind: T.DataType) -> DataFrame:
+def with_fields(records: DataFrame, names: Sequence[str], kind: T.DataType) -> DataFrame:
     """Records with the named fields of their JSON value, all read as one type,
     and ``_valid``: whether the value is one complete JSON object.
 
@@ -62,7 +62,7 @@ def parse(log: DataFrame) -> DataFrame:
     its fields cannot be pushed beneath; otherwise the optimizer would copy
     the JSON parse into every condition that reads a field.
     """
-    parsed = _with_fields(log, RAW_FIELDS, T.StringType())
+    parsed = with_fields(log, RAW_FIELDS, T.StringType())
     ts_text = F.col("timestamp")
     fv_text = F.col("float_value")
     value = F.col("value")
@@ -261,7 +261,7 @@ def read_documents(records: DataFrame, fields=STATE_DOCUMENT_FIELDS, keep_all: b
     whose value is not one complete JSON object give no row, or with ``keep_all``
     one without fields.
     """
-    parsed = _with_fields(records.select("key", "partition", "offset", "value"), [name for name, _ in fields], T.VariantType())
+    parsed = with_fields(records.select("key", "partition", "offset", "value"), [name for name, _ in fields], T.VariantType())
     return (parsed if keep_all else parsed.where("_valid")).select(
         "key",
         "partition",
