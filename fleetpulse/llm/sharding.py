@@ -60,7 +60,7 @@ def shuffle_into_shards(
         )
     )
     buckets = (
-        scattered.repartition(n_buckets, "bucket")
+        scattered.repartitionByRange(n_buckets, "bucket")
         .sortWithinPartitions("bucket", "mark")
         .groupBy("bucket")
         .agg(F.collect_list("record").alias("records"))
