@@ -18,11 +18,11 @@ from pyspark.sql import SparkSession
 
 from fleetpulse.plans import audits, erasure, events, history, readings, reports, state, stored
 from fleetpulse.sinks.tables import write_version
-from fleetpulse.streaming import changelog
+from fleetpulse.streaming import activity, changelog
 from fleetpulse.streaming import events as stream_events
 from fleetpulse.streaming import ingest
 
-_MODULES = (events, state, history, stored, readings, reports, audits, erasure, ingest, stream_events, changelog)
+_MODULES = (events, state, history, stored, readings, reports, audits, erasure, ingest, stream_events, changelog, activity)
 
 
 def jobs() -> dict:
