@@ -58,7 +58,9 @@ def near_words(words: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
     signed = words.withColumn("in_order", in_order).select("word", "n", F.explode(F.array(*signatures)).alias("signature"))
     others = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
     is_near = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    return signed.join(others, "signature").where(is_near).select("word", "n", "near", "near_n").distinct()
+    # Spark sizes both sides by the words they come from, each of which has twenty
+    # signatures, and would send millions of rows to every machine.
+    return signed.join(others.hint("merge"), "signature").where(is_near).select("word", "n", "near", "near_n").distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from fleetpulse.llm.spelling_variants import group_variants
+from fleetpulse.llm.spelling_variants import group_variants, near_words
 
 # The made-up words share stems, so that many pairs are one or two edits apart.
 STEMS = ["abcdef", "banana", "letter", "straße", "écoles", "aaaaaaa", "zzzzzz"]
@@ -62,3 +62,8 @@ def test_variants_equal_a_comparison_of_all_words(spark, docs_of):
 
 def test_tables_without_words(spark, docs_of):
     assert group_variants(docs_of([None, "", "abc 123"])).count() == group_variants(docs_of(["x"]).limit(0)).count() == 0
+
+
+def test_signatures_of_words_are_not_sent_to_every_machine(spark, capsys):
+    near_words(spark.createDataFrame([("letter", 9), ("lettre", 5)], "word string, n long").limit(2)).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
