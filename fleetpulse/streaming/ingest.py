@@ -54,7 +54,7 @@ def start_history_stream(
 ) -> StreamingQuery:
     """Keep a history table upserted by business key from a log stream.
 
-    Every micro-batch is decoded once; undecodable records go to the
+    Every micro-batch is decoded; undecodable records go to the
     table's quarantine output, and the batch's deliveries (the last or the
     first per key, with their arrival position) go to its deltas.  With
     ``compact_every``, every that many batches the table (on top of the
@@ -66,15 +66,12 @@ def start_history_stream(
     stream = read_log_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one parse of the batch, read once.
-        parsed = codec.parse(batch).persist()
-        try:
-            good, bad = codec.split_parsed(parsed)
-            keyed.write_delta(bad.dropDuplicates(["partition", "offset"]), table, batch_id, keyed.QUARANTINE)
-            rows = history.one_per_key(codec.normalize(good), keep, with_order=True)
-            keyed.write_delta(rows, table, batch_id)
-        finally:
-            parsed.unpersist()
+        # Each output parses the batch anew: parsed records are several times as large
+        # as the log's files, too large to be kept for a second read.
+        good, bad = codec.split_parsed(codec.parse(batch))
+        keyed.write_delta(bad.dropDuplicates(["partition", "offset"]), table, batch_id, keyed.QUARANTINE)
+        rows = history.one_per_key(codec.normalize(good), keep, with_order=True)
+        keyed.write_delta(rows, table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             keyed.compact_history_table(spark, table, base, keep)
 
