@@ -290,6 +290,7 @@ def state_changelog(
     has_copies: bool = True,
     keep: Sequence[str] = (),
     carried: DataFrame | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """The device's state after each of its events, in arrival order.
 
@@ -300,7 +301,8 @@ def state_changelog(
     devices narrower chunks (see ``chunk_widths``); ``has_copies=False``
     declares record ids unique (a topic, not an export) and saves a shuffle.
     ``keep`` names event columns to carry along.  ``carried`` holds the totals of
-    earlier events (see ``state_totals``), one row per device.
+    earlier events (see ``state_totals``), one row per device.  ``since`` names a
+    boolean event column: a device's rows before its first event with it are left out.
     """
     rows = with_readings(events.where(F.col("did").isNotNull()), name_col, signals)
     rows = with_chunks(rows, chunk_seconds, widths)
@@ -308,7 +310,13 @@ def state_changelog(
         rows = with_event_ts(rows)
     rows = distinct_records(rows, ["did", "_chunk"], has_copies)
     measures = state_measures(order, signals)
+    if since:
+        # As a measure, it is in both parts of the scan, so they can share their shuffle.
+        measures["m_since"] = F.col(since)
+        carried = carried.withColumn("m_since", F.lit(False)) if carried is not None else None
     scanned = running_max(rows, ["did"], order_columns(ARRIVAL), "_chunk", measures, carried=carried)
+    if since:
+        scanned = scanned.where("m_since")
     ingestion = F.col("m_last.p_record_ts") if order == EVENT_TIME else F.col("record_ts")
     return scanned.select(
         "partition",

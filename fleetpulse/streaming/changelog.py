@@ -24,7 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import SIGNALS, TOPIC_PARTITIONS, Signal, new_output_dir, table_path
 from fleetpulse.operators import codec
-from fleetpulse.operators.state import ARRIVAL, EVENT_TIME, state_changelog, state_totals
+from fleetpulse.operators.state import (
+    ARRIVAL,
+    DEFAULT_CHUNK_ROWS,
+    EVENT_TIME,
+    chunk_widths,
+    state_changelog,
+    state_totals,
+)
 from fleetpulse.sources.log import read_log_stream
 from fleetpulse.streaming import keyed
 from fleetpulse.streaming.trigger import start
@@ -33,7 +40,7 @@ EVENTS, TOTALS, CHANGES, TOPIC = "events", "totals", "changes", "topic"
 # Totals of earlier hours are folded into one row per device every so many batches.
 FOLDED, FOLD_EVERY = "folded_totals", 16
 _FOLD_NAME = re.compile(r"-upto(\d+)-before(-?\d+)$")
-_HOUR = 3600
+_HOUR, _DAY = 3600, 86400
 _EVENT_SCHEMA = (
     "partition int, offset bigint, record_ts timestamp, did string, timestamp bigint, name string, "
     "value_type string, float_value double, string_value string, int_value string, eventTime string, receivedTime string"
@@ -104,7 +111,9 @@ def start_changelog_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        first, last = batch.agg(F.min("record_ts").cast("long"), F.max("record_ts").cast("long")).first()
+        first, last, count = batch.agg(
+            F.min("record_ts").cast("long"), F.max("record_ts").cast("long"), F.count("*")
+        ).first()
         if first is None:
             return
         hours = (first // _HOUR, last // _HOUR)
@@ -112,21 +121,27 @@ def start_changelog_stream(
             codec.decode(batch).where(F.col("did").isNotNull()), target, batch_id, EVENTS, hours=hours
         )
         known = events_since(session, target, number, hours[0])
-        new = known.where(F.col("batch_id") == number).drop("batch_id")
+        new = known.where(F.col("batch_id") == number)
         totals = state_totals(new, [_hour(F.col("record_ts")).alias("hour")], order, signals)
         keyed.write_delta(totals, target, batch_id, TOTALS, hours=hours)
         carried = totals_before(session, target, number, hours[0], totals.schema)
         if (number + 1) % FOLD_EVERY == 0:
             carried = keyed.write_folded(carried, f"{target}/{FOLDED}", f"-upto{number}-before{hours[0]}")
-        since = new.groupBy("did").agg(F.min("record_ts").alias("since"))
+        devices = new.select("did").distinct()
+        older = known.where(F.col("batch_id") != number).join(devices, "did", "left_semi")
+        widths = None
+        if count > DEFAULT_CHUNK_ROWS:  # a smaller batch cannot overfill one device's day
+            widths = chunk_widths(new.select(F.col("did").alias("key"), "record_ts"), DEFAULT_CHUNK_ROWS, _DAY)
         changes = state_changelog(
-            known.drop("batch_id").join(since, "did"),
+            new.withColumn("is_new", F.lit(True)).unionByName(older.withColumn("is_new", F.lit(False))),
             order,
             signals=signals,
-            keep=["record_ts", "since"],
-            carried=carried.join(since, "did", "left_semi"),
+            chunk_seconds=_DAY,
+            widths=widths,
+            keep=["record_ts"],
+            carried=carried.join(devices, "did", "left_semi"),
+            since="is_new",
         )
-        changes = changes.where("record_ts >= since").drop("since")
         if publish:
             ordered = codec.by_device(codec.publish_state(changes, ["record_ts"], signals), "key", TOPIC_PARTITIONS)
             keyed.write_delta(ordered.drop("record_ts"), target, batch_id, TOPIC)

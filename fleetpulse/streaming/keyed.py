@@ -107,9 +107,9 @@ def write_delta(
     base = f"{root}/{_FOLDER}{number}{span}{mark}"
     lookup = ["did"] if part == DELTAS and "did" in df.columns else []
     if retry:
-        with_retries(lambda: write_version(df, base, lookup=lookup))
+        with_retries(lambda: write_version(df, base, lookup=lookup, compression="zstd"))
     else:
-        write_version(df, base, lookup=lookup)
+        write_version(df, base, lookup=lookup, compression="zstd")
     return number
 
 

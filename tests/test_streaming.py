@@ -110,6 +110,28 @@ def test_changelog_stream_reads_as_much_in_a_late_batch_as_in_an_early_one(spark
     assert rows_of(changelog.read_changes(spark, f"{scratch}/out")) == rows_of(expected)
 
 
+def test_changelog_stream_shuffles_no_new_event_to_find_its_device(spark, tables, scratch, monkeypatch):
+    plans = []
+
+    def seen(events, *args, **options):
+        plans.append(events.where("is_new")._jdf.queryExecution().optimizedPlan().toString())
+        return state_changelog(events, *args, **options)
+
+    monkeypatch.setattr(changelog, "state_changelog", seen)
+    land(spark, tables, f"{scratch}/in", 2)
+    changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1).awaitTermination()
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("order", [ARRIVAL, EVENT_TIME])
+def test_changelog_stream_splits_the_days_of_busy_devices(spark, tables, scratch, monkeypatch, order):
+    land(spark, tables, f"{scratch}/in", 2, reverse=True)
+    monkeypatch.setattr(changelog, "DEFAULT_CHUNK_ROWS", 1)
+    changelog.start_changelog_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", 1, order).awaitTermination()
+    expected = state_changelog(codec.decode(read_log(spark, f"{tables}/signal_log.parquet")), order)
+    assert rows_of(changelog.read_changes(spark, f"{scratch}/out")) == rows_of(expected)
+
+
 def test_last_published_record_of_a_device_is_its_current_state(spark, tables, scratch):
     land(spark, tables, f"{scratch}/in", 2, reverse=True)
     got = changelog.stream_publish_state(spark, tables, f"{scratch}/out", f"{scratch}/in", 1)
