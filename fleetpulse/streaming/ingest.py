@@ -66,11 +66,11 @@ def start_history_stream(
     stream = read_log_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each output parses the batch anew: parsed records are several times as large
-        # as the log's files, too large to be kept for a second read.
-        good, bad = codec.split_parsed(codec.parse(batch))
+        # Each output reads the batch anew: parsed records are several times as large as
+        # the log's files, too large to be kept.  The quarantine parses only doubtful ones.
+        bad = codec.quarantine(batch)
         keyed.write_delta(bad.dropDuplicates(["partition", "offset"]), table, batch_id, keyed.QUARANTINE)
-        rows = history.one_per_key(codec.normalize(good), keep, with_order=True)
+        rows = history.one_per_key(codec.normalize(codec.decode(batch)), keep, with_order=True)
         keyed.write_delta(rows, table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             keyed.compact_history_table(spark, table, base, keep)
