@@ -156,8 +156,13 @@ def start_changelog_stream(
     return start(writer, available_now, interval)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """The row of the latest micro-batch for each log record."""
+def _newest(spark: SparkSession, target: str, schema: T.StructType, part: str) -> DataFrame:
+    """The row of the latest micro-batch for each log record.  A batch has one row for
+    each record, so a table of a single batch is read without a shuffle."""
+    last = keyed.last_batch(spark, target, part)
+    rows = keyed.read_deltas(spark, target, schema, part, until=last)
+    if last <= 0:
+        return rows.drop("batch_id")
     columns = [name for name in rows.columns if name != "batch_id"]
     newest = rows.groupBy("partition", "offset").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
     return newest.select("row.*")
@@ -165,12 +170,12 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def read_changes(spark: SparkSession, target: str, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Every device's state after each of its events so far."""
-    return _newest(keyed.read_deltas(spark, target, _change_schema(signals), CHANGES))
+    return _newest(spark, target, _change_schema(signals), CHANGES)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The newest published record of each event: key, value, partition, offset."""
-    return _newest(keyed.read_deltas(spark, target, keyed.RECORD_SCHEMA, TOPIC))
+    return _newest(spark, target, keyed.RECORD_SCHEMA, TOPIC)
 
 
 def _drain(spark, tables_dir, target, source, max_files_per_trigger, **options) -> str:
