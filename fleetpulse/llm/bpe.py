@@ -10,12 +10,13 @@ two parts.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from threading import Timer
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from fleetpulse.llm.word_codes import TextCodes, in_portions
 from fleetpulse.llm.tables import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Seconds after which a worker drops an encoder that it no longer asks for.
+IDLE_SECONDS = 10
 
 
 def default_tokenizer() -> str:
@@ -126,10 +129,30 @@ class PairEncoder:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
+_encoders: dict[str, PairEncoder] = {}
+_drops: dict[str, Timer] = {}
+
+
+def _drop(path: str) -> None:
+    _encoders.pop(path, None)
+    gc.collect()  # an encoder's parts refer to each other
+
+
 def encoder(path: str) -> PairEncoder:
-    """The encoder of a tokenizer file, loaded once in each worker."""
-    return PairEncoder(path)
+    """The encoder of a tokenizer file, loaded once in each worker.
+
+    Workers outlive a job, and the words that an encoder remembers would take
+    memory from the next one.  So ask for it again for each portion of texts: it is
+    dropped ``IDLE_SECONDS`` after the last time.
+    """
+    if path in _drops:
+        _drops[path].cancel()
+    found = _encoders.get(path) or PairEncoder(path)
+    _encoders[path] = found
+    _drops[path] = Timer(IDLE_SECONDS, _drop, [path])
+    _drops[path].daemon = True
+    _drops[path].start()
+    return found
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -159,10 +182,10 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = encoder(path)
         for batch in texts:
             rows = []
             for portion in in_portions(batch):
+                coder = encoder(path)
                 for ids in map(np.ndarray.tolist, coder.encode(portion)):
                     listed = " ".join(map(coder.numerals.__getitem__, ids))
                     rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(coder.decode(ids).encode()).hexdigest()))

@@ -1,6 +1,8 @@
 """Token operators against the tokenizers library."""
 
 import os
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from fleetpulse.llm import bpe
 from fleetpulse.llm.bpe import default_tokenizer, encode_texts, encoder
 from fleetpulse.llm.token_files import ids_crc32, read_tokens, write_tokens
 from fleetpulse.llm.unigram_counts import UnigramCounter, count_tokens, ranked_vocabulary
@@ -25,6 +28,16 @@ def test_pair_index_encodes_and_decodes_as_the_library_does(texts):
         assert coder.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_an_idle_encoder_leaves_the_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.5)
+    used = weakref.ref(encoder(default_tokenizer()))
+    assert encoder(default_tokenizer()) is used()
+    until = time.monotonic() + 30
+    while used() and time.monotonic() < until:
+        time.sleep(0.1)
+    assert used() is None
+
+
 def test_token_ids_and_files_of_odd_texts(spark, docs_of, odd_texts, scratch):
     docs = docs_of(odd_texts)
     library = Tokenizer.from_file(default_tokenizer())
